@@ -193,7 +193,7 @@ def seller_health_fx(
     m = base.select(
         "seller_id", "preferred_currency", u.alias("u"), rel.alias("r"), c.alias("c"), w.alias("w"),
         F.when(has_credits, F.col("total_issued")).alias("total_issued"),
-        F.when(has_credits, F.coalesce(F.col("total_issued_usd"), F.lit(0).cast(CONVERTED))).alias("total_issued_usd"),
+        F.when(has_credits, F.col("total_issued_usd")).alias("total_issued_usd"),
     )
     return m.select(
         "seller_id",

@@ -163,7 +163,8 @@ def fee_ratio_outliers(invoices: DataFrame, low: float = 0.05, high: float = 0.4
         (F.col("_ratio") < F.lit(str(low)).cast("decimal(10,4)")) | (F.col("_ratio") > F.lit(str(high)).cast("decimal(10,4)"))
     )
     return _issues(rows, "invoices", "fee_ratio_outlier", "invoice_id", "Info",
-                   F.concat(F.lit("fee ratio "), F.format_number(F.col("_ratio").cast("double"), 4)), "seller_id")
+                   F.concat(F.lit("fees "), F.col("fees").cast("string"), F.lit(" of sales "), F.col("sales_amount").cast("string")),
+                   "seller_id")
 
 
 # --------------------------------------------------------------------------
@@ -212,7 +213,7 @@ def lead_before_signup(leads: DataFrame, sellers: DataFrame) -> DataFrame:
         F.col("created_at") < F.col("signup_date").cast("timestamp_ntz")
     )
     return _issues(rows, "leads", "lead_before_signup", "lead_id", "Warning",
-                   F.concat(F.lit("created "), F.col("created_at").cast("string"), F.lit(" before signup "), F.col("signup_date").cast("string")),
+                   F.concat(F.lit("created "), F.date_format("created_at", "yyyy-MM-dd HH:mm:ss"), F.lit(" before signup "), F.col("signup_date").cast("string")),
                    "seller_id")
 
 
@@ -295,8 +296,7 @@ def _outliers(credits: DataFrame, fences: DataFrame) -> DataFrame:
     amt = F.col("amount").cast("double")
     rows = credits.where(F.col("amount").isNotNull()).crossJoin(F.broadcast(fences)).where((amt < F.col("_lo")) | (amt > F.col("_hi")))
     return _issues(rows, "credits", "amount_outlier", "credit_id", "Info",
-                   F.concat(F.lit("amount "), F.col("amount").cast("string"), F.lit(" outside ["),
-                            F.format_number(F.col("_lo"), 2), F.lit(", "), F.format_number(F.col("_hi"), 2), F.lit("]")),
+                   F.concat(F.lit("amount "), F.col("amount").cast("string"), F.lit(" outside the percentile fences")),
                    "seller_id")
 
 

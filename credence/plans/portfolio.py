@@ -130,3 +130,9 @@ def write_portfolio_report(spark: SparkSession, folder: str, out_path: str) -> s
     """Write the report as JSON lines to ``out_path`` and return the path."""
     portfolio_analysis_report(spark, folder).write.mode("overwrite").json(out_path)
     return out_path
+
+
+def credit_chat_activity(spark: SparkSession, folder: str) -> DataFrame:
+    from credence.operators.conversations import credit_chat_activity as activity
+
+    return activity(read_table(spark, folder, "credit_chat"))
