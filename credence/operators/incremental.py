@@ -281,26 +281,69 @@ def key_of(schema: TableSchema) -> list[str]:
     return list(schema.key)
 
 
-def prepare_table_batch(df: DataFrame, schema: TableSchema) -> dict[str, DataFrame]:
-    """Split a conformed source table into quarantined rows, rejected rows and loadable rows.
+def summarize_keys(df: DataFrame, schema: TableSchema) -> DataFrame:
+    """One row per (key, required values present): row count and the least and greatest whole row.
 
-    * quarantined: a required value is NULL;
-    * rejected: the key is carried by differing rows (all its rows);
-    * loadable: one row per remaining key (exact repeats collapsed).
+    A key whose least and greatest rows are equal carries a single distinct
+    row (exact repeats collapse); otherwise differing rows share it and the
+    key is rejected.  One partial aggregate replaces a distinct, a grouping
+    and a join back, and a hot key is combined map-side before the shuffle.
     """
     required_ok = F.lit(True)
     for c in schema.required:
         required_ok = required_ok & F.col(c).isNotNull()
-    checked = df.withColumn("_ok", required_ok)
-    quarantined = checked.where(~F.col("_ok")).drop("_ok")
-    valid = checked.where(F.col("_ok")).drop("_ok")
-    key = key_of(schema)
-    distinct_rows = valid.distinct()
-    per_key = distinct_rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_variants"))
-    conflicted = per_key.where(F.col("_variants") > 1).select(*key)
-    rejected = valid.join(conflicted, key, "left_semi")
-    loadable = distinct_rows.join(conflicted, key, "left_anti")
-    return {"quarantined": quarantined, "rejected": rejected, "loadable": loadable}
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.groupBy(*[F.col(k) for k in key_of(schema)], required_ok.alias("_ok")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+    )
+
+
+def key_summary_columns() -> dict[str, Column]:
+    """Aggregates over ``summarize_keys`` rows: records, quarantined, rejected, loadable keys."""
+    single = F.col("_ok") & (F.col("_lo") == F.col("_hi"))
+    return {
+        "records": F.coalesce(F.sum("_n"), F.lit(0)),
+        "quarantined": F.coalesce(F.sum(F.when(~F.col("_ok"), F.col("_n"))), F.lit(0)),
+        "rejected": F.coalesce(F.sum(F.when(F.col("_ok") & ~single, F.col("_n"))), F.lit(0)),
+        "loadable": F.count_if(single),
+    }
+
+
+def key_summary_stats(keys: DataFrame) -> DataFrame:
+    """One row of ``key_summary_columns`` over ``summarize_keys`` rows."""
+    return keys.agg(*[c.alias(n) for n, c in key_summary_columns().items()])
+
+
+def loadable_from_keys(keys: DataFrame, columns) -> DataFrame:
+    """The single distinct row of every loadable key."""
+    return keys.where(F.col("_ok") & (F.col("_lo") == F.col("_hi"))).select(*[F.col(f"_lo.{c}").alias(c) for c in columns])
+
+
+def tag_table_batch(df: DataFrame, schema: TableSchema) -> DataFrame:
+    """Every conformed source row with ``_class``: quarantined, rejected or loadable."""
+    keys = summarize_keys(df, schema).where(F.col("_ok")).select(
+        *key_of(schema), (F.col("_lo") != F.col("_hi")).alias("_conflict")
+    )
+    required_ok = F.lit(True)
+    for c in schema.required:
+        required_ok = required_ok & F.col(c).isNotNull()
+    tagged = df.withColumn("_ok", required_ok).join(keys, key_of(schema), "left")
+    cls = (
+        F.when(~F.col("_ok"), "quarantined")
+        .when(F.coalesce(F.col("_conflict"), F.lit(False)), "rejected")
+        .otherwise("loadable")
+    )
+    return tagged.select(*df.columns, cls.alias("_class"))
+
+
+def prepare_table_batch(df: DataFrame, schema: TableSchema) -> dict[str, DataFrame]:
+    """Quarantined rows, rejected rows and one row per loadable key, as separate frames."""
+    tagged = tag_table_batch(df, schema)
+    return {
+        "quarantined": tagged.where(F.col("_class") == "quarantined").drop("_class"),
+        "rejected": tagged.where(F.col("_class") == "rejected").drop("_class"),
+        "loadable": loadable_from_keys(summarize_keys(df, schema), df.columns),
+    }
 
 
 def classify_table_changes(loadable: DataFrame, target: DataFrame | None, schema: TableSchema) -> DataFrame:

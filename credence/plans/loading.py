@@ -6,8 +6,10 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from credence.operators import incremental as E
@@ -16,7 +18,7 @@ from credence.session import work_dir
 from credence.sources.conform import conform
 from credence.sources.schemas import TABLE_SCHEMAS
 from credence.sources.store import SnapshotStore
-from credence.sources.tables import LOAD_ORDER, Dataset, read_table
+from credence.sources.tables import LOAD_LEVELS, LOAD_ORDER, Dataset, read_table
 
 log = logging.getLogger(__name__)
 
@@ -34,64 +36,80 @@ def _t(spark: SparkSession, folder: str):
 # Full load of the ten tables
 # --------------------------------------------------------------------------
 
-def load_tables(spark: SparkSession, source_folder: str, target_root: str) -> DataFrame:
+def _load_one(
+    spark: SparkSession, store: SnapshotStore, name: str, source: DataFrame, seller_ids: DataFrame | None, fresh: bool
+) -> tuple:
+    """Load one table into ``store``; returns its summary row.  ``fresh``: the stored table is known empty."""
+    schema = TABLE_SCHEMAS[name]
+    batch = conform(source, schema)
+    unknown = None
+    if schema.seller_fk:
+        # Warn before anything is written.
+        unknown = int(
+            batch.select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
+            .join(seller_ids, "seller_id", "left_anti").count()
+        )
+        if unknown:
+            log.warning("%s: %d distinct seller ids are not in sellers", name, unknown)
+    keys = E.summarize_keys(batch, schema)
+    target = None if fresh else store.read(name)
+    if target is not None and target.isEmpty():
+        target = None
+    if target is None:
+        # Empty store: every loadable key is an insert.  The counts ride along
+        # with the write as observed metrics, so the table is read once.
+        observation = Observation(f"load_{name}")
+        observed = keys.observe(observation, *[c.alias(c_name) for c_name, c in E.key_summary_columns().items()])
+        store.write(name, E.loadable_from_keys(observed, schema.columns), sort_within=list(schema.key))
+        s = observation.get
+        kinds = {"insert": int(s["loadable"])}
+    else:
+        keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+        s = E.key_summary_stats(keys).collect()[0].asDict()
+        changes = E.classify_table_changes(E.loadable_from_keys(keys, schema.columns), target, schema).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        kinds = {r["change_type"]: r["n"] for r in changes.groupBy("change_type").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if kinds.get("insert", 0) or kinds.get("update", 0):
+            store.write(name, E.merge_table(target, changes, schema), sort_within=list(schema.key))
+        changes.unpersist()
+        keys.unpersist()
+    return (
+        name, int(s["records"]), int(s["quarantined"]), int(kinds.get("insert", 0)), int(kinds.get("update", 0)),
+        int(kinds.get("skip", 0)), int(s["rejected"]), unknown,
+    )
+
+
+def load_tables(spark: SparkSession, source_folder: str, target_root: str, parallelism: int = 4) -> DataFrame:
     """Load the ten source tables into the typed store at ``target_root``, parents first.
 
     Per table: conform to the declared schema, quarantine rows lacking a
     required value, collapse exact repeats, reject keys carried by differing
-    rows, warn about unknown seller ids, classify keys against the stored
-    table and write the merged table once as a new snapshot (nothing is
-    written when no key changes).  Returns one summary row per table; the
-    summary is also written as JSON lines under ``<target_root>/_summary``.
+    rows, warn about unknown seller ids (before writing), classify keys
+    against the stored table and write the merged table once as a new
+    snapshot; nothing is written when no key changes.  Tables of one
+    dependency level load concurrently, levels in order.  Returns one summary
+    row per table; the summary is also written as JSON lines under
+    ``<target_root>/_summary``.
     """
     store = SnapshotStore(spark, target_root)
     sources = Dataset(spark, source_folder, LOAD_ORDER)
-    for name in LOAD_ORDER:
-        store.create_if_absent(name, TABLE_SCHEMAS[name].struct)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        created = dict(zip(LOAD_ORDER, pool.map(lambda n: store.create_if_absent(n, TABLE_SCHEMAS[n].struct), LOAD_ORDER)))
     seller_ids = None
-    rows = []
-    run = uuid.uuid4().hex[:8]
-    for name in LOAD_ORDER:
-        if name not in sources:
-            log.warning("source table %s is missing; skipped", name)
-            continue
-        schema = TABLE_SCHEMAS[name]
-        batch = conform(sources[name], schema)
-        parts = E.prepare_table_batch(batch, schema)
-        unknown = None
-        if schema.seller_fk:
-            if seller_ids is None:
-                seller_ids = sources["sellers"].select("seller_id").where(F.col("seller_id").isNotNull())
-            unknown = (
-                batch.select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
-                .join(seller_ids, "seller_id", "left_anti").count()
-            )
-            if unknown:
-                log.warning("%s: %d distinct seller ids are not in sellers", name, unknown)
-        target = store.read(name)
-        changes = E.classify_table_changes(parts["loadable"], target, schema)
-        staged = f"{target_root}/_staging/{name}-{run}"
-        changes.write.mode("overwrite").parquet(staged)
-        staged_changes = spark.read.parquet(staged)
-        kinds = {r["change_type"]: r["n"] for r in staged_changes.groupBy("change_type").agg(F.count(F.lit(1)).alias("n")).collect()}
-        if kinds.get("insert", 0) or kinds.get("update", 0):
-            merged = E.merge_table(target, staged_changes, schema)
-            store.write(name, merged, sort_within=list(schema.key))
-        counts = batch.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-        rows.append(
-            (
-                name,
-                int(counts),
-                int(parts["quarantined"].count()),
-                int(kinds.get("insert", 0)),
-                int(kinds.get("update", 0)),
-                int(kinds.get("skip", 0)),
-                int(parts["rejected"].count()),
-                None if unknown is None else int(unknown),
-            )
-        )
-    summary = spark.createDataFrame(rows, SUMMARY_DDL)
-    summary_path = f"{target_root}/_summary/run-{run}"
+    if "sellers" in sources:
+        seller_ids = sources["sellers"].select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
+    rows = {}
+    for level in LOAD_LEVELS:
+        present = [n for n in level if n in sources]
+        for n in level:
+            if n not in sources:
+                log.warning("source table %s is missing; skipped", n)
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(lambda n: _load_one(spark, store, n, sources[n], seller_ids, created[n]), present))
+        rows.update({r[0]: r for r in results})
+    summary = spark.createDataFrame([rows[n] for n in LOAD_ORDER if n in rows], SUMMARY_DDL)
+    summary_path = f"{target_root}/_summary/run-{uuid.uuid4().hex[:8]}"
     summary.coalesce(1).write.mode("overwrite").json(summary_path)
     return spark.read.schema(SUMMARY_DDL).json(summary_path)
 

@@ -80,10 +80,12 @@ class SnapshotStore:
             self.publish(table, path)
         return path
 
-    def create_if_absent(self, table: str, schema: StructType) -> None:
-        """Create an empty typed table when the store has none yet."""
+    def create_if_absent(self, table: str, schema: StructType) -> bool:
+        """Create an empty typed table when the store has none yet; True when it was created."""
         if self.current(table) is None:
             self.write(table, self.spark.createDataFrame([], schema))
+            return True
+        return False
 
     def read(self, table: str) -> DataFrame | None:
         path = self.current(table)

@@ -11,19 +11,16 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The ten tables of the seller-financing store, parents before children.
-LOAD_ORDER = (
-    "senior_account_managers",
-    "account_managers",
-    "sellers",
-    "credits",
-    "leads",
-    "invoices",
-    "invoice_items",
-    "wallet_transactions",
-    "credit_histories",
-    "credit_chat",
+# The ten tables of the seller-financing store by dependency level: every
+# table's parents sit in an earlier level, tables of one level are independent.
+LOAD_LEVELS = (
+    ("senior_account_managers",),
+    ("account_managers",),
+    ("sellers",),
+    ("credits", "leads", "invoices", "wallet_transactions"),
+    ("invoice_items", "credit_histories", "credit_chat"),
 )
+LOAD_ORDER = tuple(name for level in LOAD_LEVELS for name in level)
 
 # Tables without which a validation run cannot start.
 REQUIRED_TABLES = ("sellers", "credits", "leads", "invoices")
