@@ -170,7 +170,8 @@ def migrate_currency(spark: SparkSession, tables: Mapping[str, DataFrame], store
     for n in MIGRATED_TABLES:
         original = store.read_path(before_paths[n])
         migrated = backfill_default(original, CURRENCY_COLUMNS[n], default)
-        after_paths[n] = store.write(n, migrated, publish=False, sort_within=list(LAYOUT[n]))
+        layout = [c for c in LAYOUT[n] if c in migrated.columns]
+        after_paths[n] = store.write(n, migrated, publish=False, sort_within=layout or None)
         written = store.read_path(after_paths[n])
         before = original.count()
         after_stats = written.agg(
