@@ -10,10 +10,13 @@ and work on any storage Spark can write to.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 POINTER = "_CURRENT"
+SCHEMA = "_SCHEMA"
 
 
 class SnapshotStore:
@@ -80,16 +83,49 @@ class SnapshotStore:
             self.publish(table, path)
         return path
 
+    def _write_text(self, path, text: str) -> None:
+        out = self._fs.create(path, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, path) -> str | None:
+        if not self._fs.exists(path):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(path)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return "\n".join(lines)
+
     def create_if_absent(self, table: str, schema: StructType) -> bool:
-        """Create an empty typed table when the store has none yet; True when it was created."""
-        if self.current(table) is None:
-            self.write(table, self.spark.createDataFrame([], schema))
-            return True
-        return False
+        """Create an empty typed table when the store has none yet; True when it was created.
+
+        The table is its declared schema (``_SCHEMA``) until the first
+        snapshot is published, so creating it runs no Spark job.
+        """
+        if self.current(table) is not None or self._fs.exists(self._Path(f"{self.root}/{table}/{SCHEMA}")):
+            return False
+        self._write_text(self._Path(f"{self.root}/{table}/{SCHEMA}"), schema.json())
+        return True
 
     def read(self, table: str) -> DataFrame | None:
+        """The published snapshot; an empty typed frame for a created table without one; else None."""
         path = self.current(table)
-        return self.spark.read.parquet(path) if path else None
+        if path:
+            return self.spark.read.parquet(path)
+        declared = self._read_text(self._Path(f"{self.root}/{table}/{SCHEMA}"))
+        if declared:
+            return self.spark.createDataFrame([], StructType.fromJson(json.loads(declared)))
+        return None
 
     def read_path(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
