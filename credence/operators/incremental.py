@@ -141,17 +141,30 @@ def needs_write(changes: DataFrame) -> DataFrame:
     return changes.where((F.col("change_type") != "skip") | ~F.col("_exact"))
 
 
+# A batch of changed keys up to this size is broadcast, so the stored table is scanned but not shuffled.
+BATCH_BROADCAST_MAX_ROWS = 2_000_000
+
+
 def merge_credits(credits: DataFrame, changes: DataFrame) -> DataFrame:
     """The credits table after the batch: every winning key takes all six batch values
-    (NULL included); stored rows without a batch row stay as they are."""
-    applied = changes.select(
-        "credit_id", F.lit(True).alias("_new"), *[F.col(c).alias(f"n_{c}") for c in CREDIT_VALUE_COLUMNS]
+    (NULL included); stored rows without a batch row stay as they are.
+
+    Stored rows meet the batch in a left join (the batch broadcast when its
+    size is checked to be bounded), and keys classified as inserts are
+    appended; the stored table is never shuffled for a small batch.
+    """
+    from credence.functions.joins import broadcast_if_bounded
+
+    batch = changes.select(
+        "credit_id", "change_type", F.lit(True).alias("_new"), *[F.col(c).alias(f"n_{c}") for c in CREDIT_VALUE_COLUMNS]
     )
-    j = credits.select(*CREDIT_COLUMNS).join(applied, "credit_id", "full_outer")
-    return j.select(
+    present = broadcast_if_bounded(batch.where(F.col("change_type") != "insert").drop("change_type"), BATCH_BROADCAST_MAX_ROWS)
+    kept = credits.select(*CREDIT_COLUMNS).join(present, "credit_id", "left").select(
         "credit_id",
         *[F.when(F.col("_new"), F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in CREDIT_VALUE_COLUMNS],
     )
+    inserted = changes.where(F.col("change_type") == "insert").select(*CREDIT_COLUMNS)
+    return kept.unionByName(inserted)
 
 
 def credit_load_summary(batch: DataFrame, changes: DataFrame, run_at="2026-01-01 00:00:00", table_name: str = "credits") -> DataFrame:

@@ -330,9 +330,7 @@ def credit_window_totals(credits: DataFrame, invoices: DataFrame, items: DataFra
     )
     totals = invoice_totals(invoices, items).where(F.col("seller_id").isNotNull() & F.col("period_start").isNotNull())
     events = totals.select("seller_id", F.col("period_start").alias("day"), F.col("invoice_total").alias("amt"))
-    probes = c.select("seller_id", F.col("issue_date").alias("day")).unionByName(
-        c.select("seller_id", F.col("window_end").alias("day"))
-    )
+    probes = c.select("seller_id", F.explode(F.array("issue_date", "window_end")).alias("day"))
     before = prefix_sums_before(probes, events, "seller_id", "day", "amt")
     seller_total = events.groupBy("seller_id").agg(F.sum("amt").alias("_all"))
     start = before.select("seller_id", F.col("day").alias("issue_date"), F.col("sum_before").alias("_before_start"))

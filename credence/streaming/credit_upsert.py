@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from credence.functions.joins import broadcast_if_bounded
 from credence.operators import incremental as E
 from credence.sources.schemas import CREDIT_UPDATES_DDL
 from credence.sources.store import SnapshotStore
@@ -41,21 +42,38 @@ def initial_state(credits: DataFrame) -> DataFrame:
     )
 
 
+# A landing file's winning rows up to this size are broadcast against the state.
+INCOMING_BROADCAST_MAX_ROWS = 2_000_000
+
+
 def apply_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """The state after one landing batch: newer winning rows replace the six values of their key."""
+    """The state after one landing batch: newer winning rows replace the six values of their key.
+
+    The batch is small next to the state: it is broadcast (after a size check),
+    the state is scanned for the keys it shares with the batch, and keys new
+    to the state are appended, so the state itself is never shuffled.
+    """
     winners = E.winning_credit_rows(batch)
-    incoming = winners.select(
-        "credit_id", F.lit(True).alias("_in"), *[F.col(c).alias(f"n_{c}") for c in E.CREDIT_VALUE_COLUMNS],
-        *[F.col(c).alias(f"n{c}") for c in VERSION_COLUMNS],
+    incoming = broadcast_if_bounded(
+        winners.select(
+            "credit_id", F.lit(True).alias("_in"), *[F.col(c).alias(f"n_{c}") for c in E.CREDIT_VALUE_COLUMNS],
+            *[F.col(c).alias(f"n{c}") for c in VERSION_COLUMNS],
+        ),
+        INCOMING_BROADCAST_MAX_ROWS,
     )
-    j = state.join(incoming, "credit_id", "full_outer")
+    j = state.join(incoming, "credit_id", "left")
     newer = F.col("_in") & (F.col("_arrived_at").isNull() & F.col("_source_file").isNull() | (_version("n") > _version()))
     take = F.coalesce(newer, F.lit(False))
-    return j.select(
+    kept = j.select(
         "credit_id",
         *[F.when(take, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in E.CREDIT_VALUE_COLUMNS],
         *[F.when(take, F.col(f"n{c}")).otherwise(F.col(c)).alias(c) for c in VERSION_COLUMNS],
     )
+    shared = state.select("credit_id").join(incoming.select("credit_id"), "credit_id", "left_semi")
+    new_keys = winners.join(shared, "credit_id", "left_anti").select(
+        "credit_id", *E.CREDIT_VALUE_COLUMNS, *VERSION_COLUMNS
+    )
+    return kept.unionByName(new_keys)
 
 
 def _process(spark: SparkSession, state_root: str, credits_path: str):
