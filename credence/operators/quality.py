@@ -531,3 +531,24 @@ def seller_issue_profile(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
         "seller_id", *[F.col(c).cast("long") for c in ("critical", "warning", "info", "total")]
     )
 
+
+
+def invoice_item_reconciliation(invoices: DataFrame, items: DataFrame, tolerance: str = "0.01") -> DataFrame:
+    """Invoices whose stated total disagrees with the sum of their line items.
+
+    Exact repeated item rows count once (they are load artefacts); NULL item
+    amounts are ignored.  One row per invoice with at least one item whose
+    stated total is NULL or differs from the item sum by more than
+    ``tolerance``.  Items of unknown invoices are not reported here.
+    """
+    per_invoice = (
+        items.groupBy("invoice_id", "item_type", "amount").agg(F.lit(1).alias("_one"))
+        .groupBy("invoice_id")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("items_total"), F.count(F.lit(1)).alias("item_rows"))
+    )
+    j = invoices.select("invoice_id", "seller_id", F.col("total").alias("stated_total")).join(per_invoice, "invoice_id")
+    diff = (F.col("stated_total") - F.col("items_total")).cast(MONEY_SUM)
+    off = F.col("stated_total").isNull() | (F.abs(diff) > F.lit(tolerance).cast("decimal(10,4)"))
+    return j.where(off).select(
+        "invoice_id", "seller_id", "stated_total", "items_total", F.col("item_rows").cast("long"), diff.alias("difference")
+    )

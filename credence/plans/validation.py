@@ -106,6 +106,11 @@ def credit_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     return Q.credit_window_totals(t("credits"), t("invoices"), t("invoice_items"))
 
 
+def invoice_item_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return Q.invoice_item_reconciliation(t("invoices"), t("invoice_items"))
+
+
 def latest_credit_status(spark: SparkSession, folder: str) -> DataFrame:
     return Q.latest_credit_status(read_table(spark, folder, "credit_histories"))
 
