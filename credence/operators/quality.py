@@ -68,18 +68,18 @@ def _orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: st
     return child.join(p, child[child_key] == p["_pk"], "left_anti")
 
 
-def orphan_seller_manager(sellers: DataFrame, managers: DataFrame) -> DataFrame:
+def orphan_seller_manager(sellers: DataFrame, managers: DataFrame, check_empty: bool = True) -> DataFrame:
     """Sellers whose account manager is NULL or unknown (skipped when there are no managers)."""
-    if managers.isEmpty():
+    if check_empty and managers.isEmpty():
         return empty_issues(sellers.sparkSession)
     rows = _orphans(sellers, managers, "am_id", "am_id")
     return _issues(rows, "sellers", "invalid_am_id", "seller_id", "Warning",
                    F.concat(F.lit("am_id "), text_or_null("am_id"), F.lit(" not found in account_managers")), "seller_id")
 
 
-def orphan_seller_senior(sellers: DataFrame, seniors: DataFrame) -> DataFrame:
+def orphan_seller_senior(sellers: DataFrame, seniors: DataFrame, check_empty: bool = True) -> DataFrame:
     """Sellers whose senior account manager is NULL or unknown (skipped when there are no seniors)."""
-    if seniors.isEmpty():
+    if check_empty and seniors.isEmpty():
         return empty_issues(sellers.sparkSession)
     rows = _orphans(sellers, seniors, "sam_id", "sam_id")
     return _issues(rows, "sellers", "invalid_sam_id", "seller_id", "Warning",
@@ -398,11 +398,19 @@ def credit_status_mismatch(
 # Ledger and summaries
 # --------------------------------------------------------------------------
 
-def _optional(tables: Mapping[str, DataFrame], name: str) -> DataFrame | None:
-    if name not in tables:
-        return None
-    df = tables[name]
-    return None if df.isEmpty() else df
+OPTIONAL_TABLES = ("invoice_items", "wallet_transactions", "account_managers", "senior_account_managers", "credit_histories")
+
+
+def non_empty_tables(tables: Mapping[str, DataFrame], names) -> set[str]:
+    """The names among ``names`` whose table is present and holds a row, found in one job."""
+    present = [n for n in names if n in tables]
+    if not present:
+        return set()
+    probe = None
+    for n in present:
+        part = tables[n].limit(1).select(F.lit(n).alias("name"))
+        probe = part if probe is None else probe.unionByName(part)
+    return {r.name for r in probe.collect()}
 
 
 def issue_ledger(tables: Mapping[str, DataFrame], min_severity: str = "Info", as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -412,16 +420,19 @@ def issue_ledger(tables: Mapping[str, DataFrame], min_severity: str = "Info", as
     whose optional table is missing or empty contributes nothing.
     """
     sellers, credits, leads, invoices = (tables[n] for n in ("sellers", "credits", "leads", "invoices"))
-    items = _optional(tables, "invoice_items")
-    wallet = _optional(tables, "wallet_transactions")
-    managers = _optional(tables, "account_managers")
-    seniors = _optional(tables, "senior_account_managers")
-    histories = _optional(tables, "credit_histories")
+    usable = non_empty_tables(tables, OPTIONAL_TABLES)
+
+    def optional(name: str) -> DataFrame | None:
+        return tables[name] if name in usable else None
+
+    items, wallet = optional("invoice_items"), optional("wallet_transactions")
+    managers, seniors = optional("account_managers"), optional("senior_account_managers")
+    histories = optional("credit_histories")
     parts = []
     if managers is not None:
-        parts.append(orphan_seller_manager(sellers, managers))
+        parts.append(orphan_seller_manager(sellers, managers, check_empty=False))
     if seniors is not None:
-        parts.append(orphan_seller_senior(sellers, seniors))
+        parts.append(orphan_seller_senior(sellers, seniors, check_empty=False))
     parts += [orphan_credits(credits, sellers), orphan_invoices(invoices, sellers), orphan_leads(leads, sellers)]
     if wallet is not None:
         parts.append(orphan_wallet(wallet, sellers))
