@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.functions.columns import BASE_CURRENCY, CURRENCIES, DEFAULT_AS_OF, rounded_ratio, ts_literal
@@ -80,15 +80,23 @@ def verify_default_currency(tables: Mapping[str, DataFrame], names=MIGRATED_TABL
     return out
 
 
-def _violations(df: DataFrame, table: str, checks: list[tuple[str, object]]) -> DataFrame:
-    key = df.columns[0]
+def _violations(df: DataFrame, table: str, checks: list[tuple[str, object]], key: str) -> DataFrame:
     flagged = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     return df.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.explode(flagged).alias("violation"))
 
 
 def _duplicate_flag(df: DataFrame, cols: list[str]) -> DataFrame:
-    """``df`` with ``_dup`` true for rows whose ``cols`` value occurs more than once."""
-    return df.withColumn("_dup", F.count(F.lit(1)).over(Window.partitionBy(*cols)) > 1)
+    """``df`` with ``_dup`` true for rows whose ``cols`` value occurs more than once.
+
+    Counts come from a partial aggregate per value joined back on it (NULL
+    values never match, so never count as repeats), so a value repeated on a
+    large share of the rows is combined map-side instead of filling one task.
+    """
+    counts = (
+        df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+        .select(*cols, F.lit(True).alias("_dup"))
+    )
+    return df.join(counts, cols, "left").withColumn("_dup", F.coalesce(F.col("_dup"), F.lit(False)))
 
 
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -107,7 +115,7 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
                 ("currency_domain", F.col(col).isNotNull() & ~F.col(col).isin(*CURRENCIES)),
                 ("currency_missing", F.col(col).isNull()),
             ]
-        parts.append(_violations(d, n, checks))
+        parts.append(_violations(d, n, checks, key))
     if "exchange_rates" in tables:
         r = tables["exchange_rates"]
         d = _duplicate_flag(_duplicate_flag(r, ["rate_id"]).withColumnRenamed("_dup", "_dup_key"),
@@ -123,7 +131,7 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             ("duplicate_pair_date", F.col("_dup") & F.col("from_currency").isNotNull() & F.col("to_currency").isNotNull() & F.col("effective_date").isNotNull()),
             ("duplicate_key", F.col("_dup_key") & F.col("rate_id").isNotNull()),
         ]
-        parts.append(_violations(d, "exchange_rates", checks))
+        parts.append(_violations(d, "exchange_rates", checks, r.columns[0]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -164,5 +164,6 @@ def test_constraint_violations(spark):
     got = {(r.table_name, r.row_key, r.violation) for r in M.constraint_violations(tables).collect()}
     assert ("credits", "2", "duplicate_key") in got and ("credits", "1", "currency_missing") in got
     assert ("invoices", "a", "currency_domain") in got
-    assert {v for t, k, v in got if t == "exchange_rates"} == {
-        "duplicate_pair_date", "rate_not_positive", "currency_domain", "required_missing", "duplicate_key"}
+    assert {(k, v) for t, k, v in got if t == "exchange_rates"} == {
+        ("1", "duplicate_pair_date"), ("2", "duplicate_pair_date"), ("2", "rate_not_positive"), ("2", "currency_domain"),
+        ("2", "required_missing"), ("2", "duplicate_key")}
