@@ -51,6 +51,16 @@ def table_row_counts(tables: Mapping[str, DataFrame], names=MIGRATED_TABLES) ->
     return out
 
 
+def reconcile_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """PASS or FAIL per table on equal row counts; both inputs are ``table_row_counts`` frames."""
+    b = before.select("table_name", F.col("row_count").alias("rows_before"))
+    a = after.select("table_name", F.col("row_count").alias("rows_after"))
+    return b.join(a, "table_name", "full_outer").select(
+        "table_name", "rows_before", "rows_after",
+        F.when(F.col("rows_before").eqNullSafe(F.col("rows_after")), "PASS").otherwise("FAIL").alias("counts_match"),
+    )
+
+
 def verify_default_currency(tables: Mapping[str, DataFrame], names=MIGRATED_TABLES) -> DataFrame:
     """Per table: the currency column exists and holds only the exact value USD, without NULLs."""
     spark = next(iter(tables.values())).sparkSession

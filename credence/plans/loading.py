@@ -227,24 +227,36 @@ def conform_sources(spark: SparkSession, folder: str) -> DataFrame:
     return conformance_report({n: tables[n] for n in CONFORMED_TABLES if n in tables})
 
 
-def write_clustered_leads(spark: SparkSession, leads: DataFrame, location: str, table: str | None = None) -> DataFrame:
-    """Rewrite leads partitioned by month and clustered by seller, status and time, with statistics.
-
-    Rows are range-partitioned on (month, seller, time) so a seller with a
-    large share of the leads spreads over several files, then sorted inside
-    each file so Parquet min/max statistics skip row groups for seller
-    lookups.  The table is registered and ``ANALYZE TABLE`` collects table
-    and column statistics for the optimizer.
+def write_clustered(
+    spark: SparkSession,
+    df: DataFrame,
+    location: str,
+    partition_by: str,
+    cluster_by: list[str],
+    table: str,
+) -> DataFrame:
+    """Write ``df`` as a catalog table partitioned by ``partition_by`` and clustered by ``cluster_by``.
+
+    Rows are range-partitioned on (partition column, cluster columns) so a
+    key owning a large share of the rows spreads over several files, then
+    sorted inside each file so Parquet min/max statistics skip row groups on
+    lookups.  ``ANALYZE TABLE`` collects table and column statistics for the
+    optimizer.  Returns the table as read back.
     """
-    table = table or f"leads_by_month_{uuid.uuid4().hex[:10]}"
-    shaped = leads.withColumn("created_month", F.trunc("created_at", "month").cast("date"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = shaped.repartitionByRange(n, "created_month", "seller_id", "created_at").sortWithinPartitions(
-        "created_month", "seller_id", "status", "created_at"
-    )
-    clustered.write.mode("overwrite").partitionBy("created_month").option("path", location).saveAsTable(table)
+    clustered = df.repartitionByRange(n, partition_by, *cluster_by).sortWithinPartitions(partition_by, *cluster_by)
+    clustered.write.mode("overwrite").partitionBy(partition_by).option("path", location).saveAsTable(table)
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
-    return spark.table(table).select(*leads.columns, "created_month")
+    return spark.table(table).select(*df.columns)
+
+
+def write_clustered_leads(spark: SparkSession, leads: DataFrame, location: str, table: str | None = None) -> DataFrame:
+    """Leads partitioned by creation month and clustered by seller, status and time."""
+    shaped = leads.withColumn("created_month", F.trunc("created_at", "month").cast("date"))
+    return write_clustered(
+        spark, shaped, location, "created_month", ["seller_id", "status", "created_at"],
+        table or f"leads_by_month_{uuid.uuid4().hex[:10]}",
+    )
 
 
 def clustered_fact_layout(spark: SparkSession, folder: str) -> DataFrame:

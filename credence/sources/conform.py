@@ -31,6 +31,45 @@ def normalize_header(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
+def normalize_table(df: DataFrame, status_cols: Sequence[str] = ()) -> DataFrame:
+    """Trim and lower-case the header and the values of the given status columns."""
+    df = normalize_header(df)
+    return df.withColumns({c: F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", "")) for c in status_cols if c in df.columns})
+
+
+def quarantine_rows(raw: DataFrame, schema: TableSchema) -> tuple[DataFrame, DataFrame]:
+    """Split a text-typed source into loadable typed rows and quarantined rows with reasons.
+
+    A row is quarantined when a required value is missing (NULL or blank) or
+    a non-blank value does not parse as its declared type.  The quarantined
+    frame keeps the original text and adds ``reasons`` (sorted
+    ``missing_<col>`` / ``bad_<col>`` names).  Both frames come from one
+    pass over the source.
+    """
+    text = resolve_columns(normalize_header(raw), schema.aliases)
+    fields = schema.struct.fields
+    joined = text.select(
+        *[F.col(c).alias(f"_src_{c}") for c in text.columns],
+        *[e.alias(f.name) for f, e in zip(fields, _typed_exprs(text, schema))],
+    )
+    checks = []
+    for field in fields:
+        name = field.name
+        if name not in text.columns:
+            if name in schema.required:
+                checks.append(F.lit(f"missing_{name}"))
+            continue
+        blank = F.regexp_replace(F.col(f"_src_{name}").cast("string"), r"^\s+|\s+$", "")
+        present = F.col(f"_src_{name}").isNotNull() & (blank != "")
+        if name in schema.required:
+            checks.append(F.when(~present, F.lit(f"missing_{name}")))
+        checks.append(F.when(present & F.col(name).isNull(), F.lit(f"bad_{name}")))
+    tagged = joined.withColumn("reasons", F.array_sort(F.array_compact(F.array(*checks))))
+    good = tagged.where(F.size("reasons") == 0).select(*schema.columns)
+    bad = tagged.where(F.size("reasons") > 0).select(*[F.col(f"_src_{c}").alias(c) for c in text.columns], "reasons")
+    return good, bad
+
+
 def resolve_columns(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
     """Rename, for each declared column, the first present alias to the declared name."""
     renames = {}
@@ -54,26 +93,32 @@ def conform(df: DataFrame, schema: TableSchema, strict: bool = False) -> DataFra
     missing_required = [c for c in schema.required if c not in df.columns]
     if missing_required:
         raise ValueError(f"{schema.name}: missing required columns {', '.join(missing_required)}")
+    if strict:
+        absent = [f.name for f in schema.struct.fields if f.name not in df.columns]
+        if absent:
+            raise ValueError(f"{schema.name}: missing column {absent[0]}")
+    return df.select(*[e.alias(f.name) for f, e in zip(schema.struct.fields, _typed_exprs(df, schema))])
+
+
+def _typed_exprs(df: DataFrame, schema: TableSchema, prefix: str = ""):
+    """One lenient cast per declared column (NULL for absent ones); unparseable values become NULL."""
     out = []
     for field in schema.struct.fields:
-        if field.name in df.columns:
-            source = F.col(field.name)
-            if df.schema[field.name].dataType == field.dataType:
-                out.append(source.alias(field.name))
-            elif field.dataType.simpleString() in ("date", "timestamp_ntz"):
-                text = F.regexp_replace(source.cast("string"), r"^\s+|\s+$", "")
-                parsed = F.try_to_timestamp(text)
-                if field.dataType.simpleString() == "date":
-                    out.append(parsed.cast("date").alias(field.name))
-                else:
-                    out.append(parsed.cast("timestamp_ntz").alias(field.name))
-            else:
-                out.append(source.try_cast(field.dataType).alias(field.name))
-        elif strict:
-            raise ValueError(f"{schema.name}: missing column {field.name}")
+        if field.name not in df.columns:
+            out.append(F.lit(None).cast(field.dataType))
+            continue
+        source = F.col(prefix + field.name)
+        kind = field.dataType.simpleString()
+        if df.schema[field.name].dataType == field.dataType:
+            out.append(source)
+        elif kind in ("date", "timestamp_ntz"):
+            text = F.regexp_replace(source.cast("string"), r"^\s+|\s+$", "")
+            parsed = F.try_to_timestamp(text)
+            out.append(parsed.cast("date") if kind == "date" else parsed.cast("timestamp_ntz"))
         else:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*out)
+            out.append(F.regexp_replace(source.cast("string"), r"^\s+|\s+$", "").try_cast(field.dataType)
+                       if kind != "string" else source)
+    return out
 
 
 def read_csv_source(spark: SparkSession, path: str) -> DataFrame:

@@ -94,3 +94,15 @@ def optional_table(tables: Mapping[str, DataFrame], name: str) -> DataFrame | No
     if df.isEmpty():
         return None
     return df
+
+
+def export_table(df: DataFrame, path: str, fmt: str = "csv") -> str:
+    """Write ``df`` for people and other tools: CSV with a header, or JSON lines."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "json":
+        writer.json(path)
+    else:
+        raise ValueError(f"unsupported export format {fmt}")
+    return path

@@ -144,3 +144,25 @@ def test_keyless_report_counts(spark):
     got = {r.table_name: tuple(r)[1:] for r in E.keyless_duplicate_report(
         {"invoice_items": items, "credit_histories": hist, "credit_chat": chat}).collect()}
     assert got == {"invoice_items": (5, 4, 1, 1), "credit_histories": (2, 1, 1, 0), "credit_chat": (0, 0, 0, 0)}
+
+
+def test_generic_quarantine_keeps_text_and_reasons(spark):
+    from credence.sources.conform import quarantine_rows
+
+    # Made-up seller export with a blank required name, a bad limit and a bad date.
+    raw = spark.createDataFrame(
+        [("1", "Ann", "GCC", "2024-01-02", "1500"), ("2", " ", "AFRQ", "2024-13-01", "x"), ("3", "Bo", "GCC", None, None)],
+        "SELLER_ID string, seller_name string, market string, signup_date string, credit_limit string",
+    )
+    good, bad = quarantine_rows(raw, TABLE_SCHEMAS["sellers"])
+    assert sorted(r.seller_id for r in good.collect()) == [1, 3]
+    row = bad.first()
+    assert row.seller_id == "2" and row.reasons == ["bad_credit_limit", "bad_signup_date", "missing_seller_name"]
+
+
+def test_reconcile_counts(spark):
+    from credence.operators.migration import reconcile_counts
+
+    before = spark.createDataFrame([("a", 2), ("b", 3)], "table_name string, row_count bigint")
+    after = spark.createDataFrame([("a", 2), ("b", 4)], "table_name string, row_count bigint")
+    assert {r.table_name: r.counts_match for r in reconcile_counts(before, after).collect()} == {"a": "PASS", "b": "FAIL"}
