@@ -29,28 +29,48 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Leading or trailing whitespace (spaces, tabs, line breaks), as a SQL string literal.
+_EDGE_SPACE_SQL = r"'^\\s+|\\s+$'"
+
+
+def _sql_name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+# Helpers given a column name build one SQL expression: a single call into the
+# JVM instead of one per function, which keeps plan construction cheap.
 def clean_text(c) -> Column:
     """Strip leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    if isinstance(c, str):
+        return F.expr(f"regexp_replace({_sql_name(c)}, {_EDGE_SPACE_SQL}, '')")
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
 def norm_lower(c) -> Column:
     """Trimmed, lower-cased text: statuses, types and roles."""
+    if isinstance(c, str):
+        return F.expr(f"lower(regexp_replace({_sql_name(c)}, {_EDGE_SPACE_SQL}, ''))")
     return F.lower(clean_text(c))
 
 
 def norm_upper(c) -> Column:
     """Trimmed, upper-cased text: markets and currencies."""
+    if isinstance(c, str):
+        return F.expr(f"upper(regexp_replace({_sql_name(c)}, {_EDGE_SPACE_SQL}, ''))")
     return F.upper(clean_text(c))
 
 
 def norm_currency(c, default: str = BASE_CURRENCY) -> Column:
     """A fact's currency: trimmed, upper-cased, NULL meaning the base currency."""
+    if isinstance(c, str):
+        return F.expr(f"coalesce(upper(regexp_replace({_sql_name(c)}, {_EDGE_SPACE_SQL}, '')), '{default}')")
     return F.coalesce(norm_upper(c), F.lit(default))
 
 
 def empty_to_null(c) -> Column:
     """Trimmed text with the empty string turned into NULL."""
+    if isinstance(c, str):
+        return F.expr(f"nullif(regexp_replace({_sql_name(c)}, {_EDGE_SPACE_SQL}, ''), '')")
     t = clean_text(c)
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 

@@ -10,6 +10,7 @@ summaries from the stored result.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from credence.functions.columns import (
 from credence.operators.ordering import exact_percentiles
 from credence.operators.temporal import prefix_sums_before
 from credence.sources.conform import first_present
+from credence.sources.tables import non_empty_tables
 
 ISSUE_COLUMNS = ["entity", "issue", "id", "severity", "detail"]
 LEDGER_COLUMNS = ISSUE_COLUMNS + ["seller_id"]
@@ -38,14 +40,14 @@ INVOICE_TOTAL_ALIASES = ("invoice_total", "total", "amount_total", "grand_total"
 ITEM_AMOUNT_ALIASES = ("line_total", "total", "amount", "net_amount", "subtotal", "price_total")
 
 
-def _issues(df: DataFrame, entity: str, issue: str, id_col, severity: str, detail, seller_col) -> DataFrame:
+def _issues(df: DataFrame, entity: str, issue: str, id_col: str, severity: str, detail, seller_col: str) -> DataFrame:
     return df.select(
-        F.lit(entity).alias("entity"),
-        F.lit(issue).alias("issue"),
-        col_(id_col).cast("string").alias("id"),
-        F.lit(severity).alias("severity"),
+        F.expr(f"'{entity}' AS entity"),
+        F.expr(f"'{issue}' AS issue"),
+        F.expr(f"CAST(`{id_col}` AS STRING) AS id"),
+        F.expr(f"'{severity}' AS severity"),
         col_(detail).cast("string").alias("detail"),
-        col_(seller_col).cast("long").alias("seller_id"),
+        F.expr(f"CAST(`{seller_col}` AS BIGINT) AS seller_id"),
     )
 
 
@@ -401,26 +403,17 @@ def credit_status_mismatch(
 OPTIONAL_TABLES = ("invoice_items", "wallet_transactions", "account_managers", "senior_account_managers", "credit_histories")
 
 
-def non_empty_tables(tables: Mapping[str, DataFrame], names) -> set[str]:
-    """The names among ``names`` whose table is present and holds a row, found in one job."""
-    present = [n for n in names if n in tables]
-    if not present:
-        return set()
-    probe = None
-    for n in present:
-        part = tables[n].limit(1).select(F.lit(n).alias("name"))
-        probe = part if probe is None else probe.unionByName(part)
-    return {r.name for r in probe.collect()}
-
-
-def issue_ledger(tables: Mapping[str, DataFrame], min_severity: str = "Info", as_of=DEFAULT_AS_OF) -> DataFrame:
+def issue_ledger(
+    tables: Mapping[str, DataFrame], min_severity: str = "Info", as_of=DEFAULT_AS_OF, filled: set[str] | None = None
+) -> DataFrame:
     """All seventeen rules in one table, kept at or above ``min_severity``, with the owning seller_id.
 
     ``sellers``, ``credits``, ``leads`` and ``invoices`` are required; a rule
-    whose optional table is missing or empty contributes nothing.
+    whose optional table is missing or empty contributes nothing.  ``filled``
+    may pass the already known non-empty tables.
     """
     sellers, credits, leads, invoices = (tables[n] for n in ("sellers", "credits", "leads", "invoices"))
-    usable = non_empty_tables(tables, OPTIONAL_TABLES)
+    usable = filled if filled is not None else non_empty_tables(tables, OPTIONAL_TABLES)
 
     def optional(name: str) -> DataFrame | None:
         return tables[name] if name in usable else None
@@ -428,30 +421,37 @@ def issue_ledger(tables: Mapping[str, DataFrame], min_severity: str = "Info", as
     items, wallet = optional("invoice_items"), optional("wallet_transactions")
     managers, seniors = optional("account_managers"), optional("senior_account_managers")
     histories = optional("credit_histories")
-    parts = []
+    builders = []
     if managers is not None:
-        parts.append(orphan_seller_manager(sellers, managers, check_empty=False))
+        builders.append(lambda: orphan_seller_manager(sellers, managers, check_empty=False))
     if seniors is not None:
-        parts.append(orphan_seller_senior(sellers, seniors, check_empty=False))
-    parts += [orphan_credits(credits, sellers), orphan_invoices(invoices, sellers), orphan_leads(leads, sellers)]
+        builders.append(lambda: orphan_seller_senior(sellers, seniors, check_empty=False))
+    builders += [
+        lambda: orphan_credits(credits, sellers),
+        lambda: orphan_invoices(invoices, sellers),
+        lambda: orphan_leads(leads, sellers),
+    ]
     if wallet is not None:
-        parts.append(orphan_wallet(wallet, sellers))
-    parts += [
-        credit_limit_exceeded(sellers, credits),
-        invoice_arithmetic_errors(invoices, items),
-        lead_before_signup(leads, sellers),
-        credit_before_signup(credits, sellers),
-        due_before_issue(credits),
+        builders.append(lambda: orphan_wallet(wallet, sellers))
+    builders += [
+        lambda: credit_limit_exceeded(sellers, credits),
+        lambda: invoice_arithmetic_errors(invoices, items),
+        lambda: lead_before_signup(leads, sellers),
+        lambda: credit_before_signup(credits, sellers),
+        lambda: due_before_issue(credits),
     ]
     if wallet is not None:
-        parts.append(wallet_invoice_reconciliation(wallet, invoices, items))
-    parts += [
-        credit_amount_outliers(credits),
-        active_credit_without_leads(sellers, credits, leads),
-        fee_ratio_outliers(invoices),
-        conversion_extremes(leads),
-        credit_status_mismatch(credits, invoices, items, histories, as_of),
+        builders.append(lambda: wallet_invoice_reconciliation(wallet, invoices, items))
+    builders += [
+        lambda: credit_amount_outliers(credits),
+        lambda: active_credit_without_leads(sellers, credits, leads),
+        lambda: fee_ratio_outliers(invoices),
+        lambda: conversion_extremes(leads),
+        lambda: credit_status_mismatch(credits, invoices, items, histories, as_of),
     ]
+    # The rules are independent plans; building them concurrently overlaps their analysis.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        parts = list(pool.map(lambda build: build(), builders))
     ledger = parts[0]
     for p in parts[1:]:
         ledger = ledger.unionByName(p)

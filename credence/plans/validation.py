@@ -121,9 +121,9 @@ def credit_status_mismatch(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
 
 
 def _ledger(spark: SparkSession, folder: str, min_severity: str = "Info", as_of=DEFAULT_AS_OF) -> tuple[Dataset, DataFrame]:
-    tables = Dataset(spark, folder)
-    require_tables(tables)
-    return tables, Q.issue_ledger(tables, min_severity, as_of)
+    tables = Dataset(spark, folder).prefetch()
+    filled = require_tables(tables, also_check=Q.OPTIONAL_TABLES)
+    return tables, Q.issue_ledger(tables, min_severity, as_of, filled)
 
 
 def quality_validation_run(spark: SparkSession, folder: str, min_severity: str = "Info", as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -73,17 +73,44 @@ class Dataset(Mapping):
     def __iter__(self):
         return (n for n in self._names if self._exists(n))
 
+    def prefetch(self, names: Iterable[str] | None = None, parallelism: int = 8) -> "Dataset":
+        """Resolve several tables at once (listing and footer reads run concurrently)."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        wanted = [n for n in (names if names is not None else self._names) if n not in self._cache]
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(lambda n: self.get(n), wanted))
+        return self
+
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
 
-def require_tables(tables: Mapping[str, DataFrame], names: Iterable[str] = REQUIRED_TABLES) -> None:
-    """Fail when a required table is missing or empty."""
+def non_empty_tables(tables: Mapping[str, DataFrame], names: Iterable[str]) -> set[str]:
+    """The names among ``names`` whose table is present and holds a row, found in one job."""
+    from pyspark.sql import functions as F
+
+    present = [n for n in names if n in tables]
+    probe = None
+    for n in present:
+        part = tables[n].limit(1).select(F.lit(n).alias("name"))
+        probe = part if probe is None else probe.unionByName(part)
+    return {r.name for r in probe.collect()} if probe is not None else set()
+
+
+def require_tables(
+    tables: Mapping[str, DataFrame], names: Iterable[str] = REQUIRED_TABLES, also_check: Iterable[str] = ()
+) -> set[str]:
+    """Fail when a required table is missing or empty; returns the non-empty tables among both lists."""
+    names = list(names)
     for name in names:
         if name not in tables:
             raise ValueError(f"required table {name} is missing")
-        if tables[name].isEmpty():
+    filled = non_empty_tables(tables, names + [n for n in also_check if n not in names])
+    for name in names:
+        if name not in filled:
             raise ValueError(f"required table {name} is empty")
+    return filled
 
 
 def optional_table(tables: Mapping[str, DataFrame], name: str) -> DataFrame | None:
