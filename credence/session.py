@@ -17,13 +17,17 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session clock (timestamps carry no zone),
 # adaptive execution for run-time join choice, partition coalescing and
-# skew-join splitting (one seller can own a large share of the facts).
+# skew-join splitting (one seller can own a large share of the facts), and
+# cheap plan construction from Python.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Skip recording the Python call site of every column function (several
+    # extra JVM round trips each); it only enriches error messages.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
