@@ -97,14 +97,21 @@ def run_credit_upsert_stream(
     state_root: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
+    fmt: str = "parquet",
 ) -> None:
-    """Process every landing file available now, then stop (progress kept in ``checkpoint_dir``)."""
+    """Process every landing file available now, then stop (progress kept in ``checkpoint_dir``).
+
+    Landing files are Parquet, or CSV with a header (``fmt="csv"``); either
+    way they are read with the declared text schema of the landing batch.
+    """
     schema = StructType.fromDDL(CREDIT_UPDATES_DDL)
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if fmt == "csv":
+        stream = reader.option("header", True).option("escape", '"').csv(landing_dir)
+    elif fmt == "parquet":
+        stream = reader.parquet(landing_dir)
+    else:
+        raise ValueError(f"unsupported landing format {fmt}")
     query = (
         stream.writeStream.foreachBatch(_process(spark, state_root, credits_path))
         .option("checkpointLocation", checkpoint_dir)

@@ -92,3 +92,25 @@ def test_lead_quality_stream_equals_batch_rules(spark, tmp_path):
     lead_quality.run_lead_quality_stream(spark, landing, sellers, issues, ckpt)
     batch = Q.public(Q.orphan_leads(leads, sellers)).unionByName(Q.public(Q.lead_before_signup(leads, sellers)))
     _same(lead_quality.current_issues(spark, issues), batch)
+
+
+def test_upsert_stream_reads_csv_landing_files(spark, tmp_path):
+    updates = spark.read.parquet(os.path.join(FOLDER, "credit_updates.parquet"))
+    names = [r.source_file for r in updates.groupBy("source_file").agg(F.min("arrived_at").alias("a")).orderBy("a", "source_file").collect()]
+    files = []
+    for i, name in enumerate(names):
+        out = str(tmp_path / f"csv{i}")
+        updates.where(F.col("source_file") == name).coalesce(1).write.option("header", True).option("escape", '"').csv(out)
+        files += sorted(glob.glob(os.path.join(out, "*.csv")))
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    base = time.time() - 100_000
+    for i, f in enumerate(files):
+        target = os.path.join(landing, f"part-{i:05d}.csv")
+        shutil.copyfile(f, target)
+        os.utime(target, (base + i, base + i))
+    credits_path = os.path.join(FOLDER, "credits.parquet")
+    credit_upsert.run_credit_upsert_stream(spark, landing, credits_path, str(tmp_path / "state"), str(tmp_path / "ckpt"), fmt="csv")
+    streamed = credit_upsert.current_credits(spark, str(tmp_path / "state"))
+    batch = loading.apply_credit_batch(spark, updates, spark.read.parquet(credits_path), str(tmp_path / "batch"))
+    _same(streamed, batch.select(*E.CREDIT_COLUMNS))
