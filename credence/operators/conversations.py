@@ -35,12 +35,13 @@ def credit_chat_activity(chat: DataFrame) -> DataFrame:
         .agg(F.min("_agent_at").alias("_reply_at"))
     )
     out = per.join(replies, "credit_id", "left")
-    micros = F.unix_micros(F.col("_reply_at").cast("timestamp")) - F.unix_micros(F.col("_first_seller").cast("timestamp"))
+    # Whole minutes between two zone-free timestamps; never negative here, so truncation rounds down.
+    minutes = F.timestamp_diff("MINUTE", F.col("_first_seller"), F.col("_reply_at"))
     return out.select(
         "credit_id",
         F.col("messages").cast("long"),
         F.col("participants").cast("long"),
         "first_message_at",
         "last_message_at",
-        F.floor(micros / F.lit(60_000_000)).cast("long").alias("first_reply_minutes"),
+        minutes.cast("long").alias("first_reply_minutes"),
     )

@@ -26,19 +26,34 @@ RESULT_TABLE = "currency_mix"
 RESULT_COLUMNS = ("window_start", "window_end", "currency", "credit_count")
 
 
+def _day_instant(c: str) -> "F.Column":
+    """The UTC-midnight instant of a date, whatever the session time zone (watermarks need TIMESTAMP)."""
+    return F.timestamp_seconds(F.unix_date(F.col(c)).cast("long") * 86400)
+
+
+def _instant_day(c) -> "F.Column":
+    """The date of a UTC-midnight instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
 def windowed_counts(credits: DataFrame, lateness: str | None = None, window_days: int = 7) -> DataFrame:
-    """Credit counts per (sliding window, currency); works on a batch or a streaming frame."""
-    events = credits.select(
-        F.col("issue_date").cast("timestamp").alias("_event_time"), norm_currency("currency").alias("currency")
-    ).where(F.col("_event_time").isNotNull())
+    """Credit counts per (sliding window, currency); works on a batch or a streaming frame.
+
+    Windows are [d, d + window_days) for every day d; event time is the issue
+    date, taken as its UTC-midnight instant so day boundaries never depend
+    on the session time zone.
+    """
+    events = credits.select(_day_instant("issue_date").alias("_event_time"), norm_currency("currency").alias("currency")).where(
+        F.col("_event_time").isNotNull()
+    )
     if lateness is not None:
         events = events.withWatermark("_event_time", lateness)
     grouped = events.groupBy(F.window("_event_time", f"{window_days} days", "1 day"), "currency").agg(
         F.count(F.lit(1)).alias("credit_count")
     )
     return grouped.select(
-        F.to_date(F.col("window.start")).alias("window_start"),
-        F.to_date(F.col("window.end")).alias("window_end"),
+        _instant_day(F.col("window.start")).alias("window_start"),
+        _instant_day(F.col("window.end")).alias("window_end"),
         "currency",
         F.col("credit_count").cast("long"),
     )

@@ -122,3 +122,27 @@ def test_document_filter_reaches_the_parquet_scans(spark):
     folder = str(data_root() / "sf0.001")
     plan = portfolio.seller_health_document(spark, folder, ids=[7, 1])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PushedFilters: [IsNotNull(seller_id), In(seller_id") >= 3 or plan.count("In(seller_id, [1,7])") >= 3
+
+
+def test_reply_minutes_do_not_depend_on_the_session_zone(spark):
+    from credence.operators.conversations import credit_chat_activity
+
+    # A made-up conversation spanning a daylight-saving change in some zones.
+    chat = spark.createDataFrame(
+        [
+            (1, 5, "seller", dt.datetime(2024, 3, 9, 12, 0, 0), "hello"),
+            (1, 5, "seller", dt.datetime(2024, 3, 9, 12, 0, 0), "hello"),
+            (1, 9000000000001, " Agent", dt.datetime(2024, 3, 11, 12, 0, 59), "hi"),
+            (1, 9000000000001, "agent", dt.datetime(2024, 3, 8, 12, 0, 0), "earlier"),
+            (2, 0, "system", dt.datetime(2024, 3, 8, 12, 0, 0), "auto"),
+        ],
+        "credit_id bigint, user_id bigint, role string, message_time timestamp_ntz, message string",
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = {r.credit_id: r for r in credit_chat_activity(chat).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rows[1].first_reply_minutes == 2880 and rows[1].messages == 3 and rows[1].participants == 2
+    assert rows[2].first_reply_minutes is None

@@ -114,3 +114,18 @@ def test_upsert_stream_reads_csv_landing_files(spark, tmp_path):
     streamed = credit_upsert.current_credits(spark, str(tmp_path / "state"))
     batch = loading.apply_credit_batch(spark, updates, spark.read.parquet(credits_path), str(tmp_path / "batch"))
     _same(streamed, batch.select(*E.CREDIT_COLUMNS))
+
+
+def test_window_days_do_not_depend_on_the_session_zone(spark):
+    import datetime as dt
+
+    credits = spark.createDataFrame([(1, dt.date(2024, 3, 10), "usd"), (2, None, None)], "credit_id bigint, issue_date date, currency string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        rows = currency_mix.windowed_counts(credits).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    starts = sorted(r.window_start for r in rows)
+    assert starts == [dt.date(2024, 3, 4) + dt.timedelta(days=i) for i in range(7)]
+    assert all(r.window_end - r.window_start == dt.timedelta(days=7) and r.currency == "USD" for r in rows)
