@@ -1,6 +1,6 @@
 """Declared schemas of the seller-financing tables.
 
-Each table has one contract: its typed columns, the columns a row cannot
+Each table has one declaration: its typed columns, the columns a row cannot
 lack, its key (composite for the three tables without a natural key) and
 the alias lists used when a source renames a column.
 """
