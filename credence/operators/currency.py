@@ -261,19 +261,26 @@ def missing_rate_pairs(credits: DataFrame, sellers: DataFrame, rates: DataFrame,
     return counts.join(have, ["from_currency", "to_currency"], "left_anti")
 
 
-def lookup_invoices(invoices: DataFrame, ids) -> DataFrame:
-    """Invoices whose id equals a requested id exactly, currency filled.
+def lookup_records(df: DataFrame, key: str, ids, currency_col: str | None = "currency") -> DataFrame:
+    """Rows of ``df`` whose ``key`` equals a requested id exactly, their currency filled.
 
     ``ids`` is a list (pushed into the scan as an IN filter) or a one-column
-    DataFrame of ids (a semi join, for long id lists).
+    DataFrame of ids (a semi join, for long id lists).  Repeated ids give one
+    row; unknown ids give none.
     """
     if isinstance(ids, DataFrame):
-        wanted = ids.select(F.col(ids.columns[0]).alias("invoice_id")).distinct()
-        rows = invoices.join(wanted, "invoice_id", "left_semi")
+        wanted = ids.select(F.col(ids.columns[0]).alias(key)).distinct()
+        rows = df.join(wanted, key, "left_semi")
     else:
-        rows = invoices.where(F.col("invoice_id").isin(sorted(set(ids))))
-    cols = [F.col(c) for c in invoices.columns if c != "currency"]
-    return rows.select(*cols, norm_currency("currency").alias("currency"))
+        rows = df.where(F.col(key).isin(sorted(set(ids))))
+    if currency_col is None or currency_col not in df.columns:
+        return rows
+    return rows.select(*[norm_currency(c).alias(c) if c == currency_col else F.col(c) for c in df.columns])
+
+
+def lookup_invoices(invoices: DataFrame, ids) -> DataFrame:
+    """Invoices by id with their currency filled."""
+    return lookup_records(invoices, "invoice_id", ids)
 
 
 # --------------------------------------------------------------------------

@@ -167,3 +167,13 @@ def test_constraint_violations(spark):
     assert {(k, v) for t, k, v in got if t == "exchange_rates"} == {
         ("1", "duplicate_pair_date"), ("2", "duplicate_pair_date"), ("2", "rate_not_positive"), ("2", "currency_domain"),
         ("2", "required_missing"), ("2", "duplicate_key")}
+
+
+def test_lookup_records_by_list_or_frame(spark):
+    leads = spark.createDataFrame([(1, " eur"), (2, None), (3, "SAR")], "lead_id bigint, currency string")
+    got = {r.lead_id: r.currency for r in X.lookup_records(leads, "lead_id", [2, 2, 3, 99]).collect()}
+    assert got == {2: "USD", 3: "SAR"}
+    ids = spark.createDataFrame([(1,), (1,)], "id bigint")
+    assert [tuple(r) for r in X.lookup_records(leads, "lead_id", ids).collect()] == [(1, "EUR")]
+    sellers = spark.createDataFrame([(5, None)], "seller_id bigint, preferred_currency string")
+    assert X.lookup_records(sellers, "seller_id", [5], "preferred_currency").first().preferred_currency == "USD"
