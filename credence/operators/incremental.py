@@ -189,29 +189,40 @@ def credit_load_summary(batch: DataFrame, changes: DataFrame, run_at="2026-01-01
 def upsert_credit_batch(spark, batch: DataFrame, credits: DataFrame, out_dir: str, run_at="2026-01-01 00:00:00") -> dict:
     """Merge the batch into credits, writing a new snapshot only when something changed.
 
-    Writes ``<out_dir>/quarantine`` (bad rows), ``<out_dir>/snapshot`` (the
-    merged table, when changed) and ``<out_dir>/summary`` (JSON lines).
-    Returns the paths, with ``table`` naming the table as stored afterwards.
+    The classified change set is staged once under ``<out_dir>/_changes``;
+    from it, ``<out_dir>/quarantine`` (bad rows), ``<out_dir>/snapshot`` (the
+    merged table, when changed) and ``<out_dir>/summary`` (JSON lines) are
+    written concurrently.  Returns the paths, with ``table`` naming the merged
+    snapshot or None when the stored table stays as it is.
     """
     import os
+    from concurrent.futures import ThreadPoolExecutor
 
-    winners = winning_credit_rows(batch)
-    changes = classify_credit_changes(winners, credits)
     changes_path = os.path.join(out_dir, "_changes")
-    changes.write.mode("overwrite").parquet(changes_path)
+    classify_credit_changes(winning_credit_rows(batch), credits).write.mode("overwrite").parquet(changes_path)
     stored_changes = spark.read.parquet(changes_path)
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    quarantine_credit_updates(batch).write.mode("overwrite").parquet(quarantine_path)
-    n_changed = needs_write(stored_changes).limit(1).count()
-    result = {"quarantine": quarantine_path, "changes": changes_path, "table": None}
-    if n_changed:
-        snapshot = os.path.join(out_dir, "snapshot")
-        merge_credits(credits, stored_changes).write.mode("overwrite").parquet(snapshot)
-        result["table"] = snapshot
-    summary = os.path.join(out_dir, "summary")
-    credit_load_summary(batch, stored_changes, run_at).write.mode("overwrite").json(summary)
-    result["summary"] = summary
-    return result
+    paths = {
+        "changes": changes_path,
+        "quarantine": os.path.join(out_dir, "quarantine"),
+        "summary": os.path.join(out_dir, "summary"),
+        "table": None,
+    }
+
+    def write_snapshot():
+        if needs_write(stored_changes).limit(1).count():
+            snapshot = os.path.join(out_dir, "snapshot")
+            merge_credits(credits, stored_changes).write.mode("overwrite").parquet(snapshot)
+            paths["table"] = snapshot
+
+    tasks = [
+        lambda: quarantine_credit_updates(batch).write.mode("overwrite").parquet(paths["quarantine"]),
+        lambda: credit_load_summary(batch, stored_changes, run_at).write.mode("overwrite").json(paths["summary"]),
+        write_snapshot,
+    ]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+    return paths
 
 
 # --------------------------------------------------------------------------
