@@ -145,10 +145,12 @@ def full_load(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def credit_update_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing-batch lines that cannot be loaded, with every reason, once per source line."""
     return E.quarantine_credit_updates(read_table(spark, folder, "credit_updates"))
 
 
 def credit_change_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """insert, update or skip for every credit key of the landing batch against the stored credits."""
     t = _t(spark, folder)
     winners = E.winning_credit_rows(t("credit_updates"))
     return E.classify_credit_changes(winners, t("credits")).select("credit_id", "change_type")
@@ -174,6 +176,7 @@ def apply_credit_batch(spark: SparkSession, batch: DataFrame, credits: DataFrame
 
 
 def credit_batch_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The credits table after merging the landing batch, written as a new snapshot under the work folder."""
     t = _t(spark, folder)
     return apply_credit_batch(spark, t("credit_updates"), t("credits"), work_dir(spark, "credit_batch_upsert"))
 
@@ -183,10 +186,12 @@ def credit_batch_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def unknown_seller_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fact table: how many distinct seller ids are missing from sellers, and the five smallest."""
     return E.unknown_seller_keys(Dataset(spark, folder))
 
 
 def keyless_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact and conflicting repeats in the three tables without a natural key."""
     return E.keyless_duplicate_report(Dataset(spark, folder))
 
 
@@ -260,5 +265,6 @@ def write_clustered_leads(spark: SparkSession, leads: DataFrame, location: str,
 
 
 def clustered_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads rewritten partitioned by month and clustered by seller for lookups, with statistics, as read back."""
     leads = read_table(spark, folder, "leads")
     return write_clustered_leads(spark, leads, os.path.join(work_dir(spark, "clustered_fact_layout"), "leads"))

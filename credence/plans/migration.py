@@ -31,23 +31,28 @@ def migration_rollback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def verify_default_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per migrated table: does its currency column exist and hold only USD, without NULLs?"""
     tables = Dataset(spark, folder)
     return M.verify_default_currency({n: tables[n] for n in M.MIGRATED_TABLES})
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that break the migrated schema's constraints, one row per table, row key and violation."""
     tables = Dataset(spark, folder)
     return M.constraint_violations({n: tables[n] for n in M.MIGRATED_TABLES + ("exchange_rates",)})
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the five migrated tables, for before-and-after comparison."""
     tables = Dataset(spark, folder)
     return M.table_row_counts({n: tables[n] for n in M.MIGRATED_TABLES})
 
 
 def currency_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of credits per stored currency value, NULL included."""
     return M.currency_distribution(read_table(spark, folder, "credits"))
 
 
 def currency_health_probe(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One monitoring row: stored rate rows, distinct stored credit currencies and the check time."""
     return M.currency_health_probe(read_table(spark, folder, "exchange_rates"), read_table(spark, folder, "credits"), as_of)

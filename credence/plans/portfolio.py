@@ -16,52 +16,67 @@ from credence.operators import analytics as A
 from credence.sources.tables import read_table
 
 
+def _reader(spark: SparkSession, folder: str):
+    """A function reading one table of ``folder`` by name."""
+    return lambda name: read_table(spark, folder, name)
+
+
 def approval_rate_by_market(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: read_table(spark, folder, n)
+    """Share of credits in the approved set per seller market; orphan credits form the NULL market."""
+    t = _reader(spark, folder)
     return A.approval_rate_by_market(t("credits"), t("sellers"))
 
 
 def seller_utilization(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: read_table(spark, folder, n)
+    """Per seller: lifetime credit over the credit limit, capped at the 95th percentile across sellers."""
+    t = _reader(spark, folder)
     return A.seller_utilization(t("sellers"), t("credits"))
 
 
 def top_account_managers(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: read_table(spark, folder, n)
+    """The five account managers whose sellers hold the most credit, with mean seller utilization."""
+    t = _reader(spark, folder)
     return A.top_account_managers(t("sellers"), t("credits"), t("account_managers"))
 
 
 def seller_active_credit(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: read_table(spark, folder, n)
+    """Every seller with a flag telling whether it holds an approved or deposit credit."""
+    t = _reader(spark, folder)
     return A.seller_active_credit(t("sellers"), t("credits"))
 
 
 def lead_conversion_by_market(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: read_table(spark, folder, n)
+    """Lead confirmation rate by seller market and active-credit flag."""
+    t = _reader(spark, folder)
     return A.lead_conversion_by_market(t("leads"), t("sellers"), t("credits"))
 
 
 def top_revenue_per_credit(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: read_table(spark, folder, n)
+    """The five sellers with the highest confirmed lead value per unit of credit taken."""
+    t = _reader(spark, folder)
     return A.top_revenue_per_credit(t("sellers"), t("leads"), t("credits"))
 
 
 def first_lead_after_credit(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: read_table(spark, folder, n)
+    """For each approved-set credit, the seller's first confirmed lead at or after the issue date and the days it took."""
+    t = _reader(spark, folder)
     return A.first_lead_after_credit(t("credits"), t("leads"), t("sellers"))
 
 
 def activation_time_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median days from credit issue to first confirmed lead, per seller market."""
     return A.activation_time_by_market(first_lead_after_credit(spark, folder))
 
 
 def market_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: read_table(spark, folder, n)
+    """Per market: sellers, paid and non-cancelled credits, mean wallet transaction and payment success rate."""
+    t = _reader(spark, folder)
     return A.market_dashboard(t("sellers"), t("credits"), t("wallet_transactions"))
 
 
 def seller_health(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: read_table(spark, folder, n)
+    """Health metrics, weighted score, trend and risk tier for every seller."""
+    t = _reader(spark, folder)
     return A.seller_health(t("sellers"), t("credits"), t("leads"), t("wallet_transactions"))
 
 
@@ -74,14 +89,16 @@ def default_document_ids(sellers: DataFrame) -> list[int]:
 def seller_health_document(
     spark: SparkSession, folder: str, ids: Sequence[int] | None = None, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    t = lambda n: read_table(spark, folder, n)
+    """Nested health records for the requested seller ids (by default 7, 0 and the three smallest ids)."""
+    t = _reader(spark, folder)
     sellers = t("sellers")
     wanted = list(ids) if ids is not None else default_document_ids(sellers)
     return A.seller_health_document(sellers, t("credits"), t("leads"), t("wallet_transactions"), wanted, as_of)
 
 
 def manager_portfolio_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: read_table(spark, folder, n)
+    """Per account manager: sellers owned, mean health score, high-risk sellers and total credit."""
+    t = _reader(spark, folder)
     return A.manager_portfolio_rollup(t("sellers"), t("credits"), t("leads"), t("wallet_transactions"), t("account_managers"))
 
 
@@ -102,7 +119,7 @@ def portfolio_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     conversion by market and active-credit flag, top revenue per credit and
     activation time by market.
     """
-    t = lambda n: read_table(spark, folder, n)
+    t = _reader(spark, folder)
     sellers, credits, leads, managers = t("sellers"), t("credits"), t("leads"), t("account_managers")
     approval = A.approval_rate_by_market(credits, sellers)
     util = A.seller_utilization(sellers, credits)
@@ -133,6 +150,7 @@ def write_portfolio_report(spark: SparkSession, folder: str, out_path: str) -> s
 
 
 def credit_chat_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per credit conversation: messages, participants, first and last message and first agent reply delay."""
     from credence.operators.conversations import credit_chat_activity as activity
 
     return activity(read_table(spark, folder, "credit_chat"))
