@@ -33,6 +33,7 @@ from credence.sources.tables import non_empty_tables
 
 ISSUE_COLUMNS = ["entity", "issue", "id", "severity", "detail"]
 LEDGER_COLUMNS = ISSUE_COLUMNS + ["seller_id"]
+LEDGER_SCHEMA = "entity string, issue string, id string, severity string, detail string, seller_id bigint"
 MONEY_SUM = "decimal(28,2)"
 
 # Column name candidates, first present wins: the stated invoice total and an item's amount.
@@ -404,13 +405,20 @@ OPTIONAL_TABLES = ("invoice_items", "wallet_transactions", "account_managers", "
 
 
 def issue_ledger(
-    tables: Mapping[str, DataFrame], min_severity: str = "Info", as_of=DEFAULT_AS_OF, filled: set[str] | None = None
+    tables: Mapping[str, DataFrame],
+    min_severity: str = "Info",
+    as_of=DEFAULT_AS_OF,
+    filled: set[str] | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """All seventeen rules in one table, kept at or above ``min_severity``, with the owning seller_id.
 
     ``sellers``, ``credits``, ``leads`` and ``invoices`` are required; a rule
     whose optional table is missing or empty contributes nothing.  ``filled``
-    may pass the already known non-empty tables.
+    may pass the already known non-empty tables.  With ``store_dir`` every
+    rule runs at once as its own job and stores its rows there (a shared
+    folder); the ledger returned reads the stored rows, so its consumers do
+    not run the rules again.  Without it the ledger is one lazy plan.
     """
     sellers, credits, leads, invoices = (tables[n] for n in ("sellers", "credits", "leads", "invoices"))
     usable = filled if filled is not None else non_empty_tables(tables, OPTIONAL_TABLES)
@@ -452,6 +460,18 @@ def issue_ledger(
     # The rules are independent plans; building them concurrently overlaps their analysis.
     with ThreadPoolExecutor(max_workers=8) as pool:
         parts = list(pool.map(lambda build: build(), builders))
+    if store_dir is not None:
+        # One job per rule, run concurrently, each result stored; the ledger is their union.
+        def materialise(indexed):
+            i, part = indexed
+            path = f"{store_dir.rstrip('/')}/rule-{i:02d}"
+            part.write.mode("overwrite").parquet(path)
+            return path
+
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            paths = list(pool.map(materialise, enumerate(parts)))
+        spark = sellers.sparkSession
+        parts = [spark.read.schema(LEDGER_SCHEMA).parquet(p) for p in paths]
     ledger = parts[0]
     for p in parts[1:]:
         ledger = ledger.unionByName(p)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from credence.functions.columns import DEFAULT_AS_OF
 from credence.operators import quality as Q
+from credence.session import work_dir
 from credence.sources.tables import Dataset, read_table, require_tables
 
 
@@ -143,9 +144,10 @@ def credit_status_mismatch(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
 
 
 def _ledger(spark: SparkSession, folder: str, min_severity: str = "Info", as_of=DEFAULT_AS_OF) -> tuple[Dataset, DataFrame]:
+    """The issue ledger of ``folder``, its rules run concurrently and stored under the work folder."""
     tables = Dataset(spark, folder).prefetch()
     filled = require_tables(tables, also_check=Q.OPTIONAL_TABLES)
-    return tables, Q.issue_ledger(tables, min_severity, as_of, filled)
+    return tables, Q.issue_ledger(tables, min_severity, as_of, filled, store_dir=work_dir(spark, "issue_ledger"))
 
 
 def quality_validation_run(spark: SparkSession, folder: str, min_severity: str = "Info", as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -188,16 +190,12 @@ def seller_issue_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
 def run_validation(
     spark: SparkSession, folder: str, out_dir: str, min_severity: str = "Info", as_of=DEFAULT_AS_OF
 ) -> dict[str, str]:
-    """The validation job: compute the unfiltered ledger once, store it, then write
-    the filtered ledger (CSV with header), the scorecard and the issue summary.
+    """The validation job: run the rules once (their rows are stored), then write the
+    filtered ledger (CSV with header), the scorecard and the issue summary.
 
-    Returns the output paths.  Every report reads the stored ledger, so the
-    seventeen rules run exactly once.
+    Returns the output paths.
     """
-    tables, ledger = _ledger(spark, folder, "Info", as_of)
-    stored = os.path.join(out_dir, "_ledger_all")
-    ledger.write.mode("overwrite").parquet(stored)
-    full = spark.read.parquet(stored)
+    tables, full = _ledger(spark, folder, "Info", as_of)
     threshold = Q.SEVERITY_ORDER.index(min_severity)
     filtered = full.where(Q.severity_rank("severity") >= threshold)
     paths = {
