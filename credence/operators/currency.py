@@ -45,10 +45,15 @@ def latest_rates(rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def rate_history(rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every rate effective by as_of, with its pair's latest effective date."""
     effective = rates.where(F.col("effective_date") <= date_literal(as_of))
-    w = Window.partitionBy("from_currency", "to_currency")
-    return effective.select(
-        "rate_id", "from_currency", "to_currency", "rate", "effective_date",
-        F.max("effective_date").over(w).alias("latest_date"),
+    # A partial aggregate per pair joined back (NULL-safe on the pair), rather than a window
+    # that would hold all of one pair's rows in one task.
+    latest = effective.groupBy("from_currency", "to_currency").agg(F.max("effective_date").alias("latest_date"))
+    pair = ["from_currency", "to_currency"]
+    joined = effective.alias("r").join(
+        latest.alias("l"), [F.col(f"r.{c}").eqNullSafe(F.col(f"l.{c}")) for c in pair], "left"
+    )
+    return joined.select(
+        "r.rate_id", "r.from_currency", "r.to_currency", "r.rate", "r.effective_date", "l.latest_date"
     )
 
 
