@@ -20,7 +20,17 @@ from credence.sources.store import SnapshotStore
 
 MIGRATED_TABLES = ("credits", "leads", "invoices", "wallet_transactions", "sellers")
 
-# Clustering of each migrated table for its access paths: seller, status, date, currency.
+# Range clustering of each migrated table: by seller, then time, so a seller's rows share few
+# files and a seller with many rows still spreads over several of them.
+CLUSTER = {
+    "credits": ("seller_id", "issue_date"),
+    "leads": ("seller_id", "created_at"),
+    "invoices": ("seller_id", "period_start"),
+    "wallet_transactions": ("seller_id", "created_at"),
+    "sellers": ("seller_id",),
+}
+
+# Sort order inside each file for the access paths: seller, status, date, currency.
 LAYOUT = {
     "credits": ("seller_id", "status", "issue_date", "currency"),
     "leads": ("seller_id", "status", "created_at", "currency"),
@@ -189,7 +199,8 @@ def migrate_currency(spark: SparkSession, tables: Mapping[str, DataFrame], store
         original = store.read_path(before_paths[n])
         migrated = backfill_default(original, CURRENCY_COLUMNS[n], default)
         layout = [c for c in LAYOUT[n] if c in migrated.columns]
-        after_paths[n] = store.write(n, migrated, publish=False, sort_within=layout or None)
+        ranges = [c for c in CLUSTER[n] if c in migrated.columns]
+        after_paths[n] = store.write(n, migrated, publish=False, sort_within=layout or None, cluster_by=ranges or None)
         written = store.read_path(after_paths[n])
         before = original.count()
         after_stats = written.agg(

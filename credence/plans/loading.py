@@ -145,8 +145,14 @@ def full_load(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def credit_update_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing-batch lines that cannot be loaded, with every reason, once per source line."""
-    return E.quarantine_credit_updates(read_table(spark, folder, "credit_updates"))
+    """Landing-batch lines that cannot be loaded, with every reason, once per source line.
+
+    The rows are written beside the credits target (``<work>/quarantine``) and returned as stored.
+    """
+    path = os.path.join(work_dir(spark, "credit_update_quarantine"), "quarantine")
+    rows = E.quarantine_credit_updates(read_table(spark, folder, "credit_updates"))
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def credit_change_classification(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,10 +74,19 @@ class SnapshotStore:
                         pass
         return f"{self.root}/{table}/snapshot-{n:06d}"
 
-    def write(self, table: str, df: DataFrame, publish: bool = True, sort_within=None) -> str:
-        """Write ``df`` as a new snapshot of ``table``; publish it unless told not to."""
+    def write(self, table: str, df: DataFrame, publish: bool = True, sort_within=None, cluster_by=None) -> str:
+        """Write ``df`` as a new snapshot of ``table``; publish it unless told not to.
+
+        ``cluster_by`` range-partitions the rows on those columns first (files
+        then hold narrow key ranges); ``sort_within`` orders rows inside files.
+        """
         path = self._next_snapshot(table)
-        writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
+        writer_df = df
+        if cluster_by:
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer_df = writer_df.repartitionByRange(n, *cluster_by)
+        if sort_within:
+            writer_df = writer_df.sortWithinPartitions(*sort_within)
         writer_df.write.mode("errorifexists").parquet(path)
         if publish:
             self.publish(table, path)
