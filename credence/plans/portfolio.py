@@ -112,8 +112,8 @@ def _as_text(df: DataFrame, section: str, key: str, metrics: Sequence[str]) -> D
     )
 
 
-def portfolio_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole analysis run as one long-form report: (section, item, metric, value).
+def build_portfolio_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole analysis run as one long-form frame: (section, item, metric, value).
 
     Sections: approval by market, utilization per seller, top managers,
     conversion by market and active-credit flag, top revenue per credit and
@@ -143,12 +143,25 @@ def portfolio_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+REPORT_DDL = "section string, item string, metric string, value string"
+
+
 def write_portfolio_report(spark: SparkSession, folder: str, out_path: str) -> str:
     """Write the report as JSON lines to ``out_path`` and return the path."""
-    portfolio_analysis_report(spark, folder).write.mode("overwrite").json(out_path)
+    build_portfolio_report(spark, folder).write.mode("overwrite").json(out_path)
     return out_path
 
 
+def portfolio_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole analysis run written as one JSON-lines report under the work folder, returned as stored."""
+    import os
+
+    from credence.session import work_dir
+
+    path = write_portfolio_report(spark, folder, os.path.join(work_dir(spark, "portfolio_analysis_report"), "report"))
+    return spark.read.schema(REPORT_DDL).json(path)
+
+
 def credit_chat_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per credit conversation: messages, participants, first and last message and first agent reply delay."""
     from credence.operators.conversations import credit_chat_activity as activity
