@@ -146,3 +146,21 @@ def test_reply_minutes_do_not_depend_on_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert rows[1].first_reply_minutes == 2880 and rows[1].messages == 3 and rows[1].participants == 2
     assert rows[2].first_reply_minutes is None
+
+
+def test_portfolio_report_holds_each_analysis(spark):
+    from tests.conftest import data_root
+
+    folder = str(data_root() / "sf0.001")
+    report = portfolio.portfolio_analysis_report(spark, folder)
+    sections = {r.section for r in report.select("section").distinct().collect()}
+    assert sections == {
+        "approval_rate_by_market", "seller_utilization", "top_account_managers",
+        "lead_conversion_by_market", "top_revenue_per_credit", "activation_time_by_market",
+    }
+    approval = {(r.item, r.metric): r.value for r in report.where("section = 'approval_rate_by_market'").collect()}
+    for row in portfolio.approval_rate_by_market(spark, folder).collect():
+        assert approval[(row.market, "total_credits")] == str(row.total_credits)
+        assert approval[(row.market, "approval_pct")] == row.approval_pct
+    assert report.where("section = 'seller_utilization' AND metric = 'utilization'").count() == \
+        spark.read.parquet(folder + "/sellers.parquet").count()
