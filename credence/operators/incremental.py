@@ -232,27 +232,38 @@ def upsert_credit_batch(spark, batch: DataFrame, credits: DataFrame, out_dir: st
 FACT_TABLES_WITH_SELLER = ("credits", "leads", "invoices", "wallet_transactions")
 
 
+def unknown_parent_keys(batch: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None, sample: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Distinct non-NULL ``key`` values of ``batch`` that no ``parent`` row carries.
+
+    Returns (one-row count frame ``unknown_count``, the ``sample`` smallest
+    unknown keys as ``key``).  The sample is a distributed top-k; nothing but
+    those few keys leaves the executors.
+    """
+    parent_key = parent_key or key
+    known = parent.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull())
+    unknown = batch.select(key).where(F.col(key).isNotNull()).distinct().join(known, key, "left_anti")
+    count = unknown.agg(F.count(F.lit(1)).cast("long").alias("unknown_count"))
+    return count, unknown.orderBy(key).limit(sample)
+
+
 def unknown_seller_keys(tables: Mapping[str, DataFrame], sample: int = 5) -> DataFrame:
     """Per fact table: distinct non-NULL seller ids missing from sellers, and the smallest few."""
-    spark = tables["sellers"].sparkSession
-    known = tables["sellers"].select("seller_id").where(F.col("seller_id").isNotNull())
     counts, samples = [], []
     for name in FACT_TABLES_WITH_SELLER:
-        ids = tables[name].select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
-        unknown = ids.join(known, "seller_id", "left_anti")
-        counts.append(unknown.agg(F.count(F.lit(1)).alias("unknown_count")).select(F.lit(name).alias("table_name"), "unknown_count"))
-        samples.append(unknown.orderBy("seller_id").limit(sample).select(F.lit(name).alias("table_name"), "seller_id"))
+        count, few = unknown_parent_keys(tables[name], tables["sellers"], "seller_id", sample=sample)
+        counts.append(count.select(F.lit(name).alias("table_name"), "unknown_count"))
+        samples.append(few.select(F.lit(name).alias("table_name"), "seller_id"))
     count_df = counts[0]
     for c in counts[1:]:
         count_df = count_df.unionByName(c)
     sample_df = samples[0]
-    for s in samples[1:]:
-        sample_df = sample_df.unionByName(s)
+    for x in samples[1:]:
+        sample_df = sample_df.unionByName(x)
     # At most ``sample`` ids per table reach this grouping.
     grouped = sample_df.groupBy("table_name").agg(F.array_sort(F.collect_list("seller_id")).alias("sample_ids"))
     empty_ids = F.array().cast("array<bigint>")
     return count_df.join(F.broadcast(grouped), "table_name", "left").select(
-        "table_name", F.col("unknown_count").cast("long"), F.coalesce(F.col("sample_ids"), empty_ids).alias("sample_ids")
+        "table_name", "unknown_count", F.coalesce(F.col("sample_ids"), empty_ids).alias("sample_ids")
     )
 
 

@@ -165,3 +165,10 @@ def test_reconcile_counts(spark):
     before = spark.createDataFrame([("a", 2), ("b", 3)], "table_name string, row_count bigint")
     after = spark.createDataFrame([("a", 2), ("b", 4)], "table_name string, row_count bigint")
     assert {r.table_name: r.counts_match for r in reconcile_counts(before, after).collect()} == {"a": "PASS", "b": "FAIL"}
+
+
+def test_unknown_parent_keys_generic(spark):
+    credits = spark.createDataFrame([(101, 1), (102, 4), (103, 4), (104, None)], "credit_id bigint, seller_id bigint")
+    sellers = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
+    count, few = E.unknown_parent_keys(credits, sellers, "seller_id", parent_key="id")
+    assert count.first().unknown_count == 1 and [r.seller_id for r in few.collect()] == [4]
