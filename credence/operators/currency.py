@@ -326,7 +326,7 @@ def exchange_rate_load(batch: DataFrame, store: DataFrame | None = None, as_of=D
     numbered = accepted.join(offsets, "effective_date").withColumn("rate_id", F.col("_off") + in_date)
     if store is not None:
         base = store.agg(F.coalesce(F.max("rate_id"), F.lit(0)).alias("_base"))
-        numbered = numbered.crossJoin(F.broadcast(base)).withColumn("rate_id", F.col("rate_id") + F.col("_base"))
+        numbered = numbered.withColumn("rate_id", F.col("rate_id") + base.scalar())
     out = numbered.select(
         F.col("rate_id").cast("long"), "from_currency", "to_currency", "rate", "effective_date",
         ts_literal(as_of).alias("created_at"),

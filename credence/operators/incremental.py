@@ -179,9 +179,12 @@ def credit_load_summary(batch: DataFrame, changes: DataFrame, run_at="2026-01-01
         F.count_if(F.col("change_type") == "update").alias("updated"),
         F.count_if(F.col("change_type") == "skip").alias("skipped"),
     )
-    return counts.crossJoin(kinds).select(
+    k = kinds.select(F.struct("inserted", "updated", "skipped")).scalar()
+    return counts.select(
         F.lit(table_name).alias("table_name"),
-        *[F.col(c).cast("long") for c in ("records", "quarantined", "inserted", "updated", "skipped")],
+        F.col("records").cast("long"),
+        F.col("quarantined").cast("long"),
+        *[k.getField(c).cast("long").alias(c) for c in ("inserted", "updated", "skipped")],
         ts_literal(run_at).alias("timestamp_utc"),
     )
 
@@ -294,8 +297,8 @@ def keyless_duplicate_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         dcount = distinct_rows.agg(F.count(F.lit(1)).alias("distinct_rows"))
         conflicts = per_key.agg(F.count_if(F.col("_variants") >= 2).alias("conflicting_keys"))
         parts.append(
-            total.crossJoin(dcount).crossJoin(conflicts).select(
-                F.lit(name).alias("table_name"),
+            total.select(F.lit(name).alias("table_name"), "total_rows", dcount.scalar().alias("distinct_rows"), conflicts.scalar().alias("conflicting_keys")).select(
+                "table_name",
                 F.col("total_rows").cast("long"),
                 F.col("distinct_rows").cast("long"),
                 (F.col("total_rows") - F.col("distinct_rows")).cast("long").alias("repeated_rows"),

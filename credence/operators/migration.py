@@ -162,8 +162,8 @@ def currency_distribution(credits: DataFrame) -> DataFrame:
     """Count and share (2 dp, half away from zero) of credits per stored currency value, NULL included."""
     counts = credits.groupBy("currency").agg(F.count(F.lit(1)).alias("credit_count"))
     total = credits.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "currency", F.col("credit_count").cast("long"), rounded_ratio(F.col("credit_count") * 100, F.col("_total"), 2).alias("pct")
+    return counts.select(
+        "currency", F.col("credit_count").cast("long"), rounded_ratio(F.col("credit_count") * 100, total.scalar(), 2).alias("pct")
     )
 
 
@@ -171,7 +171,7 @@ def currency_health_probe(rates: DataFrame, credits: DataFrame, as_of=DEFAULT_AS
     """One row: stored rate rows, distinct stored credit currencies, check time."""
     r = rates.agg(F.count(F.lit(1)).cast("long").alias("rate_rows"))
     c = credits.agg(F.count_distinct("currency").cast("long").alias("credit_currencies"))
-    return r.crossJoin(c).select("rate_rows", "credit_currencies", ts_literal(as_of).alias("checked_at"))
+    return r.select("rate_rows", c.scalar().alias("credit_currencies"), ts_literal(as_of).alias("checked_at"))
 
 
 # --------------------------------------------------------------------------

@@ -36,6 +36,14 @@ def exact_percentiles(df: DataFrame, column: str, probabilities: Sequence[float]
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
     ranged = hist.repartitionByRange(_partition_count(df), "v").withColumn("pid", F.spark_partition_id())
+    # Offsets and in-range positions must see the same range partitioning.  Within one
+    # query Spark reuses that exchange; a session that turns reuse off gets the ranged
+    # histogram materialised once in the checkpoint folder instead.
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        from credence.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(spark)
+        ranged = ranged.checkpoint()
     in_part = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("cum_in", F.sum("cnt").over(in_part))
     # Offsets: one row per range partition, so the window below is tiny.
@@ -50,10 +58,9 @@ def exact_percentiles(df: DataFrame, column: str, probabilities: Sequence[float]
         .select("v", (F.col("offset") + F.col("cum_in") - F.col("cnt")).alias("first_pos"), (F.col("offset") + F.col("cum_in") - 1).alias("last_pos"))
     )
     wanted_rows = [(i, float(p)) for i, p in enumerate(probabilities)]
-    wanted = spark.createDataFrame(wanted_rows, "i int, p double").crossJoin(F.broadcast(total))
-    wanted = wanted.select(
+    wanted = spark.createDataFrame(wanted_rows, "i int, p double").select(
         "i",
-        (F.col("p") * (F.col("n") - 1)).alias("pos"),
+        (F.col("p") * (total.scalar() - 1)).alias("pos"),
     ).select(
         "i",
         F.floor("pos").cast("long").alias("lo_pos"),

@@ -297,7 +297,8 @@ def credit_amount_outliers_approx(credits: DataFrame, low: float = 0.01, high: f
 
 def _outliers(credits: DataFrame, fences: DataFrame) -> DataFrame:
     amt = F.col("amount").cast("double")
-    rows = credits.where(F.col("amount").isNotNull()).crossJoin(F.broadcast(fences)).where((amt < F.col("_lo")) | (amt > F.col("_hi")))
+    bounds = fences.select(F.struct("_lo", "_hi")).scalar()
+    rows = credits.where(F.col("amount").isNotNull()).where((amt < bounds.getField("_lo")) | (amt > bounds.getField("_hi")))
     return _issues(rows, "credits", "amount_outlier", "credit_id", "Info",
                    F.concat(F.lit("amount "), F.col("amount").cast("string"), F.lit(" outside the percentile fences")),
                    "seller_id")

@@ -32,3 +32,15 @@ def test_dense_row_ids(spark):
     df = spark.range(0, 2000).repartition(9).selectExpr("id % 13 AS k")
     out = dense_row_ids(df).collect()
     assert sorted(r.row_id for r in out) == list(range(1, 2001))
+
+
+def test_percentiles_without_exchange_reuse(spark):
+    values = [float(v % 97) for v in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = exact_percentiles(df, "x", [0.1, 0.5, 0.9]).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    want = np.percentile(np.array(values), [10, 50, 90], method="linear")
+    assert [got["p0"], got["p1"], got["p2"]] == pytest.approx(list(want))
