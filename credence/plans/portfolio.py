@@ -162,6 +162,12 @@ def portfolio_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(REPORT_DDL).json(path)
 
 
+def seller_wallet_balance_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """End-of-day wallet balance of every seller on each day it had transactions, with an overdraft flag."""
+    t = _reader(spark, folder)
+    return A.seller_wallet_balance_daily(t("sellers"), t("wallet_transactions"))
+
+
 def credit_chat_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per credit conversation: messages, participants, first and last message and first agent reply delay."""
     from credence.operators.conversations import credit_chat_activity as activity
