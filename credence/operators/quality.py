@@ -334,21 +334,23 @@ def credit_window_totals(credits: DataFrame, invoices: DataFrame, items: DataFra
     )
     totals = invoice_totals(invoices, items).where(F.col("seller_id").isNotNull() & F.col("period_start").isNotNull())
     events = totals.select("seller_id", F.col("period_start").alias("day"), F.col("invoice_total").alias("amt"))
-    probes = c.select("seller_id", F.explode(F.array("issue_date", "window_end")).alias("day"))
+    # An open bound becomes a sentinel day before or after every invoice, so both bounds are
+    # answered by the same prefix-sum lookup.
+    lower = F.coalesce(F.col("issue_date"), F.lit("0001-01-01").cast("date"))
+    upper = F.coalesce(F.col("window_end"), F.lit("9999-12-31").cast("date"))
+    c = c.withColumn("_lower", lower).withColumn("_upper", upper)
+    probes = c.select("seller_id", F.explode(F.array("_lower", "_upper")).alias("day"))
     before = prefix_sums_before(probes, events, "seller_id", "day", "amt")
-    seller_total = events.groupBy("seller_id").agg(F.sum("amt").alias("_all"))
-    start = before.select("seller_id", F.col("day").alias("issue_date"), F.col("sum_before").alias("_before_start"))
-    end = before.select("seller_id", F.col("day").alias("window_end"), F.col("sum_before").alias("_before_end"))
+    start = before.select("seller_id", F.col("day").alias("_lower"), F.col("sum_before").alias("_before_start"))
+    end = before.select("seller_id", F.col("day").alias("_upper"), F.col("sum_before").alias("_before_end"))
     out = (
         c.where(F.col("amount").isNotNull())
-        .join(start, ["seller_id", "issue_date"], "left")
-        .join(end, ["seller_id", "window_end"], "left")
-        .join(seller_total, "seller_id", "left")
+        .join(start, ["seller_id", "_lower"], "left")
+        .join(end, ["seller_id", "_upper"], "left")
     )
-    upper = F.when(F.col("window_end").isNull(), F.coalesce(F.col("_all"), F.lit(0))).otherwise(F.coalesce(F.col("_before_end"), F.lit(0)))
-    lower = F.when(F.col("issue_date").isNull(), F.lit(0)).otherwise(F.coalesce(F.col("_before_start"), F.lit(0)))
-    empty = F.col("issue_date").isNotNull() & F.col("window_end").isNotNull() & (F.col("window_end") <= F.col("issue_date"))
-    invoice_sum = F.when(empty, F.lit(0)).otherwise(upper - lower)
+    empty = F.col("_upper") <= F.col("_lower")
+    window_sum = F.coalesce(F.col("_before_end"), F.lit(0)) - F.coalesce(F.col("_before_start"), F.lit(0))
+    invoice_sum = F.when(empty, F.lit(0)).otherwise(window_sum)
     return out.select(
         "credit_id", "seller_id", "amount", "issue_date", "due_date", "window_end",
         invoice_sum.cast(MONEY_SUM).alias("invoice_sum"),
