@@ -26,6 +26,7 @@ DEFAULT_AS_OF = "2025-12-01 00:00:00"
 
 
 def col_(c) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -83,6 +84,7 @@ def ts_literal(value) -> Column:
 
 
 def date_literal(value) -> Column:
+    """A DATE literal from text, a date or a datetime."""
     if isinstance(value, (_dt.datetime,)):
         value = value.date()
     if isinstance(value, _dt.date):

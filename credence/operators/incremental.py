@@ -316,6 +316,7 @@ def keyless_duplicate_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def key_of(schema: TableSchema) -> list[str]:
+    """The key columns of a declared table."""
     return list(schema.key)
 
 

@@ -53,6 +53,7 @@ def _issues(df: DataFrame, entity: str, issue: str, id_col: str, severity: str,
 
 
 def empty_issues(spark) -> DataFrame:
+    """An empty issue frame, for rules that are skipped."""
     return spark.createDataFrame([], "entity string, issue string, id string, severity string, detail string, seller_id bigint")
 
 
@@ -96,18 +97,22 @@ def _orphan_facts(facts: DataFrame, sellers: DataFrame, entity: str, key: str, s
 
 
 def orphan_credits(credits: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Credits whose seller is NULL or unknown (Critical)."""
     return _orphan_facts(credits, sellers, "credits", "credit_id", "Critical")
 
 
 def orphan_invoices(invoices: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Invoices whose seller is NULL or unknown (Critical)."""
     return _orphan_facts(invoices, sellers, "invoices", "invoice_id", "Critical")
 
 
 def orphan_leads(leads: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Leads whose seller is NULL or unknown (Critical)."""
     return _orphan_facts(leads, sellers, "leads", "lead_id", "Critical")
 
 
 def orphan_wallet(wallet: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Wallet transactions whose seller is NULL or unknown (Warning)."""
     return _orphan_facts(wallet, sellers, "wallet", "transaction_id", "Warning")
 
 

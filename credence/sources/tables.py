@@ -27,6 +27,7 @@ REQUIRED_TABLES = ("sellers", "credits", "leads", "invoices")
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` of ``folder`` is stored."""
     return os.path.join(folder, f"{name}.parquet")
 
 
@@ -36,6 +37,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether table ``name`` exists in ``folder`` (any file system Spark can read)."""
     path = table_path(folder, name)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

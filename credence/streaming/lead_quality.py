@@ -57,4 +57,5 @@ def run_lead_quality_stream(
 
 
 def current_issues(spark: SparkSession, issues_dir: str) -> DataFrame:
+    """The issue rows the stream has appended so far."""
     return spark.read.parquet(issues_dir).select("entity", "issue", "id", "severity", "detail")
