@@ -25,16 +25,31 @@ def _partition_count(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def exact_percentiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> DataFrame:
+# Up to this many distinct values, one task may hold the (value, count) histogram.
+LOCAL_HISTOGRAM_MAX_VALUES = 1_000_000
+
+
+def exact_percentiles(
+    df: DataFrame, column: str, probabilities: Sequence[float], local_max_values: int = LOCAL_HISTOGRAM_MAX_VALUES
+) -> DataFrame:
     """One row with ``p0, p1, ...``: linearly interpolated percentiles of ``column``.
 
     Position ``p x (n - 1)`` of the sorted non-NULL values, counting from 0,
-    interpolated between its two neighbours as ``lo + (hi - lo) x frac``.
-    All columns are DOUBLE; with no values they are NULL.
+    interpolated between its two neighbours.  All columns are DOUBLE; with no
+    values they are NULL.
+
+    The column is first reduced to (value, count) pairs.  When a bounded count
+    proves there are at most ``local_max_values`` distinct values, Spark's
+    exact ``percentile`` runs over those pairs (its merge buffer then holds at
+    most that many entries); otherwise the distributed path below is used.
     """
     spark = df.sparkSession
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
+    if hist.limit(local_max_values + 1).count() <= local_max_values:
+        ps = F.array(*[F.lit(float(p)) for p in probabilities])
+        q = hist.agg(F.percentile(F.col("v").cast("double"), ps, F.col("cnt")).alias("_q"))
+        return q.select(*[F.col("_q")[i].cast("double").alias(f"p{i}") for i in range(len(probabilities))])
     ranged = hist.repartitionByRange(_partition_count(df), "v").withColumn("pid", F.spark_partition_id())
     # Offsets and in-range positions must see the same range partitioning.  Within one
     # query Spark reuses that exchange; a session that turns reuse off gets the ranged

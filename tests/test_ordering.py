@@ -17,15 +17,18 @@ def test_exact_percentiles_match_linear_interpolation(spark, seed, n, distinct):
     rows = [(v,) for v in values] + [(None,)] * 3
     df = spark.createDataFrame(rows, "x double").repartition(7)
     ps = [0.0, 0.01, 0.25, 0.5, 0.95, 0.99, 1.0]
-    got = exact_percentiles(df, "x", ps).first()
     want = np.percentile(np.array(values), [p * 100 for p in ps], method="linear")
-    for i, w in enumerate(want):
-        assert got[f"p{i}"] == pytest.approx(w, rel=1e-12, abs=1e-12)
+    # Both the checked local path and the distributed path (forced by a zero bound).
+    for bound in (1_000_000, 0):
+        got = exact_percentiles(df, "x", ps, local_max_values=bound).first()
+        for i, w in enumerate(want):
+            assert got[f"p{i}"] == pytest.approx(w, rel=1e-12, abs=1e-12)
 
 
 def test_percentiles_of_nothing_are_null(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert exact_percentiles(df, "x", [0.5]).first()["p0"] is None
+    assert exact_percentiles(df, "x", [0.5], local_max_values=0).first()["p0"] is None
 
 
 def test_dense_row_ids(spark):
@@ -39,7 +42,7 @@ def test_percentiles_without_exchange_reuse(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
-        got = exact_percentiles(df, "x", [0.1, 0.5, 0.9]).first()
+        got = exact_percentiles(df, "x", [0.1, 0.5, 0.9], local_max_values=0).first()
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
     want = np.percentile(np.array(values), [10, 50, 90], method="linear")
