@@ -1,7 +1,8 @@
 """Portfolio analysis and seller-health jobs over a data folder.
 
 Each function reads the tables it needs from ``folder`` and returns a lazy
-DataFrame; nothing is collected.
+DataFrame; at most a few seller ids (the default health-document request)
+are collected to the driver.
 """
 
 from __future__ import annotations
