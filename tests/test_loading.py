@@ -172,3 +172,21 @@ def test_unknown_parent_keys_generic(spark):
     sellers = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
     count, few = E.unknown_parent_keys(credits, sellers, "seller_id", parent_key="id")
     assert count.first().unknown_count == 1 and [r.seller_id for r in few.collect()] == [4]
+
+
+def test_full_load_writes_its_summary_as_json_lines(spark, tmp_path):
+    target = str(tmp_path / "store")
+    summary = loading.load_tables(spark, str(data_root() / "sf0.001"), target)
+    written = spark.read.schema(loading.SUMMARY_DDL).json(os.path.join(target, "_summary", "*"))
+    assert written.exceptAll(summary).count() == 0 and summary.exceptAll(written).count() == 0
+    assert summary.count() == 10
+
+
+def test_batch_of_skips_writes_no_snapshot(spark, tmp_path):
+    stored = _credits(spark, [(1, 10, Decimal("340.50"), dt.date(2024, 1, 1), None, "paid", "USD")])
+    batch = _batch(spark, [("1", "10", "340.5", "2024-01-01", "", "paid", "usd", "f1.csv", 1, T0)])
+    result = E.upsert_credit_batch(spark, batch, stored, str(tmp_path / "run"))
+    assert result["table"] is None
+    assert not os.path.exists(str(tmp_path / "run" / "snapshot"))
+    summary = spark.read.json(result["summary"]).first()
+    assert (summary.skipped, summary.inserted, summary.updated) == (1, 0, 0)
