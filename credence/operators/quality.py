@@ -36,9 +36,14 @@ LEDGER_COLUMNS = ISSUE_COLUMNS + ["seller_id"]
 LEDGER_SCHEMA = "entity string, issue string, id string, severity string, detail string, seller_id bigint"
 MONEY_SUM = "decimal(28,2)"
 
-# Column name candidates, first present wins: the stated invoice total and an item's amount.
+# Column name candidates used by the checks, first present wins (exports rename these columns).
 INVOICE_TOTAL_ALIASES = ("invoice_total", "total", "amount_total", "grand_total", "invoice_amount", "total_amount")
 ITEM_AMOUNT_ALIASES = ("line_total", "total", "amount", "net_amount", "subtotal", "price_total")
+SALES_ALIASES = ("sales_amount", "amount_sales", "sales")
+FEES_ALIASES = ("fees", "fee", "total_fees")
+CREDITS_DUE_ALIASES = ("credits_due", "credit_due", "credits")
+CARRIED_BALANCE_ALIASES = ("from_balance", "prev_balance", "carryover")
+WALLET_AMOUNT_ALIASES = ("amount", "value", "delta", "transaction_amount")
 
 
 def _issues(df: DataFrame, entity: str, issue: str, id_col: str, severity: str, detail, seller_col: str) -> DataFrame:
@@ -146,10 +151,10 @@ def invoice_arithmetic_errors(invoices: DataFrame, items: DataFrame | None) -> D
     expected is 0 when any term is NULL; an invoice without a derivable total is skipped.
     """
     cols = invoices.columns
-    sales = first_present(cols, ("sales_amount", "amount_sales", "sales"))
-    fees = first_present(cols, ("fees", "fee", "total_fees"))
-    due = first_present(cols, ("credits_due", "credit_due", "credits"))
-    carried = first_present(cols, ("from_balance", "prev_balance", "carryover"))
+    sales = first_present(cols, SALES_ALIASES)
+    fees = first_present(cols, FEES_ALIASES)
+    due = first_present(cols, CREDITS_DUE_ALIASES)
+    carried = first_present(cols, CARRIED_BALANCE_ALIASES)
     if None in (sales, fees, due, carried):
         return empty_issues(invoices.sparkSession)
     terms = [F.col(c).try_cast("decimal(18,2)") for c in (sales, fees, due, carried)]
@@ -260,7 +265,7 @@ def wallet_invoice_reconciliation(
     negative invoice sum never flags; ``absolute_base`` compares against its
     magnitude instead.
     """
-    amount = first_present(wallet.columns, ("amount", "value", "delta", "transaction_amount"))
+    amount = first_present(wallet.columns, WALLET_AMOUNT_ALIASES)
     w = wallet.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.sum(amount).alias("_w"))
     v = invoice_totals(invoices, items).where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
         F.sum("invoice_total").alias("_v")
