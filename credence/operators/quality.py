@@ -44,6 +44,7 @@ FEES_ALIASES = ("fees", "fee", "total_fees")
 CREDITS_DUE_ALIASES = ("credits_due", "credit_due", "credits")
 CARRIED_BALANCE_ALIASES = ("from_balance", "prev_balance", "carryover")
 WALLET_AMOUNT_ALIASES = ("amount", "value", "delta", "transaction_amount")
+HISTORY_TIME_ALIASES = ("changed_at", "created_at", "event_time", "timestamp")
 
 
 def _issues(df: DataFrame, entity: str, issue: str, id_col: str, severity: str, detail, seller_col: str) -> DataFrame:
@@ -369,7 +370,10 @@ def credit_window_totals(credits: DataFrame, invoices: DataFrame, items: DataFra
 
 def latest_credit_status(histories: DataFrame) -> DataFrame:
     """Last recorded status per credit; at a shared instant the alphabetically greatest status wins."""
-    h = histories.select("credit_id", norm_lower("status").alias("_s"), "changed_at").where(
+    time_col = first_present(histories.columns, HISTORY_TIME_ALIASES)
+    if time_col is None:
+        raise ValueError("credit_histories has no event time column")
+    h = histories.select("credit_id", norm_lower("status").alias("_s"), F.col(time_col).alias("changed_at")).where(
         F.col("_s").isNotNull() & F.col("changed_at").isNotNull()
     )
     latest = h.groupBy("credit_id").agg(F.max(F.struct("changed_at", "_s")).alias("_m"))
@@ -394,11 +398,20 @@ def expected_credit_status(windows: DataFrame, latest: DataFrame | None, as_of=D
 
 
 def credit_status_mismatch(
-    credits: DataFrame, invoices: DataFrame, items: DataFrame | None, histories: DataFrame | None, as_of=DEFAULT_AS_OF
+    credits: DataFrame,
+    invoices: DataFrame,
+    items: DataFrame | None,
+    histories: DataFrame | None,
+    as_of=DEFAULT_AS_OF,
+    use_history: bool = True,
 ) -> DataFrame:
-    """Credits whose recorded status differs from the expected one; NULL status always differs."""
+    """Credits whose recorded status differs from the expected one; NULL status always differs.
+
+    ``use_history=False`` ignores the status history and judges by repayments
+    and due date alone.
+    """
     windows = credit_window_totals(credits, invoices, items)
-    latest = latest_credit_status(histories) if histories is not None else None
+    latest = latest_credit_status(histories) if histories is not None and use_history else None
     exp = expected_credit_status(windows, latest, as_of).join(
         credits.select("credit_id", norm_lower("status").alias("_actual")), "credit_id"
     )

@@ -198,3 +198,15 @@ def test_approximate_fences_stay_inside_the_allowed_band(spark):
     assert must <= got and not (got & never) and 99999 not in got
     exact = {int(r.id) for r in Q.credit_amount_outliers(credits).collect()}
     assert must <= exact and not (exact & never)
+
+
+def test_history_time_alias_and_history_switch(spark):
+    h = spark.createDataFrame([(1, "paid", dt.datetime(2024, 1, 2))], "credit_id bigint, status string, event_time timestamp_ntz")
+    assert [(r.credit_id, r.latest_status) for r in Q.latest_credit_status(h).collect()] == [(1, "paid")]
+    credits = spark.createDataFrame([(1, 7, Decimal("100.00"), D(2024, 1, 1), D(2030, 1, 1), "paid")],
+                                    "credit_id bigint, seller_id bigint, amount decimal(18,2), issue_date date, due_date date, status string")
+    inv = spark.createDataFrame([], "invoice_id string, seller_id bigint, period_start date, total decimal(18,2)")
+    assert Q.credit_status_mismatch(credits, inv, None, h).count() == 0
+    assert [r.detail for r in Q.credit_status_mismatch(credits, inv, None, h, use_history=False).collect()] == [
+        "status paid expected inreview (window sum 0.00, amount 100.00)"
+    ]
