@@ -120,3 +120,11 @@ def dense_row_ids(df: DataFrame, id_col: str = "row_id") -> DataFrame:
         id_col, (F.col("_offset") + (F.col("_mid") - F.col("_base")) + 1).cast("long")
     )
     return out.select(id_col, *df.columns)
+
+
+def assign_surrogate_key(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Give a keyless table a surrogate key: its own ``id`` column when the source has one,
+    otherwise dense row ids.  The key identifies rows; it is never used to merge batches."""
+    if "id" in df.columns and name not in df.columns:
+        return df.withColumnRenamed("id", name).select(name, *[c for c in df.columns if c != "id"])
+    return dense_row_ids(df, name)

@@ -47,3 +47,12 @@ def test_percentiles_without_exchange_reuse(spark):
         spark.conf.set("spark.sql.exchange.reuse", "true")
     want = np.percentile(np.array(values), [10, 50, 90], method="linear")
     assert [got["p0"], got["p1"], got["p2"]] == pytest.approx(list(want))
+
+
+def test_surrogate_key_prefers_existing_id(spark):
+    from credence.operators.ordering import assign_surrogate_key
+
+    with_id = spark.createDataFrame([(10, "a"), (20, "b")], "id bigint, v string")
+    assert [tuple(r) for r in assign_surrogate_key(with_id).orderBy("row_id").collect()] == [(10, "a"), (20, "b")]
+    without = spark.createDataFrame([("a",), ("a",), ("b",)], "v string")
+    assert sorted(r.row_id for r in assign_surrogate_key(without).collect()) == [1, 2, 3]
