@@ -112,29 +112,50 @@ def _convert(sums: DataFrame, r: DataFrame, target) -> DataFrame:
     )
 
 
-def total_credits_in_usd(credits: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Grand total of credit amounts in US dollars at the latest rates; a missing rate counts as 1."""
-    sums = _sums_by_currency(credits, [], "amount", "currency")
-    conv = _convert(sums, _rates_for_join(rates, as_of), F.lit(BASE_CURRENCY))
+def total_in_base(
+    df: DataFrame, rates: DataFrame, amount: str = "amount", currency: str = "currency",
+    base: str = BASE_CURRENCY, as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    """Grand total of ``amount`` converted to ``base`` at the latest rates (a missing rate counts as 1).
+
+    One row: total (exact), rows counted (non-NULL amounts) and rows that fell back to rate 1.
+    """
+    sums = _sums_by_currency(df, [], amount, currency)
+    conv = _convert(sums, _rates_for_join(rates, as_of), F.lit(base))
     return conv.agg(
-        F.coalesce(F.sum("_conv"), F.lit(0)).cast(CONVERTED).alias("total_usd"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("credit_rows"),
+        F.coalesce(F.sum("_conv"), F.lit(0)).cast(CONVERTED).alias("total"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("_fallback"), F.col("_n")).otherwise(0)), F.lit(0)).cast("long").alias("fallback_rows"),
     )
 
 
-def credit_totals_by_currency(credits: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per credit currency: total in that currency and in US dollars."""
-    all_currencies = credits.select(norm_currency("currency").alias("currency")).distinct()
-    sums = _sums_by_currency(credits, [], "amount", "currency")
-    conv = _convert(sums, _rates_for_join(rates, as_of), F.lit(BASE_CURRENCY))
+def totals_by_currency(
+    df: DataFrame, rates: DataFrame, amount: str = "amount", currency: str = "currency",
+    base: str = BASE_CURRENCY, as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    """Per (normalised) currency of ``df``: total in that currency and in ``base`` (missing rates as 1)."""
+    all_currencies = df.select(norm_currency(currency).alias("currency")).distinct()
+    sums = _sums_by_currency(df, [], amount, currency)
+    conv = _convert(sums, _rates_for_join(rates, as_of), F.lit(base))
     return all_currencies.join(conv.select("currency", "_sum", "_conv"), "currency", "left").select(
         "currency",
         F.col("_sum").cast("decimal(28,2)").alias("total_in_currency"),
-        F.col("_conv").cast(CONVERTED).alias("total_in_usd"),
+        F.col("_conv").cast(CONVERTED).alias("total_in_base"),
     )
 
 
+def total_credits_in_usd(credits: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Grand total of credit amounts in US dollars at the latest rates; a missing rate counts as 1."""
+    return total_in_base(credits, rates, as_of=as_of).select(
+        F.col("total").alias("total_usd"), F.col("rows").alias("credit_rows"), "fallback_rows"
+    )
+
+
+def credit_totals_by_currency(credits: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per credit currency: total in that currency and in US dollars."""
+    return totals_by_currency(credits, rates, as_of=as_of).withColumnRenamed("total_in_base", "total_in_usd")
+
+
 def seller_totals_in_preferred_currency(credits: DataFrame, sellers: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per seller with credits: total credit in the seller's preferred currency (missing rates as 1)."""
     conv = _seller_conversions(credits, sellers, rates, as_of)

@@ -177,3 +177,12 @@ def test_lookup_records_by_list_or_frame(spark):
     assert [tuple(r) for r in X.lookup_records(leads, "lead_id", ids).collect()] == [(1, "EUR")]
     sellers = spark.createDataFrame([(5, None)], "seller_id bigint, preferred_currency string")
     assert X.lookup_records(sellers, "seller_id", [5], "preferred_currency").first().preferred_currency == "USD"
+
+
+def test_generic_totals_on_invoice_sales(spark):
+    inv = spark.createDataFrame([("a", Decimal("100.00"), "SAR"), ("b", Decimal("5.00"), None), ("c", None, "SAR")],
+                                "invoice_id string, sales_amount decimal(18,2), currency string")
+    row = X.total_in_base(inv, _rates(spark), amount="sales_amount").first()
+    assert row.total == Decimal("31.65") and row.rows == 2 and row.fallback_rows == 0
+    got = {r.currency: (r.total_in_currency, r.total_in_base) for r in X.totals_by_currency(inv, _rates(spark), amount="sales_amount").collect()}
+    assert got == {"SAR": (Decimal("100.00"), Decimal("26.65")), "USD": (Decimal("5.00"), Decimal("5.00"))}
