@@ -29,28 +29,11 @@ def _partition_count(df: DataFrame) -> int:
 LOCAL_HISTOGRAM_MAX_VALUES = 1_000_000
 
 
-def exact_percentiles(
-    df: DataFrame, column: str, probabilities: Sequence[float], local_max_values: int = LOCAL_HISTOGRAM_MAX_VALUES
-) -> DataFrame:
-    """One row with ``p0, p1, ...``: linearly interpolated percentiles of ``column``.
-
-    Position ``p x (n - 1)`` of the sorted non-NULL values, counting from 0,
-    interpolated between its two neighbours.  All columns are DOUBLE; with no
-    values they are NULL.
-
-    The column is first reduced to (value, count) pairs.  When a bounded count
-    proves there are at most ``local_max_values`` distinct values, Spark's
-    exact ``percentile`` runs over those pairs (its merge buffer then holds at
-    most that many entries); otherwise the distributed path below is used.
-    """
-    spark = df.sparkSession
-    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
-    if hist.limit(local_max_values + 1).count() <= local_max_values:
-        ps = F.array(*[F.lit(float(p)) for p in probabilities])
-        q = hist.agg(F.percentile(F.col("v").cast("double"), ps, F.col("cnt")).alias("_q"))
-        return q.select(*[F.col("_q")[i].cast("double").alias(f"p{i}") for i in range(len(probabilities))])
-    ranged = hist.repartitionByRange(_partition_count(df), "v").withColumn("pid", F.spark_partition_id())
+def _distributed_spans(spark, hist: DataFrame) -> DataFrame:
+    """(v, first_pos, last_pos) of every distinct value without a single-partition step."""
+    ranged = hist.repartitionByRange(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))), "v").withColumn(
+        "pid", F.spark_partition_id()
+    )
     # Offsets and in-range positions must see the same range partitioning.  Within one
     # query Spark reuses that exchange; a session that turns reuse off gets the ranged
     # histogram materialised once in the checkpoint folder instead.
@@ -66,12 +49,40 @@ def exact_percentiles(
     offsets = part_sizes.withColumn(
         "offset", F.coalesce(F.sum("size").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("pid", "offset")
-    total = part_sizes.agg(F.sum("size").alias("n"))
     # Each distinct value covers sorted positions [end - cnt, end - 1].
-    spans = (
-        ranged.join(F.broadcast(offsets), "pid")
-        .select("v", (F.col("offset") + F.col("cum_in") - F.col("cnt")).alias("first_pos"), (F.col("offset") + F.col("cum_in") - 1).alias("last_pos"))
+    return ranged.join(F.broadcast(offsets), "pid").select(
+        "v",
+        (F.col("offset") + F.col("cum_in") - F.col("cnt")).alias("first_pos"),
+        (F.col("offset") + F.col("cum_in") - 1).alias("last_pos"),
     )
+
+
+def exact_percentiles(
+    df: DataFrame, column: str, probabilities: Sequence[float], local_max_values: int = LOCAL_HISTOGRAM_MAX_VALUES
+) -> DataFrame:
+    """One row with ``p0, p1, ...``: linearly interpolated percentiles of ``column``.
+
+    Position ``p x (n - 1)`` of the sorted non-NULL values, counting from 0,
+    interpolated between its two neighbours.  All columns are DOUBLE; with no
+    values they are NULL.
+
+    The column is first reduced to (value, count) pairs.  When a bounded count
+    proves there are at most ``local_max_values`` distinct values, one ordered
+    window over those pairs gives every value's sorted positions; otherwise the
+    pairs are range-partitioned and numbered per range plus per-range offsets
+    (``_distributed_spans``).  Both paths interpolate the same way.
+    """
+    spark = df.sparkSession
+    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
+    hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
+    total = hist.agg(F.sum("cnt").alias("n"))
+    if hist.limit(local_max_values + 1).count() <= local_max_values:
+        # Proven small: one ordered pass over the (value, count) pairs gives each value's positions.
+        running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ends = hist.withColumn("_end", F.sum("cnt").over(running))
+        spans = ends.select("v", (F.col("_end") - F.col("cnt")).alias("first_pos"), (F.col("_end") - 1).alias("last_pos"))
+    else:
+        spans = _distributed_spans(spark, hist)
     wanted_rows = [(i, float(p)) for i, p in enumerate(probabilities)]
     wanted = spark.createDataFrame(wanted_rows, "i int, p double").select(
         "i",
