@@ -414,3 +414,24 @@ def credit_intake(requests: DataFrame, credits: DataFrame, sellers: DataFrame, m
         F.when(accepted, F.lit("new")).alias("status"),
     )
 
+
+
+def seller_open_exposure(credits: DataFrame, sellers: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per seller with open credit: approved and deposit credit in the preferred currency against the limit.
+
+    Open amounts are summed per (seller, credit currency) first and converted
+    at the latest rates (a missing rate counts as 1).  ``exposure`` is open
+    credit over the credit limit (NULL unless the limit is positive) and
+    ``over_limit`` tells whether it exceeds 1.
+    """
+    open_credits = credits.where(norm_lower("status").isin(*ACTIVE_STATUSES) & F.col("amount").isNotNull())
+    conv = _seller_conversions(open_credits, sellers, rates, as_of)
+    per_seller = conv.groupBy("seller_id", "preferred_currency").agg(
+        F.sum("_n").cast("long").alias("open_credits"), F.sum("_conv").cast(CONVERTED).alias("open_credit")
+    )
+    out = per_seller.join(sellers.select("seller_id", "credit_limit"), "seller_id")
+    exposure = F.when(F.col("credit_limit") > 0, F.col("open_credit").cast("double") / F.col("credit_limit").cast("double"))
+    return out.select(
+        "seller_id", "preferred_currency", "open_credits", "open_credit", "credit_limit",
+        exposure.alias("exposure"), (exposure > 1).alias("over_limit"),
+    )

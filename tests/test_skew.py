@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from credence.plans import portfolio, validation
+from credence.plans import currency_reports, portfolio, validation
 from tests.compare import assert_same_rows
 from tests.conftest import TABLES, data_root, duckdb_for
 
@@ -38,6 +38,7 @@ def skewed_folder(spark, tmp_path_factory):
     portfolio.first_lead_after_credit, portfolio.seller_health, portfolio.market_dashboard,
     validation.credit_window_totals, validation.credit_status_mismatch, validation.lead_before_signup,
     validation.wallet_invoice_reconciliation, validation.conversion_extremes, portfolio.seller_wallet_balance_daily,
+    currency_reports.seller_open_exposure,
 ], ids=lambda j: j.__name__)
 def test_skewed_seller_matches_sql(spark, skewed_folder, job):
     df = job(spark, str(skewed_folder))
