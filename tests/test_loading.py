@@ -190,3 +190,25 @@ def test_batch_of_skips_writes_no_snapshot(spark, tmp_path):
     assert not os.path.exists(str(tmp_path / "run" / "snapshot"))
     summary = spark.read.json(result["summary"]).first()
     assert (summary.skipped, summary.inserted, summary.updated) == (1, 0, 0)
+
+
+def test_export_table_round_trips(spark, tmp_path):
+    from credence.sources.tables import export_table
+
+    df = spark.createDataFrame([(1, "a,b"), (2, None)], "id bigint, name string")
+    csv_path = export_table(df, str(tmp_path / "csv"), "csv")
+    back = spark.read.option("header", True).schema("id bigint, name string").csv(csv_path)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    json_path = export_table(df, str(tmp_path / "json"), "json")
+    assert spark.read.schema("id bigint, name string").json(json_path).exceptAll(df).count() == 0
+    with pytest.raises(ValueError):
+        export_table(df, str(tmp_path / "x"), "xml")
+
+
+def test_normalize_table_header_and_statuses(spark):
+    from credence.sources.conform import normalize_table
+
+    df = spark.createDataFrame([(" Paid\t", "X")], "` Status ` string, Other string")
+    out = normalize_table(df, ["status"])
+    assert out.columns == ["status", "other"]
+    assert out.first().status == "paid" and out.first().other == "X"
