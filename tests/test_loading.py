@@ -212,3 +212,21 @@ def test_normalize_table_header_and_statuses(spark):
     out = normalize_table(df, ["status"])
     assert out.columns == ["status", "other"]
     assert out.first().status == "paid" and out.first().other == "X"
+
+
+def test_snapshot_store_publishes_only_on_request(spark, tmp_path):
+    from credence.sources.store import SnapshotStore
+
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    schema = TABLE_SCHEMAS["account_managers"].struct
+    assert store.create_if_absent("account_managers", schema) is True
+    assert store.create_if_absent("account_managers", schema) is False
+    empty = store.read("account_managers")
+    assert empty.count() == 0 and empty.schema == schema
+    first = store.write("account_managers", spark.createDataFrame([(1, "A", None, 2)], schema))
+    hidden = store.write("account_managers", spark.createDataFrame([(9, "Z", None, 2)], schema), publish=False)
+    assert first != hidden and store.current("account_managers") == first
+    assert [r.am_id for r in store.read("account_managers").collect()] == [1]
+    store.publish("account_managers", hidden)
+    assert [r.am_id for r in store.read("account_managers").collect()] == [9]
+    assert store.read("no_such_table") is None
