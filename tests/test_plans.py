@@ -38,3 +38,13 @@ def test_scans_read_only_needed_columns(spark):
 def test_date_filter_is_pushed_to_the_rate_scan(spark):
     plan = _plan(currency_reports.latest_rates(spark, str(data_root() / "sf0.001")))
     assert "PushedFilters: [IsNotNull(effective_date), LessThanOrEqual(effective_date,2025-12-01)]" in plan
+
+
+def test_broadcast_only_after_a_size_check(spark):
+    from credence.functions.joins import broadcast_if_bounded
+
+    small = spark.range(5)
+    large = spark.range(50)
+    hinted = broadcast_if_bounded(small, 10)._jdf.queryExecution().analyzed().toString()
+    plain = broadcast_if_bounded(large, 10)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
