@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credence.llm.mixing import mix_sources
 from credence.llm.near_duplicates import near_duplicates
+from credence.llm.near_vectors import near_duplicate_vectors
+from credence.llm.sharding import assign_shards
 from credence.sources.tables import read_table
 
 
@@ -13,3 +16,20 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate group: three-word shingles, similarity 0.85 or more."""
     found = near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of 1.5 times the corpus takes of each document: sources weigh 3, 1, 2 in turn, two epochs at most."""
+    mixed = mix_sources(read_table(spark, folder, "documents"), weights=(3.0, 1.0, 2.0), share=1.5, max_epochs=2.0)
+    return mixed.select("doc_id", "mix.*")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, each shard holding 32 MiB of text at most."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "_metadata.file_name", "_metadata.row_index")
+    return assign_shards(docs, ["doc_id", "file_name", "row_index"], max_bytes=32 << 20).select("doc_id", "shard.*")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its direct links at cosine 0.95 or more and its group."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
