@@ -76,12 +76,13 @@ def mix_sources(
 
     Sources in code-point order, null last, get ``weights`` in turn. The mix
     takes ``share`` times all words, no source more than ``max_epochs`` times.
-    Adds the struct ``mix``: size, source_size, target, taken (words, repeats
+    Adds (or replaces) the struct ``mix``: size, source_size, target, taken (words, repeats
     counted). Documents are whole repetitions plus one seeded partial pass; the
     pass ends inside one document per source. The choice follows from seed, id
     and text alone, so reruns agree. Empty and null texts have size 0 and are
     taken 0 times; rows that repeat id and text are treated alike.
     """
+    docs = docs.drop("mix")
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)), 1)  # never negative
     sized = stored(
         docs.select(F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"), place.alias("place")),
@@ -93,8 +94,8 @@ def mix_sources(
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     rule = stored(draw_rule(sized, fill_targets(sources, share * total, max_epochs)), "draw-rule").select(F.struct("*").alias("rule"))
 
-    size = word_count(F.col(text_column))
-    once_more = F.when(place < F.col("rule.last_place"), size).when(place == F.col("rule.last_place"), F.least(size, F.col("rule.rest"))).otherwise(0)
-    taken = F.col("rule.epochs") * size + once_more
-    mix = F.struct(size.alias("size"), F.col("rule.source_size").alias("source_size"), F.col("rule.target").alias("target"), taken.cast("long").alias("taken"))
-    return docs.join(rule, docs[source_column].eqNullSafe(F.col("rule.source"))).select(docs["*"], mix.alias("mix"))
+    found, size = rule["rule"], word_count(F.col(text_column))
+    once_more = F.when(place < found["last_place"], size).when(place == found["last_place"], F.least(size, found["rest"])).otherwise(0)
+    taken = (found["epochs"] * size + once_more).cast("long")
+    mix = F.struct(size.alias("size"), found["source_size"].alias("source_size"), found["target"].alias("target"), taken.alias("taken"))
+    return docs.join(rule, docs[source_column].eqNullSafe(found["source"])).select(docs["*"], mix.alias("mix"))

@@ -8,10 +8,47 @@ from pyspark.sql import functions as F
 from credence.llm.mixing import mix_sources
 from credence.llm.near_duplicates import near_duplicates
 from credence.llm.near_vectors import near_duplicate_vectors
+from credence.llm.quality_rules import MAX_FITTING_ROWS, judge_quality
+from credence.llm.resampling import resample
 from credence.llm.sharding import assign_shards
+from credence.llm.toxicity import MAX_TRAINING_ROWS, judge_toxicity
 from credence.sources.tables import read_table
 
 
+def labelled_texts(spark: SparkSession, folder: str, label: str, rows: int, condition: str = "true") -> DataFrame:
+    """(text, label) of ``rows`` labelled documents at most, chosen by a hash of their id."""
+    labels = read_table(spark, folder, "labels").where(condition).where(f"{label} is not null").select("doc_id", label)
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", label).limit(rows)
+    return read_table(spark, folder, "documents").join(F.broadcast(chosen), "doc_id").select("text", label)
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics and the quality verdict of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return judge_quality(docs, labelled_texts(spark, folder, "quality", MAX_FITTING_ROWS)).select("doc_id", "quality.*")
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned without the fifth of the ids that is held out."""
+    held_out = "crc32(cast(doc_id as string)) % 5 = 0"
+    seen = f"not ({held_out})"
+    toxic, ordinary = (labelled_texts(spark, folder, "toxic", MAX_TRAINING_ROWS, f"{seen} and toxic = {label}") for label in (1, 0))
+    share = read_table(spark, folder, "labels").where(seen).agg(F.avg("toxic")).first()[0] or 0.0
+    scored = judge_toxicity(read_table(spark, folder, "documents"), toxic.unionByName(ordinary), share)
+    return scored.select(
+        F.col("id").alias("doc_id"), F.coalesce(F.expr(held_out.replace("doc_id", "id")), F.lit(False)).alias("held_out"),
+        "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance resampling towards the documents labelled as good, drawing the share of them among the labels."""
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    share = labels.agg(F.avg("quality")).first()[0] or 0.0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
+    return resample(docs, "quality = 1", share).withColumnRenamed("id", "doc_id")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate group: three-word shingles, similarity 0.85 or more."""
     found = near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)

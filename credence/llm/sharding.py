@@ -44,7 +44,7 @@ def shard_directory(sized: DataFrame, max_bytes: int) -> list[tuple[int, DataFra
 
 
 def assign_shards(docs: DataFrame, key: list[str], text_column: str = "text", max_bytes: int = 128 << 20) -> DataFrame:
-    """Add the struct ``shard`` (name, depth, bytes: the row's own) so that no shard holds more than ``max_bytes`` of text.
+    """Add (or replace) the struct ``shard`` (name, depth, bytes: the row's own) so that no shard holds more than ``max_bytes`` of text.
 
     ``name`` is the shard's hash prefix in binary digits ("" if one shard holds
     all). The row's shard follows from the values of ``key``, which should tell
