@@ -99,3 +99,10 @@ def mix_sources(
     taken = (found["epochs"] * size + once_more).cast("long")
     mix = F.struct(size.alias("size"), found["source_size"].alias("source_size"), found["target"].alias("target"), taken.alias("taken"))
     return docs.join(rule, docs[source_column].eqNullSafe(found["source"])).select(docs["*"], mix.alias("mix"))
+
+
+def repeat_documents(mixed: DataFrame) -> DataFrame:
+    """The mix itself: each row as often as ``mix.taken`` holds its words, to the nearest whole number, without ``mix``."""
+    copies = F.round(F.try_divide("mix.taken", "mix.size")).cast("int")
+    repeated = mixed.withColumn("mix", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+    return repeated.drop("mix")

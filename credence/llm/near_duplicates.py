@@ -141,7 +141,8 @@ def near_duplicates(
 
     Returns one row per input row: ``id``, ``n_shingles`` (size of its set),
     ``component_id`` (smallest id reachable over links, its own included),
-    ``kept`` (whether the row has that smallest id).
+    ``kept`` (whether the row has that smallest id), ``group`` (a key of its
+    component) and ``text_key`` (a hash of its text).
 
     A text shorter than ``words`` words is one shingle; null, empty and blank
     texts have none and link with nothing. Rows that repeat an id with the same
@@ -189,11 +190,29 @@ def near_duplicates(
     roots = connected_components(links)
     named = classes.select("node", "smallest").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    named = named.join(smallest, "root").select("node", "component_id")
-    return (
-        sketches.join(named, "node", "left")
-        .select("id", "n_shingles", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
-        .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
+    named = named.join(smallest, "root").select("node", F.col("root").alias("group"), "component_id")
+    component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
+    found = sketches.join(named, "node", "left").select("id", "n_shingles", component.alias("component_id"), "group", "text_key")
+    return found.select("id", "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"), "group", "text_key")
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings: int) -> DataFrame:
+    """One row of each near-duplicate group of ``docs``, and every text without a word; ``settings`` as in ``near_duplicates``.
+
+    The row with the smallest id stays. If rows with that id differ, the one with
+    the smallest hash of the text stays, and of equal rows any one.
+    """
+    found = stored(near_duplicates(docs, id_column, text_column, **settings).where("group is not null"), "near-duplicates")
+    first = found.where("kept").groupBy("group").agg(F.min("text_key").alias("first"))
+    dropped = found.join(first, "group").where("not kept or text_key <> first").select("id", "text_key").distinct()
+    repeated = found.where("kept").groupBy("id", "text_key").agg(F.count("*").alias("n")).where("n > 1").select("id", "text_key")
+    same = lambda other: docs[id_column].eqNullSafe(other["id"]) & (F.xxhash64(docs[text_column]) == other["text_key"])
+    dropped, repeated = stored(dropped, "dropped-documents"), stored(repeated, "repeated-rows")
+    kept = docs.join(dropped, same(dropped), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, same(repeated), "left_anti").unionByName(
+        kept.join(repeated, same(repeated), "left_semi").dropDuplicates([id_column, text_column])
     )
 
 

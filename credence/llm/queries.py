@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credence.llm.html_text import extract_main_text
 from credence.llm.mixing import mix_sources
 from credence.llm.near_duplicates import near_duplicates
 from credence.llm.near_vectors import near_duplicate_vectors
+from credence.llm.personal_data import FIXED, find_personal_data
 from credence.llm.quality_rules import MAX_FITTING_ROWS, judge_quality
 from credence.llm.resampling import resample
 from credence.llm.sharding import assign_shards
+from credence.llm.tokens import encode_texts, read_model
 from credence.llm.toxicity import MAX_TRAINING_ROWS, judge_toxicity
 from credence.sources.tables import read_table
 
@@ -52,7 +55,7 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate group: three-word shingles, similarity 0.85 or more."""
     found = near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
-    return found.withColumnRenamed("id", "doc_id")
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +73,25 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its direct links at cosine 0.95 or more and its group."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document; a place is kind:start:end."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    order = f"array_position(array({', '.join(map(repr, FIXED))}), s.kind)"
+    places = lambda spans: F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+    every = f"array_sort(transform(concat(personal.fixed, personal.learned), s -> struct(s.start, {order} as o, s.end, s.kind)))"
+    counts = [F.expr(f"cast(size(filter(personal.fixed, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in FIXED]
+    return found.select("doc_id", *counts, F.sha2(places("personal.fixed"), 256).alias("base_sha256"), places(every).alias("spans"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its text."""
+    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), read_model())
+    return encoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", "lossless")
+
+
+def text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    text = extract_main_text(read_table(spark, folder, "pages"))
+    return text.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
