@@ -8,8 +8,10 @@ result must agree with the SentencePiece library before it is used.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +21,11 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, UNKNOWN, BYTE = 1, 4, 2, 6
-# Texts that a worker encodes at once.
+# Texts that a worker encodes at once, and words that it remembers.
 BATCH_CHARS = 1 << 20
+KNOWN_WORDS = 200_000
+
+_WORD = re.compile(" *[^ ]+| +")
 
 
 def _merges(pieces: list) -> list[tuple[str, str]]:
@@ -60,21 +65,60 @@ def build_tokenizer(model: bytes) -> Tokenizer:
 
 def verify_parity(model: bytes) -> None:
     """Encode and decode lines made of the whole vocabulary, and some unusual texts, with both libraries."""
-    processor, tokenizer = SentencePieceProcessor(model_proto=model), build_tokenizer(model)
+    processor, tokenizer, encoder = SentencePieceProcessor(model_proto=model), build_tokenizer(model), Encoder(model)
     pieces = [processor.id_to_piece(i).replace(MARKER, " ") for i in range(processor.get_piece_size())]
     lines = ["".join(pieces[i : i + 50]) for i in range(0, len(pieces), 50)]
     lines += ["", " ", "  two  spaces ", "tab\tand\nline", "\N{SNOWMAN}\N{GRINNING FACE} e\N{COMBINING ACUTE ACCENT}", "<s> </s> <unk> <0x0A>", "aaaaaaaa" * 9]
-    for line, expected, got in zip(lines, processor.encode(lines, num_threads=1), tokenizer.encode_batch(lines, add_special_tokens=False)):
-        if expected != got.ids:
+    for line, expected in zip(lines, processor.encode(lines, num_threads=1)):
+        got = tokenizer.encode(line, add_special_tokens=False)
+        if expected != got.ids or expected != encoder.encode([line])[0][0]:
             raise ValueError(f"the rebuilt tokenizer encodes {line[:80]!r} differently")
         if processor.decode(expected) != tokenizer.decode(got.ids, skip_special_tokens=False):
             raise ValueError(f"the rebuilt tokenizer decodes {line[:80]!r} differently")
 
 
+class Encoder:
+    """Encodes texts and tells whether they decode to the same text.
+
+    Where the model treats every word by itself (with the spaces before it), a
+    batch's new words are encoded once each and the texts are put together from
+    them; otherwise whole texts are encoded.
+    """
+
+    def __init__(self, model: bytes) -> None:
+        self.whole = build_tokenizer(model)
+        proto = sentencepiece_model_pb2.ModelProto()
+        proto.ParseFromString(model)
+        rules = proto.normalizer_spec
+        crossing = any(MARKER in p.piece.lstrip(MARKER) for p in proto.pieces)
+        self.by_word = not (crossing or rules.precompiled_charsmap or rules.remove_extra_whitespaces)
+        self.prefix = " " if rules.add_dummy_prefix else ""
+        self.words = build_tokenizer(model)
+        self.words.normalizer = normalizers.Replace(" ", MARKER)
+        self.words.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()])
+        self.ids: dict[str, list[int]] = {}
+        self.changed: set[str] = set()
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        if not self.by_word or any(MARKER in t for t in texts):
+            ids = [e.ids for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
+            return ids, [a == b for a, b in zip(texts, self.whole.decode_batch(ids, skip_special_tokens=False))]
+        split = [_WORD.findall(self.prefix + t) if t else [] for t in texts]
+        words = set(chain.from_iterable(split))
+        if len(self.ids) > KNOWN_WORDS:
+            self.ids, self.changed = {}, set()
+        new = list(words - self.ids.keys())
+        ids = [e.ids for e in self.words.encode_batch_fast(new, add_special_tokens=False)]
+        self.ids.update(zip(new, ids))
+        self.changed.update(a for a, b in zip(new, self.words.decode_batch(ids, skip_special_tokens=False)) if a != b)
+        known = self.ids.__getitem__
+        return [list(chain.from_iterable(map(known, s))) for s in split], [self.changed.isdisjoint(s) for s in split]
+
+
 @lru_cache(maxsize=2)
-def _worker_tokenizer(model: bytes, threads: int) -> Tokenizer:
+def _worker_encoder(model: bytes, threads: int) -> Encoder:
     os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
-    return build_tokenizer(model)
+    return Encoder(model)
 
 
 def _parts(sizes: list[int]) -> Iterator[slice]:
@@ -98,12 +142,11 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", threa
     docs = docs.drop("tokens", "lossless")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _worker_tokenizer(model, threads)
+        encoder = _worker_encoder(model, threads)
         for batch in batches:
             texts = [t or "" for t in batch.column(text_column).to_pylist()]
             for part in _parts([len(t) for t in texts]):
-                ids = [e.ids for e in tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)]
-                same = [a == b for a, b in zip(texts[part], tokenizer.decode_batch(ids, skip_special_tokens=False))]
+                ids, same = encoder.encode(texts[part])
                 rows = batch.slice(part.start, len(ids))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(same)], [*batch.schema.names, "tokens", "lossless"])
 
@@ -116,7 +159,7 @@ def decode_tokens(encoded: DataFrame, model: bytes, tokens_column: str = "tokens
     encoded = encoded.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _worker_tokenizer(model, threads)
+        tokenizer = _worker_encoder(model, threads).whole
         for batch in batches:
             texts = tokenizer.decode_batch([ids or [] for ids in batch.column(tokens_column).to_pylist()], skip_special_tokens=False)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
