@@ -8,6 +8,8 @@ fit no fixed pattern but follow trusted words are added.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +19,15 @@ from credence.llm.storage import stored
 # match can begin. It keeps the search linear on very long words.
 _AT_RUN = r"(?:\G|(?<![{0}]))"
 _TOKEN = "A-Za-z0-9@._%+=/:#-"
-_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_DIGITS = "regexp_replace(s.value, '[^0-9]', '')"
+_BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_DIGITS = "regexp_replace(m.value, '[^0-9]', '')"
 _LUHN = f"""aggregate(split(reverse({_DIGITS}), ''), struct(0 as i, 0L as sum), (a, d) -> if(d = '', a,
     struct(a.i + 1 as i, a.sum + if(a.i % 2 = 0, int(d), int(d) * 2 % 10 + int(d) div 5) as sum)), a -> a.sum % 10 = 0)"""
 
-# Per kind: its pattern, a character that texts with a match contain, and what a match ``s`` must fulfil.
+# Per kind: its pattern, a character that texts with a match contain, and what a match ``m`` must fulfil.
 FIXED = {
     "email": (_AT_RUN.format("A-Za-z0-9._%+-") + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", "true"),
-    "ip": (_AT_RUN.format("0-9") + r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", f"s.value rlike '^{_BYTE}([.]{_BYTE}){{3}}$'"),
+    "ip": (_AT_RUN.format("0-9") + r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", f"m.value rlike '^{_BYTE}([.]{_BYTE}){{3}}$'"),
     "card": (r"[0-9](?:[\x20-]?[0-9])++", "", f"length({_DIGITS}) between 12 and 19 and {_LUHN}"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+", f"length({_DIGITS}) between 9 and 15"),
 }
@@ -36,24 +38,35 @@ MIN_DIGITS = 5
 MIN_TRUST = 0.8
 ROUNDS = 3
 
+# Matches whose places are summed at a time.
+BLOCK = 32
 SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
 
-def located(text: str, pattern: str, kind: str) -> str:
-    """SQL for every match of ``pattern`` in order: its place in code points and the two words before it."""
-    return rf"""aggregate(
-        zip_with(regexp_extract_all({text}, r'{pattern}', 0), split({text}, r'{pattern}', -1), (value, gap) -> struct(value, gap)),
-        struct(0 as at, cast(array() as {SPANS}) as spans),
-        (seen, m) -> if(m.value is null, seen, struct(
-            seen.at + length(m.gap) + length(m.value) as at,
-            array_append(seen.spans, named_struct('kind', '{kind}', 'start', seen.at + length(m.gap), 'end', seen.at + length(m.gap) + length(m.value),
-                'value', m.value, 'before', lower(regexp_extract(right(m.gap, 60), r'(\S+\s+)?\S+\s*$', 0)))) as spans)),
-        seen -> seen.spans)"""
+def located(text: str, pattern: str, kind: str, valid: str) -> str:
+    """SQL for the ``valid`` matches of ``pattern`` in order: their places in code points and the two words before each.
+
+    Places are sums over the matches before. They are summed by blocks, because
+    ``aggregate`` copies what it has gathered at every step.
+    """
+    before = f"translate(regexp_extract(right(m.gap, 60), r'(\\S+\\s+)?\\S+\\s*$', 0), '{ascii_uppercase}', '{ascii_lowercase}')"
+    span = f"named_struct('kind', '{kind}', 'start', seen.at + length(m.gap), 'end', seen.at + length(m.gap) + length(m.value), 'value', m.value, 'before', {before})"
+    return rf"""flatten(flatten(transform(
+        array(zip_with(regexp_extract_all({text}, r'{pattern}', 0), split({text}, r'{pattern}', -1), (value, gap) -> struct(value, gap))),
+        matches -> transform(
+            aggregate(sequence(1, size(matches), {BLOCK}), array(0), (starts, first) -> array_append(starts, element_at(starts, -1)
+                + aggregate(slice(matches, first, {BLOCK}), 0, (n, m) -> n + length(m.gap) + coalesce(length(m.value), 0)))),
+            (start, i) -> aggregate(
+                slice(matches, i * {BLOCK} + 1, {BLOCK}),
+                struct(start as at, cast(array() as {SPANS}) as spans),
+                (seen, m) -> if(m.value is null, seen, struct(
+                    seen.at + length(m.gap) + length(m.value) as at, if({valid}, array_append(seen.spans, {span}), seen.spans) as spans)),
+                seen -> seen.spans)))))"""
 
 
 def fixed_spans(text: str) -> Column:
     """Every valid match of the fixed patterns in a text column, by start and kind."""
-    found = (f"if(contains({text}, '{sign}'), filter({located(text, pattern, kind)}, s -> {valid}), array())" for kind, (pattern, sign, valid) in FIXED.items())
+    found = (f"if(contains({text}, '{sign}'), {located(text, pattern, kind, valid)}, array())" for kind, (pattern, sign, valid) in FIXED.items())
     order = f"array_position(array({', '.join(map(repr, FIXED))}), {{0}}.kind)"
     return F.expr(f"""array_sort(concat({', '.join(found)}), (a, b) ->
         case when a.start <> b.start then sign(a.start - b.start) else sign({order.format('a')} - {order.format('b')}) end :: int)""")
@@ -91,14 +104,14 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     stays, repeated rows too; null and empty texts have no spans.
     """
     docs = docs.drop("personal")
-    enough = f"(contains(s.value, '@') or length({_DIGITS}) >= {MIN_DIGITS})"
+    enough = f"contains(m.value, '@') or length({_DIGITS}) >= {MIN_DIGITS}"
     apart = "not exists(fixed, f -> f.start < s.end and s.start < f.end)"
     # Punctuation after an identifier is not part of it.
     trimmed = "transform(o, s -> struct(s.kind, s.start, s.start + length(rtrim('.:/', s.value)) as end, rtrim('.:/', s.value) as value, s.before))"
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = docs.select(F.struct(*docs.columns).alias("doc"), text.alias("text"), F.monotonically_increasing_id().alias("row"))
-    found = found.withColumn("fixed", fixed_spans("text")).withColumn("o", F.expr(located("text", IDENTIFIER, "")))
-    found = stored(found.select("row", "doc", "fixed", F.expr(f"filter({trimmed}, s -> {enough} and {apart})").alias("others")), "identifiers")
+    found = found.withColumn("fixed", fixed_spans("text")).withColumn("o", F.expr(located("text", IDENTIFIER, "", enough)))
+    found = stored(found.select("row", "doc", "fixed", F.expr(f"filter({trimmed}, s -> {apart})").alias("others")), "identifiers")
 
     learned = learned_identifiers(found)
     spans = found.select("row", F.explode("others").alias("s")).join(learned, F.col("s.value") == learned.value)

@@ -42,7 +42,9 @@ def build_tokenizer(model: bytes) -> Tokenizer:
     pieces, trainer, rules = list(proto.pieces), proto.trainer_spec, proto.normalizer_spec
     unknown = next(i for i, p in enumerate(pieces) if p.type == UNKNOWN)
     if trainer.model_type == UNIGRAM:
-        core = models.Unigram([(p.piece, p.score) for p in pieces], unk_id=unknown, byte_fallback=trainer.byte_fallback)
+        # The library finds every piece in a text, so those that stand for no text get names that texts do not have.
+        named = [(p.piece if p.type in (NORMAL, USER_DEFINED, BYTE) else f"\x00{i}\x00", p.score) for i, p in enumerate(pieces)]
+        core = models.Unigram(named, unk_id=unknown, byte_fallback=trainer.byte_fallback)
     elif trainer.model_type == BPE:
         vocabulary = {p.piece: i for i, p in enumerate(pieces)}
         core = models.BPE(vocabulary, _merges(pieces), unk_token=pieces[unknown].piece, fuse_unk=True, byte_fallback=trainer.byte_fallback)
@@ -55,9 +57,13 @@ def build_tokenizer(model: bytes) -> Tokenizer:
         steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
     steps += [normalizers.Prepend(MARKER)] if rules.add_dummy_prefix else []
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+    # A text that spells the name of a byte piece is cut, so that the piece is not found there.
+    splits = [pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "isolated")] if trainer.model_type == UNIGRAM else []
     if not any(MARKER in p.piece.lstrip(MARKER) for p in pieces):
         # No piece crosses from a word to the next marker, so words can be encoded, and remembered, one by one.
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}*[^{MARKER}]+|{MARKER}+"), "isolated")
+        splits.append(pre_tokenizers.Split(Regex(f"{MARKER}*[^{MARKER}]+|{MARKER}+"), "isolated"))
+    if splits:
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splits)
     strip = [decoders.Strip(" ", 1, 0)] if rules.add_dummy_prefix else []
     tokenizer.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
     return tokenizer
