@@ -133,6 +133,19 @@ def dense_row_ids(df: DataFrame, id_col: str = "row_id") -> DataFrame:
     return out.select(id_col, *df.columns)
 
 
+def stored_row_ids(df: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Number the rows of a frame read straight from files 1..n, by file path and place in the file.
+
+    The ids do not depend on how a run splits the files among its tasks.
+    """
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = offsets.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = placed.join(offsets, "_file").withColumn(id_col, (F.col("_offset") + F.col("_place") + 1).cast("long"))
+    return numbered.select(id_col, *df.columns)
+
+
 def assign_surrogate_key(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Give a keyless table a surrogate key: its own ``id`` column when the source has one,
     otherwise dense row ids.  The key identifies rows; it is never used to merge batches."""

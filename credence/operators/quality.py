@@ -298,12 +298,16 @@ def credit_amount_outliers_approx(credits: DataFrame, low: float = 0.01, high: f
 
     ``percentile_approx`` keeps a bounded summary per task; with the default
     accuracy the rank error is at most n / 100000, well inside a 0.001 band
-    around each fence.
+    around each fence.  A fence lies between two neighbouring amounts, as an
+    exact percentile does, so an amount is never its own fence unless it repeats.
     """
-    fences = credits.where(F.col("amount").isNotNull()).agg(
-        F.percentile_approx(F.col("amount").cast("double"), [low, high], accuracy).alias("_f")
-    ).select(F.col("_f")[0].alias("_lo"), F.col("_f")[1].alias("_hi"))
-    return _outliers(credits, fences)
+    amounts = credits.where(F.col("amount").isNotNull()).select(F.col("amount").cast("double").alias("a"))
+    n = max(amounts.count(), 1)
+    places = [p * (n - 1) for p in (low, high)]
+    ranks = [min(int(place) + k, n - 1) for place in places for k in (0, 1)]
+    near = amounts.agg(F.percentile_approx("a", [(rank + 0.5) / n for rank in ranks], accuracy).alias("v"))
+    between = lambda i: F.col("v")[2 * i] + (F.col("v")[2 * i + 1] - F.col("v")[2 * i]) * F.lit(places[i] % 1)
+    return _outliers(credits, near.select(between(0).alias("_lo"), between(1).alias("_hi")))
 
 
 def _outliers(credits: DataFrame, fences: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.operators import incremental as E
-from credence.operators.ordering import dense_row_ids
+from credence.operators.ordering import stored_row_ids
 from credence.session import work_dir
 from credence.sources.conform import conform
 from credence.sources.schemas import TABLE_SCHEMAS
@@ -204,7 +204,7 @@ def keyless_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """invoice_items with row_id 1..n; reruns over the same stored files give the same ids."""
     items = read_table(spark, folder, "invoice_items")
-    return dense_row_ids(items, "row_id").select("row_id", "invoice_id", "item_type", "amount")
+    return stored_row_ids(items, "row_id").select("row_id", "invoice_id", "item_type", "amount")
 
 
 CONFORMED_TABLES = ("sellers", "credits", "leads", "invoices", "invoice_items", "wallet_transactions")

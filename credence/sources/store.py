@@ -1,21 +1,22 @@
 """Snapshot-per-write table folders.
 
 Each table of a store lives under ``<root>/<table>/``.  Every write goes to
-a new ``snapshot-<n>`` folder; only after Spark committed it does the small
-``_CURRENT`` file switch to it.  Readers follow ``_CURRENT``, so a failed or
-interrupted write never becomes visible, and the previous snapshot stays
-available for restore.  File operations go through Hadoop's FileSystem API
+a new ``snapshot-<n>`` folder; only after Spark committed it does a new small
+``_CURRENT-<n>`` file name it.  Readers follow the highest of these files and
+none is ever deleted, so a write or a switch that stops at any point leaves the
+table as it was, and the previous snapshot stays available for restore.  File operations go through Hadoop's FileSystem API
 and work on any storage Spark can write to.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-POINTER = "_CURRENT"
+POINTER = "_CURRENT-"
 SCHEMA = "_SCHEMA"
 
 
@@ -29,14 +30,23 @@ class SnapshotStore:
         self._fs = self._Path(self.root).getFileSystem(self._conf)
 
     # -- pointer files -------------------------------------------------------
-    def _pointer(self, table: str):
-        return self._Path(f"{self.root}/{table}/{POINTER}")
+    def _pointers(self, table: str) -> list[int]:
+        """Numbers of the table's pointer files, ascending."""
+        base = self._Path(f"{self.root}/{table}")
+        if not self._fs.exists(base):
+            return []
+        names = [status.getPath().getName() for status in self._fs.listStatus(base)]
+        return sorted(int(n[len(POINTER):]) for n in names if n.startswith(POINTER) and n[len(POINTER):].isdigit())
+
+    def _pointer(self, table: str, number: int):
+        return self._Path(f"{self.root}/{table}/{POINTER}{number:06d}")
 
     def current(self, table: str) -> str | None:
         """Folder of the published snapshot of ``table``, or None."""
-        p = self._pointer(table)
-        if not self._fs.exists(p):
+        numbers = self._pointers(table)
+        if not numbers:
             return None
+        p = self._pointer(table, numbers[-1])
         stream = self._fs.open(p)
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -48,17 +58,12 @@ class SnapshotStore:
         return line.strip() if line else None
 
     def publish(self, table: str, path: str) -> None:
-        """Point ``table`` at ``path`` (write a temporary pointer, then rename over the old one)."""
-        tmp = self._Path(f"{self.root}/{table}/{POINTER}.tmp")
-        out = self._fs.create(tmp, True)
-        try:
-            out.write(bytearray(path.encode("utf-8")))
-        finally:
-            out.close()
-        target = self._pointer(table)
-        if self._fs.exists(target):
-            self._fs.delete(target, False)
-        self._fs.rename(tmp, target)
+        """Point ``table`` at ``path``: a complete pointer file gets the next number by a rename."""
+        target = self._pointer(table, max(self._pointers(table), default=-1) + 1)
+        written = self._Path(f"{self.root}/{table}/_{uuid.uuid4().hex}.tmp")
+        self._write_text(written, path)
+        if not self._fs.rename(written, target):
+            raise RuntimeError(f"another writer published {table} at the same time")
 
     # -- snapshots -----------------------------------------------------------
     def _next_snapshot(self, table: str) -> str:
