@@ -1,12 +1,11 @@
 """Near-duplicate vectors by spherical-cap filters.
 
-A filter is a direction; a vector passes if its cosine with the direction is
-high enough. Directions form product codes: one short random vector for each
-block of coordinates, in every combination. A vector's filters are found block
-by block, dropping every partial direction whose score can no longer reach the
-limit, without visiting all of them. Several small codes, each in coordinates of
-its own, spread the filters more evenly than a large one. Close vectors pass common filters with high
-probability, so only vectors that share a filter are compared.
+A filter is a direction; a vector passes the few filters that are closest to it.
+Directions form product codes: one short random vector for each half of the
+coordinates, in every combination, so that the closest ones are found from the
+best of each half without visiting all of them. Several codes, each in coordinates
+of its own, give a pair further chances to meet. Close vectors pass common filters
+with high probability, so only vectors that share a filter are compared.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -29,50 +27,70 @@ from credence.llm.storage import stored
 BLOCK = 256
 # Unrelated vectors expected in a filter.
 OCCUPANCY = 30
+# Filters that a vector passes in each table.
+CLOSEST = 4
+# Above so many tables, larger filters are used instead.
+MAX_TABLES = 32
+# Vectors whose filters are found at a time.
+ROWS = 500
 
 
 @dataclass(frozen=True)
 class CapCode:
-    """Filter directions as ``tables`` product codes over ``blocks`` blocks of ``codewords`` short vectors each."""
+    """Filter directions as ``tables`` product codes over two blocks of ``codewords`` short vectors each."""
 
-    height: float  # of the caps, in standard deviations of a random vector's score
     codewords: int
-    blocks: int = 2
-    tables: int = 16
+    tables: int
 
     @classmethod
-    def sized(cls, n_vectors: int, similarity: float, missed: float = 1e-6, blocks: int = 2, tables: int = 16) -> CapCode:
-        """Caps that hold about ``OCCUPANCY`` of ``n_vectors`` unrelated vectors, and enough of them
-        that a pair at ``similarity`` shares none with probability ``missed`` at most."""
-        normal = NormalDist()
-        share = min(0.05, OCCUPANCY / max(n_vectors, 1))
-        height = normal.inv_cdf(1 - share)
-        # P(both pass): integrate the second vector's chance over the first one's score.
-        scores = np.arange(height, height + 8, 0.01)
-        second = [1 - normal.cdf((height - similarity * s) / math.sqrt(1 - similarity**2)) for s in scores]
-        both = float(sum(p * normal.pdf(s) for p, s in zip(second, scores)) * 0.01)
-        return cls(height, math.ceil((-math.log(missed) / both / tables) ** (1 / blocks)), blocks, tables)
-
-    def filters(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, filter number) of every filter that each unit vector passes, by row."""
-        found = [self._decode(vectors, table) for table in range(self.tables)]
-        row = np.concatenate([row for row, _ in found])
-        number = np.concatenate([number * self.tables + table for table, (_, number) in enumerate(found)])
-        order = np.argsort(row, kind="stable")
-        return row[order], number[order]
-
-    def _decode(self, vectors: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
-        rotation, codes = _code(vectors.shape[1], self.codewords, self.blocks, table)
-        limit = self.height / math.sqrt(vectors.shape[1])
-        parts = np.array_split(vectors @ rotation, self.blocks, axis=1)
-        scores = [part @ code.T for part, code in zip(parts, codes)]
-        rest = np.cumsum([s.max(axis=1) for s in scores[::-1]], axis=0)[::-1]
-        row, number, score = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-        for k, block in enumerate(scores):
-            reach = score[:, None] + block[row] + (rest[k + 1][row, None] if k + 1 < self.blocks else 0.0)
-            i, word = np.nonzero(reach >= limit)
-            row, number, score = row[i], number[i] * self.codewords + word, score[i] + block[row[i], word]
-        return row, number
+    def sized(cls, n_vectors: int, similarity: float, size: int, missed: float = 1e-4) -> CapCode:
+        """Filters that hold about ``OCCUPANCY`` of ``n_vectors`` unrelated vectors of ``size`` components, in so many
+        tables that a pair at ``similarity`` shares none with probability ``missed`` at most.
+
+        Tables are independent, so the chance of one decides. It is measured on random pairs, because the
+        directions of a product code are not independent and short blocks are far from normal scores.
+        """
+        codewords = max(2, math.ceil(math.sqrt(n_vectors * CLOSEST / OCCUPANCY)))
+        while True:
+            apart = cls(codewords, 1).chance_apart(similarity, size)
+            tables = math.ceil(math.log(missed) / math.log(apart)) if apart < 1 else MAX_TABLES + 1
+            # With two codewords a vector passes every filter, and one table is enough.
+            if codewords == 2 or tables <= MAX_TABLES:
+                return cls(codewords, 1 if codewords == 2 else tables)
+            codewords = max(2, codewords // 2)
+
+    def chance_apart(self, similarity: float, size: int, codes: int = 8) -> float:
+        """Chance that a pair at ``similarity`` shares no filter of one table, two standard errors added."""
+        rng = np.random.default_rng(size)
+        apart = 0
+        for table in range(codes):
+            one, other = rng.standard_normal((2, ROWS, size))
+            one /= np.linalg.norm(one, axis=1, keepdims=True)
+            other -= (other * one).sum(axis=1, keepdims=True) * one
+            other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
+            other = similarity * one + math.sqrt(max(0.0, 1 - similarity**2)) * other
+            shared = self._closest(one, table)[:, :, None] == self._closest(other, table)[:, None, :]
+            apart += int((~shared.any(axis=(1, 2))).sum())
+        return (apart + 1 + 2 * math.sqrt(apart + 1)) / (codes * ROWS)
+
+    def filters(self, vectors: np.ndarray) -> np.ndarray:
+        """Numbers of the filters that each unit vector passes, one row per vector."""
+        return np.concatenate([self._closest(vectors, table) * self.tables + table for table in range(self.tables)], axis=1)
+
+    def _closest(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        rotation, codes = _code(vectors.shape[1], self.codewords, 2, table)
+        scores = [part @ code.T for part, code in zip(np.array_split(vectors @ rotation, 2, axis=1), codes)]
+        # The best sums are made of the best of each block.
+        words = [_largest(s) for s in scores]
+        left, right = (np.take_along_axis(s, w, axis=1) for s, w in zip(scores, words))
+        sums = (left[:, :, None] + right[:, None, :]).reshape(len(vectors), -1)
+        numbers = (words[0][:, :, None] * self.codewords + words[1][:, None, :]).reshape(len(vectors), -1)
+        return np.take_along_axis(numbers, _largest(sums), axis=1)
+
+
+def _largest(scores: np.ndarray) -> np.ndarray:
+    """Columns of the ``CLOSEST`` largest scores of each row, or all if there are fewer."""
+    return np.argpartition(-scores, min(CLOSEST, scores.shape[1]) - 1, axis=1)[:, :CLOSEST]
 
 
 @cache
@@ -107,17 +125,17 @@ def _stack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
-def _memberships(code: CapCode):
+def _memberships(codes: dict[int, CapCode]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.array([len(v) for v in batch.column("vector").to_pylist()])
             for size in np.unique(sizes):
-                for rows in np.array_split(np.flatnonzero(sizes == size), math.ceil((sizes == size).sum() / 500)):
+                for rows in np.array_split(np.flatnonzero(sizes == size), math.ceil((sizes == size).sum() / ROWS)):
                     part = batch.take(pa.array(rows))
-                    row, number = code.filters(_stack(part.column("vector")))
-                    offsets = np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
+                    numbers = codes[int(size)].filters(_stack(part.column("vector")))
+                    offsets = np.arange(len(part) + 1, dtype=np.int32) * numbers.shape[1]
                     # Vectors of another length never meet: the length is part of the filter's number.
-                    lists = pa.ListArray.from_arrays(offsets, pa.array(number + (int(size) << 48)))
+                    lists = pa.ListArray.from_arrays(offsets, pa.array(numbers.ravel() + (int(size) << 48)))
                     yield pa.RecordBatch.from_arrays([part.column("node"), lists], ["node", "filters"])
 
     return run
@@ -168,8 +186,8 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.95, id_colu
     vectors of different lengths. Rows with the same direction form one class and
     are compared once. A null id is smallest only where no other id is. Every
     link is verified in double precision; a pair is overlooked if it
-    shares no filter, which happens to about one in 10,000 right at ``similarity``
-    and less often to closer ones.
+    shares no filter, which happens to at most about one in 10,000 right at
+    ``similarity`` and less often to closer ones, however many vectors there are.
     """
     ids = vectors.schema[id_column].dataType.simpleString()
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
@@ -179,8 +197,9 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.95, id_colu
         F.min("id").alias("smallest"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
     classes = stored(classes, "vector-classes")
-    code = CapCode.sized(classes.count(), similarity)
-    passed = stored(classes.select("node", "vector").mapInArrow(_memberships(code), "node string, filters array<long>"), "filters-passed")
+    lengths = classes.groupBy(F.length("vector").alias("bytes")).count().collect()
+    codes = {r["bytes"]: CapCode.sized(r["count"], similarity, r["bytes"] // 8) for r in lengths}
+    passed = stored(classes.select("node", "vector").mapInArrow(_memberships(codes), "node string, filters array<long>"), "filters-passed")
 
     members = passed.select("node", F.explode("filters").alias("filter"))
     sizes = members.groupBy("filter").agg(F.count("*").alias("size")).where("size > 1")

@@ -1,8 +1,9 @@
 """Near-duplicate vectors against the cosine of all pairs."""
 
 import numpy as np
+import pytest
 
-from credence.llm.near_vectors import near_duplicate_vectors
+from credence.llm.near_vectors import CapCode, near_duplicate_vectors
 from tests.llm.test_near_duplicates import components
 
 
@@ -33,3 +34,16 @@ def test_repeated_rows_and_empty_table(spark):
     rows = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert sorted(near_duplicate_vectors(rows).collect(), key=str) == sorted([(1, 1, 1, True), (1, 1, 1, True), (None, 0, None, True)], key=str)
     assert near_duplicate_vectors(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n_vectors", [500, 100_000, 10_000_000])
+def test_close_pairs_share_a_filter_at_any_table_size(n_vectors):
+    rng = np.random.default_rng(11)
+    one, other = rng.standard_normal((2, 4000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other = 0.95 * one + np.sqrt(1 - 0.95**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    code = CapCode.sized(n_vectors, 0.95, 64)
+    parts = [slice(i, i + 500) for i in range(0, 4000, 500)]
+    missed = sum((~(code.filters(one[p])[:, :, None] == code.filters(other[p])[:, None, :]).any(axis=(1, 2))).sum() for p in parts)
+    assert missed <= 3
