@@ -1,16 +1,16 @@
 """Main text of web pages, found by consensus of the pages of a host.
 
-Each page scores its containers by the running text in them and votes for the
-best one, named by its generalised path of tags and classes. The paths that win
-on a host are then used to read all of its pages, so that a page with little text
-or much clutter is read like its siblings.
+Each page votes for the innermost container that holds nearly all of its running
+text, named by its generalised path of tags and classes. The paths that win on a
+host are then used to read its pages, as far as they hold nearly all of the text
+that the page's own best container has.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,6 +20,8 @@ from credence.llm.storage import stored
 
 # Winning paths that are kept for each host, best first: sites use a few templates.
 PATHS_PER_HOST = 5
+# Letters, and share of the text, that may stand outside the main container: a date, a byline or a copyright line.
+STRAY_LETTERS, STRAY_SHARE = 100, 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -58,7 +60,7 @@ class Page:
     """The containers of a page and the text in each, clutter left out."""
 
     def __init__(self, source: str) -> None:
-        self.paths, self.parents, self.scores = [""], [0], [0.0]
+        self.paths, self.parents, self.scores = [""], [0], [0]
         self.texts: list[tuple[int, str]] = []
         stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, container, in clutter, in a link
         at = 0
@@ -75,15 +77,19 @@ class Page:
                 _, container, clutter, link = stack[-1]
                 if tag in CONTAINERS and not clutter:
                     container = self._open(container, tag, token["attributes"])
+                if tag == "h1" and not clutter:
+                    self.scores[container] += STRAY_LETTERS  # a headline is never stray
                 stack.append((tag, container, clutter or _is_clutter(tag, token["attributes"]), link or tag == "a"))
         self._add(source[at:], stack[-1])
+        for i in range(len(self.paths) - 1, 0, -1):
+            self.scores[self.parents[i]] += self.scores[i]
 
     def _open(self, parent: int, tag: str, attributes: str) -> int:
         names = _CLASS.search(attributes)
         classes = re.sub("[0-9]+", "", next(filter(None, names.groups()), "")).lower().split() if names else []
         self.paths.append(f"{self.paths[parent]}/{'.'.join([tag, *sorted(classes)])}")
         self.parents.append(parent)
-        self.scores.append(0.0)
+        self.scores.append(0)
         return len(self.paths) - 1
 
     @staticmethod
@@ -101,29 +107,53 @@ class Page:
         if text and not clutter:
             text = html.unescape(text)
             self.texts.append((container, text))
-            size = 0 if link else len(text.strip())
-            self.scores[container] += size
-            self.scores[self.parents[container]] += size / 2
+            self.scores[container] += 0 if link else len(text.strip())
 
-    def best_path(self) -> str | None:
-        """Path of the container with the most running text, its parts' text counted by half."""
-        best = max(range(len(self.paths)), key=lambda i: (self.scores[i], -i))
-        return self.paths[best] if self.scores[best] > 0 else None
+    def best(self) -> int:
+        """The innermost container with nearly all running text of the page; parts of an article are not told apart."""
+        best = 0
+        for i in range(1, len(self.paths)):
+            whole = re.match("(article|main)\\b", self.paths[best].rpartition("/")[2])
+            if self.parents[i] == best and not whole and self.scores[i] > 0 and _nearly_all(self.scores[i], self.scores[0]):
+                best = i
+        return best
 
     def text(self, paths: list[str]) -> str:
-        """Text of the containers at the first of ``paths`` that holds any, blocks joined by a space."""
+        """Text of the containers at the first of ``paths`` that hold nearly all of the best container's, else of that one; blocks joined by a space."""
+        best = self.best()
+        within = self._inside(lambda i: i == best)
         for path in paths:
-            inside = [False] * len(self.paths)
-            for i, own in enumerate(self.paths):
-                inside[i] = own == path or i > 0 and inside[self.parents[i]]
-            if found := " ".join("".join(text for container, text in self.texts if inside[container]).split()):
-                return found
-        return ""
+            inside = self._inside(lambda i: self.paths[i] == path)
+            if any(inside) and _nearly_all(sum(s for s, a, b in zip(self._own(), inside, within) if a and b), self.scores[best]):
+                if found := self._joined(inside):
+                    return found
+        return self._joined(within)
+
+    def _own(self) -> list[int]:
+        """Scores of the containers without those inside them."""
+        own = list(self.scores)
+        for i in range(1, len(own)):
+            own[self.parents[i]] -= self.scores[i]
+        return own
+
+    def _inside(self, chosen: Callable[[int], bool]) -> list[bool]:
+        inside: list[bool] = []
+        for i, parent in enumerate(self.parents):
+            inside.append(chosen(i) or i > 0 and inside[parent])
+        return inside
+
+    def _joined(self, inside: list[bool]) -> str:
+        return " ".join("".join(text for container, text in self.texts if inside[container]).split())
+
+
+def _nearly_all(part: int, whole: int) -> bool:
+    return whole - part <= min(STRAY_LETTERS - 1, STRAY_SHARE * whole)
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = [Page(source.as_py() or "").best_path() for source in batch.column("html")]
+        pages = (Page(source.as_py() or "") for source in batch.column("html"))
+        paths = [page.paths[page.best()] for page in pages]
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
 
@@ -131,8 +161,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for source, paths in zip(batch.column("html"), batch.column("paths")):
-            page = Page(source.as_py() or "")
-            texts.append(page.text([*(paths.as_py() or []), page.best_path() or ""]))
+            texts.append(Page(source.as_py() or "").text(paths.as_py() or []))
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "url")), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
@@ -140,14 +169,14 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     """Main text of every page: one row (``id``, ``url``, ``text``) per input row.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    comments are left out; character references are decoded. A page without any
-    of its host's winning paths is read by its own best container. Null and empty
+    comments are left out; character references are decoded. A page of which
+    none of its host's winning paths holds nearly all text is read by its own best container. Null and empty
     pages, and pages of clutter only, have an empty text. Pages without a valid
     address count as one host.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_column, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit("")))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"), host.alias("host"))
-    votes = rows.select("host", "html").mapInArrow(_vote, "host string, path string").where("path is not null")
+    votes = rows.select("host", "html").mapInArrow(_vote, "host string, path string").where("path <> ''")
     votes = votes.groupBy("host", "path").agg(F.count("*").alias("votes"))
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
     winners = votes.withColumn("place", place).where(F.col("place") <= PATHS_PER_HOST).groupBy("host")

@@ -1,6 +1,6 @@
 """Main text of pages that a test builds from a known text."""
 
-from credence.llm.html_text import extract_main_text
+from credence.llm.html_text import Page, extract_main_text
 
 
 def page(i, body):
@@ -29,3 +29,19 @@ def test_article_without_clutter(spark):
         assert texts[i] == list(BODIES.values())[i % len(BODIES)], i
     assert (texts[100], texts[101], texts[102], texts[103]) == ("", "", "plain text only", "open tags")
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_article_in_several_containers():
+    opening, middle, closing = "open " * 20, "middle " * 70, "close " * 20
+    parts = f"<p>{opening}</p><section>{middle}</section><p>{closing}</p>"
+    for source in (f"<article>{parts}</article>", f"<body><div>{parts}</div></body>", f"<article><p>Brief.</p><section>{middle}</section></article>"):
+        expected = "Brief. " + middle if "Brief" in source else opening + middle + closing
+        assert Page(source).text([]) == expected.strip()
+
+
+def test_page_of_another_template_is_read_whole(spark):
+    rows = [(i, "https://a.example/", f"<div class=post>{'usual text ' * 30}</div>") for i in range(5)]
+    rows.append((9, "https://a.example/", f"<div class=post>A blurb.</div><div class=story>{'long story ' * 50}</div>"))
+    texts = {r.id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert ("long story " * 50).strip() in texts[9]
+    assert texts[0] == ("usual text " * 30).strip()
