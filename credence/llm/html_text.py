@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,6 +23,8 @@ from credence.llm.storage import stored
 PATHS_PER_HOST = 5
 # Letters, and share of the text, that may stand outside the main container: a date, a byline or a copyright line.
 STRAY_LETTERS, STRAY_SHARE = 100, 0.1
+# A part of the article that is named like clutter is left out if it has fewer unlinked letters than this, or more linked ones.
+SHORT_BLOCK = 200
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -31,6 +34,7 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_CLASS_OR_ROLE = re.compile(_NAMES.pattern.replace("|id", ""), re.IGNORECASE)
 _CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -47,49 +51,88 @@ ENDS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr":
 ENDS |= {tag: {"p"} for tag in "article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()}
 
 
-def _is_clutter(tag: str, attributes: str) -> bool:
-    if tag in CLUTTER_TAGS:
-        return True
+def _named_like_clutter(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
-    names = " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found))).lower()
+    # Headings and sections have ids that say what they are about.
+    pattern = _CLASS_OR_ROLE if tag in ("section", "h1", "h2", "h3", "h4", "h5", "h6") else _NAMES
+    names = " ".join(filter(None, (part for found in pattern.findall(attributes) for part in found))).lower()
     return any(parts[0] in CLUTTER_NAMES or parts[-1] in CLUTTER_NAMES for parts in (re.split("[-_]+", name) for name in names.split()))
 
 
+@dataclass
+class _Block:
+    """An element named like clutter: the block and the container around it, and the letters in it."""
+
+    parent: int
+    container: int
+    letters: int = 0
+    linked: int = 0
+
+
 class Page:
     """The containers of a page and the text in each, clutter left out."""
 
     def __init__(self, source: str) -> None:
         self.paths, self.parents, self.scores = [""], [0], [0]
         self.texts: list[tuple[int, str]] = []
-        stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, container, in clutter, in a link
+        self._pieces: list[tuple[int, int, str, int]] = []  # container, named block, text, score
+        self._blocks = [_Block(0, 0)]  # the first is the page itself
+        stack: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]  # tag, container, in clutter, in a link, named block
         at = 0
         for token in _TOKEN.finditer(source):
             self._add(source[at : token.start()], stack[-1])
             at = token.end()
             tag = (token["tag"] or "").lower()
             if tag and tag not in INLINE:
-                self.texts.append((stack[-1][1], "\n"))
+                self._pieces.append((stack[-1][1], stack[-1][4], "\n", 0))
             if tag and token["end"]:
                 self._close(stack, {tag})
             elif tag and tag not in EMPTY:
                 self._close(stack, ENDS.get(tag, set()))
-                _, container, clutter, link = stack[-1]
+                _, container, clutter, link, block = stack[-1]
+                clutter = clutter or tag in CLUTTER_TAGS
+                if not clutter and _named_like_clutter(tag, token["attributes"]):
+                    self._blocks.append(_Block(block, container))
+                    block = len(self._blocks) - 1
                 if tag in CONTAINERS and not clutter:
                     container = self._open(container, tag, token["attributes"])
                 if tag == "h1" and not clutter:
-                    self.scores[container] += STRAY_LETTERS  # a headline is never stray
-                stack.append((tag, container, clutter or _is_clutter(tag, token["attributes"]), link or tag == "a"))
+                    self._pieces.append((container, block, "", STRAY_LETTERS))  # a headline is never stray
+                stack.append((tag, container, clutter, link or tag == "a", block))
         self._add(source[at:], stack[-1])
+        self._keep([True] + [False] * (len(self._blocks) - 1))
+        if len(self._blocks) > 1:
+            self._keep(self._confirmed())
+
+    def _keep(self, kept: list[bool]) -> None:
+        """Take the text of the ``kept`` blocks and score the containers by all unlinked text in them."""
+        self.scores = [0] * len(self.paths)
+        self.texts = []
+        for container, block, text, score in self._pieces:
+            if kept[block]:
+                self.texts.append((container, text))
+                self.scores[container] += score
         for i in range(len(self.paths) - 1, 0, -1):
             self.scores[self.parents[i]] += self.scores[i]
 
+    def _confirmed(self) -> list[bool]:
+        """Which blocks to keep: names alone tell clutter beside the article, inside it only short or linked text does."""
+        best = self.best()
+        inside = self._inside(lambda i: i == best)
+        for block in self._blocks[:0:-1]:
+            self._blocks[block.parent].letters += block.letters
+            self._blocks[block.parent].linked += block.linked
+        kept = [True]
+        for block in self._blocks[1:]:
+            kept.append(kept[block.parent] and inside[block.container] and block.letters >= max(SHORT_BLOCK, block.linked))
+        return kept
+
     def _open(self, parent: int, tag: str, attributes: str) -> int:
         names = _CLASS.search(attributes)
         classes = re.sub("[0-9]+", "", next(filter(None, names.groups()), "")).lower().split() if names else []
         self.paths.append(f"{self.paths[parent]}/{'.'.join([tag, *sorted(classes)])}")
         self.parents.append(parent)
-        self.scores.append(0)
         return len(self.paths) - 1
 
     @staticmethod
@@ -102,12 +145,16 @@ class Page:
             if stack[i][0] in CONTAINERS and not tags & CONTAINERS:
                 return
 
-    def _add(self, text: str, place: tuple[str, int, bool, bool]) -> None:
-        _, container, clutter, link = place
+    def _add(self, text: str, place: tuple[str, int, bool, bool, int]) -> None:
+        _, container, clutter, link, block = place
         if text and not clutter:
             text = html.unescape(text)
-            self.texts.append((container, text))
-            self.scores[container] += 0 if link else len(text.strip())
+            size = len(text.strip())
+            self._pieces.append((container, block, text, 0 if link else size))
+            if link:
+                self._blocks[block].linked += size
+            else:
+                self._blocks[block].letters += size
 
     def best(self) -> int:
         """The innermost container with nearly all running text of the page; parts of an article are not told apart."""
@@ -169,7 +216,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     """Main text of every page: one row (``id``, ``url``, ``text``) per input row.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    comments are left out; character references are decoded. A page of which
+    comments are left out; character references are decoded. Inside the article a
+    part with much running text stays, whatever its name. A page of which
     none of its host's winning paths holds nearly all text is read by its own best container. Null and empty
     pages, and pages of clutter only, have an empty text. Pages without a valid
     address count as one host.

@@ -45,3 +45,10 @@ def test_page_of_another_template_is_read_whole(spark):
     texts = {r.id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert ("long story " * 50).strip() in texts[9]
     assert texts[0] == ("usual text " * 30).strip()
+
+
+def test_parts_of_the_article_named_like_clutter():
+    long = ("running text " * 40).strip()
+    source = f"""<body><article><p>{long}</p><section id="discussion"><h2 id="search">Search</h2><p>{long}</p></section><div class="form-validation">{long}</div>
+    <div class="share">Share this</div><div class="related">{f'<a href="/">{long}</a>'}</div></article><div class="sidebar">{long}</div></body>"""
+    assert Page(source).text([]) == f"{long} Search {long} {long}"
