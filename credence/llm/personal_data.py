@@ -32,6 +32,9 @@ FIXED = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+", f"length({_DIGITS}) between 9 and 15"),
 }
 IDENTIFIER = _AT_RUN.format(_TOKEN) + f"[{_TOKEN}]*[0-9@][{_TOKEN}]*"
+# Groups of digits joined by single spaces, dots, hyphens or brackets, as in national phone numbers. The groups are
+# bounded, so that columns of figures are searched in linear time.
+GROUPED = r"(?:\(|" + _AT_RUN.format(_TOKEN) + r")[0-9]++(?:(?:\)[\x20.-]?|[\x20.-]\(?)[0-9]++(?![A-Za-z@])){1,7}+"
 # An identifier has an @ or as many digits as this.
 MIN_DIGITS = 5
 # Share of the identifiers behind certain words that must be of one kind for the words to be trusted.
@@ -110,12 +113,18 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     trimmed = "transform(o, s -> struct(s.kind, s.start, s.start + length(rtrim('.:/', s.value)) as end, rtrim('.:/', s.value) as value, s.before))"
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = docs.select(F.struct(*docs.columns).alias("doc"), text.alias("text"), F.monotonically_increasing_id().alias("row"))
-    found = found.withColumn("fixed", fixed_spans("text")).withColumn("o", F.expr(located("text", IDENTIFIER, "", enough)))
+    # Groups without a space or bracket are found as one identifier already.
+    grouped = f"if(text rlike '[0-9][ )]', {located('text', GROUPED, '', f"m.value rlike '[ ()]' and {enough}")}, array())"
+    found = found.withColumn("fixed", fixed_spans("text")).withColumn("o", F.expr(f"concat({located('text', IDENTIFIER, '', enough)}, {grouped})"))
     found = stored(found.select("row", "doc", "fixed", F.expr(f"filter({trimmed}, s -> {apart})").alias("others")), "identifiers")
 
     learned = learned_identifiers(found)
     spans = found.select("row", F.explode("others").alias("s")).join(learned, F.col("s.value") == learned.value)
     spans = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("s.start", "s.end", learned.kind, learned.value, "s.before"))).alias("learned"))
+    # A number in groups stands for the identifiers that its parts would be.
+    spans = spans.withColumn("grouped", F.expr("filter(learned, s -> s.value rlike '[ ()]')"))
+    outermost = "filter(learned, s -> s.value rlike '[ ()]' or not exists(grouped, g -> g.start <= s.start and s.end <= g.end))"
+    spans = spans.select("row", F.expr(outermost).alias("learned"))
     spans = stored(spans.withColumn("learned", F.expr("transform(learned, s -> struct(s.kind, s.start, s.end, s.value, s.before))")), "learned-identifiers")
     joined = found.join(spans, "row", "left").withColumn("learned", F.coalesce("learned", F.expr(f"cast(array() as {SPANS})")))
     return joined.select("doc.*", F.struct("fixed", "learned").alias("personal"))

@@ -55,6 +55,18 @@ def test_words_before_known_numbers_reveal_others(announced):
     assert learned == {(100, "415-555-0199", "phone")}
 
 
+def test_numbers_in_groups_are_learned_whole(spark):
+    # Made-up numbers.
+    rows = [(i, f"Note {i}: please call phone number +1 415 555 {1000 + i} today") for i in range(40)]
+    spellings = ["415 555 0199", "(415) 555-0199", "415.555 0199", "030 1234567"]
+    rows += [(100 + i, f"He said phone number {number} is old.") for i, number in enumerate(spellings)]
+    rows += [(200, "The columns hold 415 555 0177 units"), (201, "7 " * 50_000 + "x")]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, s.value, s.kind) for r in found.collect() for s in r.personal.learned} == {(100 + i, n, "phone") for i, n in enumerate(spellings)}
+    masked = {r.doc_id: r.text for r in mask_personal_data(found).collect()}
+    assert {masked[100 + i] for i in range(len(spellings))} == {"He said phone number [PHONE] is old."}
+
+
 def test_masking(announced):
     texts = {r.doc_id: r.text for r in mask_personal_data(announced).collect()}
     assert texts[7] == "Note 7: please call phone number [PHONE] today"
