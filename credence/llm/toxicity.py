@@ -27,9 +27,9 @@ from credence.llm.quality_rules import sigmoid
 WINDOW_WORDS = 4
 PHRASE_LETTERS = range(3, 12)
 COMMON_BYTES = 2000
-# Log-likelihood ratio that a phrase needs for a place in the toxic dictionary, per toxic text and in all.
-# A phrase of one text and its copies stays below it.
-MIN_EVIDENCE = 0.15, 15
+# Log-likelihood ratio that a phrase needs for a place in the toxic dictionary, however many texts there are:
+# among millions of phrases chance alone hardly gives one as much.
+MIN_EVIDENCE = 20
 # How many times more often toxic texts must have it.
 MIN_RATIO = 20
 # Labelled texts of each class that take part in training, at most.
@@ -43,13 +43,27 @@ def _phrases(text: str) -> set[str]:
     return {word[: n + 1] for word in {f" {w} " for w in text.split()} for n in range(PHRASE_LETTERS.start, min(len(word), PHRASE_LETTERS.stop))}
 
 
+def without_copies(texts: list[str]) -> list[str]:
+    """The texts of which at most half of the three-word runs stand in the texts before."""
+    seen: set[tuple[str, ...]] = set()
+    kept = []
+    for text in texts:
+        words = text.split()
+        runs = {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))}
+        if 2 * len(runs & seen) <= len(runs):
+            kept.append(text)
+        seen |= runs
+    return kept
+
+
 def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     """Contents of the dictionary for toxic and for ordinary text.
 
     Both hold the words that most ordinary texts use. The toxic one also holds
     phrases that toxic texts contain significantly more often, until each toxic
-    text has several of them.
+    text has several of them. Copies of a text count once.
     """
+    toxic, ordinary = without_copies(toxic), without_copies(ordinary)
     in_toxic, in_ordinary = (Counter(p for text in texts for p in _phrases(text)) for texts in (toxic, ordinary))
 
     def evidence(phrase: str, count: int) -> float:
@@ -57,16 +71,15 @@ def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, by
         rates = (in_toxic[phrase] + 0.5) / (len(toxic) + 1), (in_ordinary[phrase] + 0.5) / (len(ordinary) + 1)
         return count * math.log(rates[0] / rates[1])
 
-    least = MIN_EVIDENCE[0] * len(toxic) + MIN_EVIDENCE[1]
     holders = defaultdict(set)
-    candidates = {p for p, n in in_toxic.items() if evidence(p, n) > least}
+    candidates = {p for p, n in in_toxic.items() if evidence(p, n) > MIN_EVIDENCE}
     for i, text in enumerate(toxic):
         for phrase in _phrases(text) & candidates:
             holders[phrase].add(i)
     telling, wanting = [], Counter({i: 4 for i in range(len(toxic))})
     while holders:
         best, phrase = max((evidence(p, len(texts & wanting.keys())), p) for p, texts in holders.items())
-        if best < least:
+        if best < MIN_EVIDENCE:
             break
         # A window can match its letters inside any word, so there too ordinary texts must lack them.
         inside = sum(phrase.strip() in text for text in ordinary)

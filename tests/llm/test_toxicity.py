@@ -2,7 +2,7 @@
 
 import random
 
-from credence.llm.toxicity import judge_toxicity
+from credence.llm.toxicity import judge_toxicity, train_dictionaries
 
 WORDS = [a + b for a in "ba de ki lo mu na po ra su ti".split() for b in "ber dan kel mor nis pal rim sot tun vez".split()]
 INSULTS = "grumbwit snoltface dreckbrain".split()  # made up
@@ -32,3 +32,14 @@ def test_one_class_and_empty_tables(spark):
     assert judge_toxicity(docs, ordinary, 0.0).first().score < 0.5
     assert judge_toxicity(docs, ordinary.limit(0), 0.0).first().score < 0.5
     assert judge_toxicity(docs.limit(0), ordinary, 0.0).count() == 0
+
+
+def test_rare_insults_count_in_large_training_sets():
+    rng = random.Random(2)
+    insults = [f"{a}{b}xwit" for a in "gr sn dr fl pl zw".split() for b in "aeiou"]  # made up
+    ordinary = [text(i, 0) for i in range(1000)]
+    toxic = [f"{text(1000 + i, 0)} {insults[i // 20 % 30] if i < 600 else rng.choice(WORDS)}" for i in range(1000)]
+    found = train_dictionaries(toxic, ordinary)[0].decode()
+    assert sum(insult[:3] in found for insult in insults) == 30
+    copies = [f"{text(5000, 0)} blorptak {i}" for i in range(100)]
+    assert "blorp" not in train_dictionaries([*toxic[600:], *copies], ordinary)[0].decode()
