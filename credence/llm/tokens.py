@@ -14,7 +14,7 @@ from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
@@ -137,14 +137,21 @@ def _parts(sizes: list[int]) -> Iterator[slice]:
     yield slice(start, len(sizes))
 
 
-def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", threads: int = 1) -> DataFrame:
+def task_cores(spark: SparkSession) -> int:
+    """Cores that each task of the session may use."""
+    return int(spark.conf.get("spark.task.cpus", "1"))
+
+
+def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", threads: int | None = None) -> DataFrame:
     """Add (or replace) ``tokens``, the token ids of the text, and ``lossless``: whether they decode to the same text.
 
     ``model`` is the content of a SentencePiece model file. Every row stays. Null
     and empty texts have no tokens. ``lossless`` is false where the model's
-    normaliser changes the text.
+    normaliser changes the text. Each task encodes on ``threads`` threads, by default
+    as many as it has cores.
     """
     verify_parity(model)
+    threads = threads or task_cores(docs.sparkSession)
     docs = docs.drop("tokens", "lossless")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,9 +167,10 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", threa
     return docs.mapInArrow(run, f"{columns}tokens array<int>, lossless boolean")
 
 
-def decode_tokens(encoded: DataFrame, model: bytes, tokens_column: str = "tokens", threads: int = 1) -> DataFrame:
+def decode_tokens(encoded: DataFrame, model: bytes, tokens_column: str = "tokens", threads: int | None = None) -> DataFrame:
     """Add (or replace) ``decoded``, the text that the token ids spell; null ids give an empty text."""
     encoded = encoded.drop("decoded")
+    threads = threads or task_cores(encoded.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _worker_encoder(model, threads).whole

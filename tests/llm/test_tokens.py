@@ -1,9 +1,11 @@
 """Rebuilt tokenizers against the SentencePiece library."""
 
+from types import SimpleNamespace
+
 import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from credence.llm.tokens import MARKER, build_tokenizer, decode_tokens, encode_texts, read_model, verify_parity
+from credence.llm.tokens import MARKER, build_tokenizer, decode_tokens, encode_texts, read_model, task_cores, verify_parity
 
 TEXTS = [None, "", " ", "Hello  world", " leading and trailing ", "tab\tline\nend", "日本語 😀 naïve café", "a" * 5000, "long text " * 40_000, f"has a {MARKER} marker", "<s></s>"]
 
@@ -46,3 +48,8 @@ def test_unknown_model_types_are_refused():
 
 def test_empty_table(spark):
     assert encode_texts(spark.createDataFrame([], "text string"), read_model()).count() == 0
+
+
+def test_threads_follow_the_cores_of_a_task(spark):
+    assert task_cores(spark) == 1
+    assert task_cores(SimpleNamespace(conf={"spark.task.cpus": "3"})) == 3
