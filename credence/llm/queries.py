@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credence.llm.exact_duplicates import exact_duplicates, lower_ascii
 from credence.llm.html_text import extract_main_text
 from credence.llm.mixing import mix_sources
 from credence.llm.near_duplicates import near_duplicates
@@ -95,3 +96,9 @@ def text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     text = extract_main_text(read_table(spark, folder, "pages"))
     return text.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of all that share its text, A-Z read as a-z."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.sha2(lower_ascii("text"), 256).alias("text_sha256"))
+    return exact_duplicates(docs).select("doc_id", "copies.keep_id", F.col("copies.size").alias("group_size"), "copies.kept", "text_sha256")
