@@ -312,99 +312,26 @@ def keyless_duplicate_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Generic keyed load of one table (the full load)
+# Keyed load of one table
 # --------------------------------------------------------------------------
 
-def key_of(schema: TableSchema) -> list[str]:
-    """The key columns of a declared table."""
-    return list(schema.key)
+def classify_keys(rows: DataFrame, stored: DataFrame | None, schema: TableSchema) -> DataFrame:
+    """One row for each key of ``rows`` with its ``kind``: insert, update or skip against the stored table, or conflict.
 
-
-def summarize_keys(df: DataFrame, schema: TableSchema) -> DataFrame:
-    """One row per (key, required values present): row count and the least and greatest whole row.
-
-    A key whose least and greatest rows are equal carries a single distinct
-    row (exact repeats collapse); otherwise differing rows share it and the
-    key is rejected.  One partial aggregate replaces a distinct, a grouping
-    and a join back, and a hot key is combined map-side before the shuffle.
+    Exact repeats of a row count once; a key that differing rows carry is a conflict. The least and the greatest
+    whole row of a key tell both apart, and a hot key is combined before the shuffle. NULL equals only NULL.
     """
-    required_ok = F.lit(True)
-    for c in schema.required:
-        required_ok = required_ok & F.col(c).isNotNull()
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(*[F.col(k) for k in key_of(schema)], required_ok.alias("_ok")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
-
-
-def key_summary_columns() -> dict[str, Column]:
-    """Aggregates over ``summarize_keys`` rows: records, quarantined, rejected, loadable keys."""
-    single = F.col("_ok") & (F.col("_lo") == F.col("_hi"))
-    return {
-        "records": F.coalesce(F.sum("_n"), F.lit(0)),
-        "quarantined": F.coalesce(F.sum(F.when(~F.col("_ok"), F.col("_n"))), F.lit(0)),
-        "rejected": F.coalesce(F.sum(F.when(F.col("_ok") & ~single, F.col("_n"))), F.lit(0)),
-        "loadable": F.count_if(single),
-    }
-
-
-def key_summary_stats(keys: DataFrame) -> DataFrame:
-    """One row of ``key_summary_columns`` over ``summarize_keys`` rows."""
-    return keys.agg(*[c.alias(n) for n, c in key_summary_columns().items()])
-
-
-def loadable_from_keys(keys: DataFrame, columns) -> DataFrame:
-    """The single distinct row of every loadable key."""
-    return keys.where(F.col("_ok") & (F.col("_lo") == F.col("_hi"))).select(*[F.col(f"_lo.{c}").alias(c) for c in columns])
-
-
-def tag_table_batch(df: DataFrame, schema: TableSchema) -> DataFrame:
-    """Every conformed source row with ``_class``: quarantined, rejected or loadable."""
-    keys = summarize_keys(df, schema).where(F.col("_ok")).select(
-        *key_of(schema), (F.col("_lo") != F.col("_hi")).alias("_conflict")
-    )
-    required_ok = F.lit(True)
-    for c in schema.required:
-        required_ok = required_ok & F.col(c).isNotNull()
-    tagged = df.withColumn("_ok", required_ok).join(keys, key_of(schema), "left")
-    cls = (
-        F.when(~F.col("_ok"), "quarantined")
-        .when(F.coalesce(F.col("_conflict"), F.lit(False)), "rejected")
-        .otherwise("loadable")
-    )
-    return tagged.select(*df.columns, cls.alias("_class"))
-
-
-def prepare_table_batch(df: DataFrame, schema: TableSchema) -> dict[str, DataFrame]:
-    """Quarantined rows, rejected rows and one row per loadable key, as separate frames."""
-    tagged = tag_table_batch(df, schema)
-    return {
-        "quarantined": tagged.where(F.col("_class") == "quarantined").drop("_class"),
-        "rejected": tagged.where(F.col("_class") == "rejected").drop("_class"),
-        "loadable": loadable_from_keys(summarize_keys(df, schema), df.columns),
-    }
-
-
-def classify_table_changes(loadable: DataFrame, target: DataFrame | None, schema: TableSchema) -> DataFrame:
-    """Add ``change_type`` (insert / update / skip) to loadable rows against the stored table."""
-    key = key_of(schema)
-    if target is None:
-        return loadable.withColumn("change_type", F.lit("insert"))
-    values = [c for c in schema.columns if c not in key]
-    stored = target.select(*key, F.lit(True).alias("_stored"), *[F.col(c).alias(f"_s_{c}") for c in values])
-    j = loadable.join(stored, [loadable[k].eqNullSafe(stored[k]) for k in key], "left").drop(*[stored[k] for k in key])
-    differs = F.lit(False)
-    for c in values:
-        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-    change = F.when(F.col("_stored").isNull(), "insert").when(differs, "update").otherwise("skip")
-    return j.select(*schema.columns, change.alias("change_type"))
-
-
-def merge_table(target: DataFrame | None, changes: DataFrame, schema: TableSchema) -> DataFrame:
-    """Stored rows not touched by the batch, plus every inserted and updated batch row."""
-    key = key_of(schema)
-    applied = changes.where(F.col("change_type").isin("insert", "update")).select(*schema.columns)
-    if target is None:
-        return applied
-    kept = target.select(*schema.columns).join(applied.select(*key), key, "left_anti")
-    return kept.unionByName(applied)
+    key, row = list(schema.key), F.struct(*schema.columns)
+    keys = rows.groupBy(*key).agg(F.min(row).alias("row"), F.max(row).alias("last"))
+    kind = F.when(F.col("row") != F.col("last"), "conflict")
+    if stored is None:
+        return keys.select("row.*", kind.otherwise("insert").alias("kind"))
+    joined = keys.join(stored.select(*key, row.alias("was")), key, "left")
+    kind = kind.when(F.col("was").isNull(), "insert").when(F.col("was").eqNullSafe(F.col("row")), "skip").otherwise("update")
+    return joined.select("row.*", kind.alias("kind"))
+
+
+def merge_table(stored: DataFrame, changed: DataFrame, schema: TableSchema) -> DataFrame:
+    """Stored rows whose key did not change, plus the inserted and updated rows."""
+    kept = stored.join(changed.select(*schema.key), list(schema.key), "left_anti")
+    return kept.select(*schema.columns).unionByName(changed.select(*schema.columns))

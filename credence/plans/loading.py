@@ -3,29 +3,21 @@ plus table layout and keyless-table checks."""
 
 from __future__ import annotations
 
-import logging
 import os
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.operators import incremental as E
 from credence.operators.ordering import stored_row_ids
+from credence.plans.table_loads import load_tables
 from credence.session import work_dir
 from credence.sources.conform import conform
 from credence.sources.schemas import TABLE_SCHEMAS
-from credence.sources.store import SnapshotStore
-from credence.sources.tables import LOAD_LEVELS, LOAD_ORDER, Dataset, read_table
+from credence.sources.tables import Dataset, read_table
 
-log = logging.getLogger(__name__)
-
-SUMMARY_DDL = (
-    "table_name string, records bigint, quarantined bigint, inserted bigint, updated bigint, "
-    "skipped bigint, rejected bigint, unknown_sellers bigint"
-)
+SUMMARY_COLUMNS = ("table_name", "records", "quarantined", "inserted", "updated", "skipped", "rejected", "unknown_sellers")
 
 
 def _t(spark: SparkSession, folder: str):
@@ -33,111 +25,12 @@ def _t(spark: SparkSession, folder: str):
 
 
 # --------------------------------------------------------------------------
-# Full load of the ten tables
+# Loads of the ten tables
 # --------------------------------------------------------------------------
 
-class _TableLoad:
-    """One table's load, split into checks (any order) and the write (parents first)."""
-
-    def __init__(self, spark: SparkSession, store: SnapshotStore, name: str, source: DataFrame, fresh: bool):
-        self.spark, self.store, self.name, self.fresh = spark, store, name, fresh
-        self.schema = TABLE_SCHEMAS[name]
-        self.batch = conform(source, self.schema)
-        self.keys = E.summarize_keys(self.batch, self.schema).persist(StorageLevel.MEMORY_AND_DISK)
-        self.stats: dict = {}
-        self.unknown: int | None = None
-        self.kinds: dict = {}
-
-    def check(self, seller_ids: DataFrame | None) -> None:
-        """Counts and the unknown-seller warning; nothing is written yet."""
-        self.stats = E.key_summary_stats(self.keys).collect()[0].asDict()
-        if self.schema.seller_fk:
-            self.unknown = int(
-                self.batch.select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
-                .join(seller_ids, "seller_id", "left_anti").count()
-            )
-            if self.unknown:
-                log.warning("%s: %d distinct seller ids are not in sellers", self.name, self.unknown)
-
-    def write(self) -> None:
-        """Classify against the stored table and write the merged table once (nothing when unchanged)."""
-        target = None if self.fresh else self.store.read(self.name)
-        if target is not None and target.isEmpty():
-            target = None
-        loadable = E.loadable_from_keys(self.keys, self.schema.columns)
-        key = list(self.schema.key)
-        if target is None:
-            self.kinds = {"insert": int(self.stats["loadable"])}
-            if self.kinds["insert"]:
-                self.store.write(self.name, loadable, sort_within=key)
-            return
-        changes = E.classify_table_changes(loadable, target, self.schema).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.kinds = {r["change_type"]: r["n"] for r in changes.groupBy("change_type").agg(F.count(F.lit(1)).alias("n")).collect()}
-            if self.kinds.get("insert", 0) or self.kinds.get("update", 0):
-                self.store.write(self.name, E.merge_table(target, changes, self.schema), sort_within=key)
-        finally:
-            changes.unpersist()
-
-    def summary(self) -> tuple:
-        s, k = self.stats, self.kinds
-        return (
-            self.name, int(s["records"]), int(s["quarantined"]), int(k.get("insert", 0)), int(k.get("update", 0)),
-            int(k.get("skip", 0)), int(s["rejected"]), self.unknown,
-        )
-
-    def release(self) -> None:
-        self.keys.unpersist()
-
-
-def load_tables(spark: SparkSession, source_folder: str, target_root: str, parallelism: int = 8) -> DataFrame:
-    """Load the ten source tables into the typed store at ``target_root``, parents first.
-
-    Per table: conform to the declared schema, quarantine rows lacking a
-    required value, collapse exact repeats, reject keys carried by differing
-    rows, warn about unknown seller ids, classify keys against the stored
-    table and write the merged table once as a new snapshot; nothing is
-    written when no key changes.
-
-    The checks of all tables run concurrently first (they read only the
-    sources); the writes then follow the dependency levels, parents before
-    children, tables of one level concurrently.  Returns one summary row per
-    table; the summary is also written as JSON lines under
-    ``<target_root>/_summary``.
-    """
-    store = SnapshotStore(spark, target_root)
-    sources = Dataset(spark, source_folder, LOAD_ORDER)
-    present = [n for n in LOAD_ORDER if n in sources]
-    for n in LOAD_ORDER:
-        if n not in sources:
-            log.warning("source table %s is missing; skipped", n)
-    created = {n: store.create_if_absent(n, TABLE_SCHEMAS[n].struct) for n in LOAD_ORDER}
-    seller_ids = None
-    if "sellers" in sources:
-        seller_ids = sources["sellers"].select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
-    loads: dict[str, _TableLoad] = {}
-
-    def prepare(n: str) -> None:
-        loads[n] = _TableLoad(spark, store, n, sources[n], created[n])
-        loads[n].check(seller_ids)
-
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            list(pool.map(prepare, present))
-            for level in LOAD_LEVELS:
-                list(pool.map(lambda n: loads[n].write(), [n for n in level if n in loads]))
-    finally:
-        for load in loads.values():
-            load.release()
-    summary = spark.createDataFrame([loads[n].summary() for n in present], SUMMARY_DDL)
-    summary_path = f"{target_root}/_summary/run-{uuid.uuid4().hex[:8]}"
-    summary.coalesce(1).write.mode("overwrite").json(summary_path)
-    return summary
-
-
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The ten tables of ``folder`` loaded into a fresh, empty store; one summary row per table."""
-    return load_tables(spark, folder, work_dir(spark, "full_load"))
+    return load_tables(spark, folder, work_dir(spark, "full_load")).select(*SUMMARY_COLUMNS)
 
 
 # --------------------------------------------------------------------------

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from credence.sources.schemas import TABLE_SCHEMAS, TableSchema
 
@@ -37,37 +38,37 @@ def normalize_table(df: DataFrame, status_cols: Sequence[str] = ()) -> DataFrame
     return df.withColumns({c: F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", "")) for c in status_cols if c in df.columns})
 
 
-def quarantine_rows(raw: DataFrame, schema: TableSchema) -> tuple[DataFrame, DataFrame]:
-    """Split a text-typed source into loadable typed rows and quarantined rows with reasons.
+def check_rows(raw: DataFrame, schema: TableSchema, blank_is_missing: bool = True) -> DataFrame:
+    """The declared columns of a source, typed, with ``reasons`` why a row cannot be loaded and its ``source``.
 
-    A row is quarantined when a required value is missing (NULL or blank) or
-    a non-blank value does not parse as its declared type.  The quarantined
-    frame keeps the original text and adds ``reasons`` (sorted
-    ``missing_<col>`` / ``bad_<col>`` names).  Both frames come from one
-    pass over the source.
+    A reason is ``missing_<column>`` for a required value that is NULL, and ``bad_<column>`` for text
+    that does not parse as the declared type; a row without reasons can be loaded. Blank text is a missing number or date, and
+    also a missing text if ``blank_is_missing``. ``source`` holds the columns as they came, NULL without reasons.
     """
-    text = resolve_columns(normalize_header(raw), schema.aliases)
-    fields = schema.struct.fields
-    joined = text.select(
-        *[F.col(c).alias(f"_src_{c}") for c in text.columns],
-        *[e.alias(f.name) for f, e in zip(fields, _typed_exprs(text, schema))],
-    )
+    df = resolve_columns(normalize_header(raw), schema.aliases)
     checks = []
-    for field in fields:
-        name = field.name
-        if name not in text.columns:
-            if name in schema.required:
+    for field, typed in zip(schema.struct.fields, _typed_exprs(df, schema)):
+        name, required = field.name, field.name in schema.required
+        if name not in df.columns:
+            if required:
                 checks.append(F.lit(f"missing_{name}"))
             continue
-        blank = F.regexp_replace(F.col(f"_src_{name}").cast("string"), r"^\s+|\s+$", "")
-        present = F.col(f"_src_{name}").isNotNull() & (blank != "")
-        if name in schema.required:
-            checks.append(F.when(~present, F.lit(f"missing_{name}")))
-        checks.append(F.when(present & F.col(name).isNull(), F.lit(f"bad_{name}")))
-    tagged = joined.withColumn("reasons", F.array_sort(F.array_compact(F.array(*checks))))
-    good = tagged.where(F.size("reasons") == 0).select(*schema.columns)
-    bad = tagged.where(F.size("reasons") > 0).select(*[F.col(f"_src_{c}").alias(c) for c in text.columns], "reasons")
-    return good, bad
+        text = df.schema[name].dataType == StringType() and (field.dataType != StringType() or blank_is_missing)
+        absent = F.col(name).isNull() | (F.trim(F.regexp_replace(name, r"\s", " ")) == "") if text else F.col(name).isNull()
+        if required:
+            checks.append(F.when(absent, F.lit(f"missing_{name}")))
+        if df.schema[name].dataType != field.dataType:
+            checks.append(F.when(~absent & typed.isNull(), F.lit(f"bad_{name}")))
+    reasons = F.array_sort(F.array_compact(F.array(*checks)))
+    typed = [e.alias(f.name) for f, e in zip(schema.struct.fields, _typed_exprs(df, schema))]
+    return df.select(*typed, reasons.alias("reasons"), F.when(F.size(reasons) > 0, F.struct(*df.columns)).alias("source"))
+
+
+def quarantine_rows(raw: DataFrame, schema: TableSchema) -> tuple[DataFrame, DataFrame]:
+    """Split a source into loadable typed rows and quarantined rows: the columns as they came, with ``reasons``."""
+    checked = check_rows(raw, schema)
+    good = checked.where(F.size("reasons") == 0).select(*schema.columns)
+    return good, checked.where(F.size("reasons") > 0).select("source.*", "reasons")
 
 
 def resolve_columns(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -113,26 +114,13 @@ def _typed_exprs(df: DataFrame, schema: TableSchema, prefix: str = ""):
             out.append(source)
         elif kind in ("date", "timestamp_ntz"):
             text = F.regexp_replace(source.cast("string"), r"^\s+|\s+$", "")
-            parsed = F.try_to_timestamp(text)
-            out.append(parsed.cast("date") if kind == "date" else parsed.cast("timestamp_ntz"))
+            out.append(F.try_to_timestamp(text).cast("date") if kind == "date" else text.try_cast("timestamp_ntz"))
         else:
             out.append(F.regexp_replace(source.cast("string"), r"^\s+|\s+$", "").try_cast(field.dataType)
                        if kind != "string" else source)
     return out
 
 
-def read_csv_source(spark: SparkSession, path: str) -> DataFrame:
-    """A header CSV with quoted fields, every value read as text (no inference)."""
-    return (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-
-
 def conform_sources(frames: Mapping[str, DataFrame], schemas: Mapping[str, TableSchema] = TABLE_SCHEMAS) -> dict[str, DataFrame]:
     """Conform every frame whose name has a declared schema."""
     return {name: conform(df, schemas[name]) for name, df in frames.items() if name in schemas}

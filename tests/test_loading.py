@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from credence.operators import incremental as E
-from credence.plans import loading
-from credence.sources.conform import conform, read_csv_source
+from credence.plans import loading, table_loads
+from credence.sources.conform import conform
+from credence.sources.csv_files import read_csv_source
 from credence.sources.schemas import CREDIT_UPDATES_DDL, TABLE_SCHEMAS
 from tests.conftest import data_root
 
@@ -91,8 +92,8 @@ def test_conform_rejects_missing_required_and_resolves_aliases(spark, tmp_path):
 def test_full_load_rerun_inserts_nothing(spark, tmp_path):
     folder = str(data_root() / "odd")
     target = str(tmp_path / "store")
-    first = {r.table_name: r for r in loading.load_tables(spark, folder, target).collect()}
-    second = {r.table_name: r for r in loading.load_tables(spark, folder, target).collect()}
+    first = {r.table_name: r for r in table_loads.load_tables(spark, folder, target).collect()}
+    second = {r.table_name: r for r in table_loads.load_tables(spark, folder, target).collect()}
     for name, r in second.items():
         assert r.inserted == 0 and r.updated == 0
         assert r.skipped == first[name].inserted
@@ -176,8 +177,8 @@ def test_unknown_parent_keys_generic(spark):
 
 def test_full_load_writes_its_summary_as_json_lines(spark, tmp_path):
     target = str(tmp_path / "store")
-    summary = loading.load_tables(spark, str(data_root() / "sf0.001"), target)
-    written = spark.read.schema(loading.SUMMARY_DDL).json(os.path.join(target, "_summary", "*"))
+    summary = table_loads.load_tables(spark, str(data_root() / "sf0.001"), target)
+    written = spark.read.schema(table_loads.REPORT_DDL).json(os.path.join(target, "_summary", "*"))
     assert written.exceptAll(summary).count() == 0 and summary.exceptAll(written).count() == 0
     assert summary.count() == 10
 
