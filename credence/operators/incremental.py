@@ -26,15 +26,15 @@ AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _parse_int(text: Column) -> Column:
+def parse_int(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("long"))
 
 
-def _parse_amount(text: Column) -> Column:
+def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(AMOUNT_TEXT), text.try_cast("decimal(18,2)"))
 
 
-def _parse_date(text: Column) -> Column:
+def parse_date(text: Column) -> Column:
     """A calendar-valid YYYY-MM-DD date, else NULL (month 13 or 30 February fail)."""
     parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date")
     return F.when(text.rlike(DATE_TEXT) & (F.date_format(parsed, "yyyy-MM-dd") == text), parsed)
@@ -49,11 +49,11 @@ def parse_credit_batch(batch: DataFrame) -> DataFrame:
     """
     txt = {c: empty_to_null(c) for c in TEXT_COLUMNS}
     typed = {
-        "credit_id": _parse_int(txt["credit_id"]),
-        "seller_id": _parse_int(txt["seller_id"]),
-        "amount": _parse_amount(txt["amount"]),
-        "issue_date": _parse_date(txt["issue_date"]),
-        "due_date": _parse_date(txt["due_date"]),
+        "credit_id": parse_int(txt["credit_id"]),
+        "seller_id": parse_int(txt["seller_id"]),
+        "amount": parse_amount(txt["amount"]),
+        "issue_date": parse_date(txt["issue_date"]),
+        "due_date": parse_date(txt["due_date"]),
         "status": F.lower(txt["status"]),
         "currency": F.upper(txt["currency"]),
     }

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from credence.operators import incremental as E
 from credence.operators.ordering import stored_row_ids
+from credence.operators.wallet import book_wallet_requests
 from credence.plans.table_loads import load_tables
 from credence.session import work_dir
 from credence.sources.conform import conform
 from credence.sources.schemas import TABLE_SCHEMAS
-from credence.sources.tables import Dataset, read_table
+from credence.sources.store import SnapshotStore
+from credence.sources.tables import Dataset, read_table, table_path
 
 SUMMARY_COLUMNS = ("table_name", "records", "quarantined", "inserted", "updated", "skipped", "rejected", "unknown_sellers")
 
@@ -80,6 +82,17 @@ def credit_batch_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return apply_credit_batch(spark, t("credit_updates"), t("credits"), work_dir(spark, "credit_batch_upsert"))
 
 
+def wallet_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Accept or reject the requested wallet transactions of ``folder``, and book the accepted ones in a store of their own.
+
+    The store starts with the wallet table where it lies; only new rows are written.
+    """
+    t = _t(spark, folder)
+    store = SnapshotStore(spark, work_dir(spark, "wallet_intake"))
+    store.publish("wallet_transactions", table_path(folder, "wallet_transactions"))
+    return book_wallet_requests(store, t("wallet_requests"), t("sellers"))
+
+
 # --------------------------------------------------------------------------
 # Warnings, keyless tables, surrogate ids, conformance, layout
 # --------------------------------------------------------------------------

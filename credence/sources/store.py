@@ -2,7 +2,7 @@
 
 Each table of a store lives under ``<root>/<table>/``.  Every write goes to
 a new ``snapshot-<n>`` folder; only after Spark committed it does a new small
-``_CURRENT-<n>`` file name it.  Readers follow the highest of these files and
+``_CURRENT-<n>`` file name it, or several folders of which the table consists.  Readers follow the highest of these files and
 none is ever deleted, so a write or a switch that stops at any point leaves the
 table as it was, and the previous snapshot stays available for restore.  File operations go through Hadoop's FileSystem API
 and work on any storage Spark can write to.
@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 POINTER = "_CURRENT-"
 SCHEMA = "_SCHEMA"
+# Folders that one table may consist of before they are merged.
+MAX_FOLDERS = 50
 
 
 class SnapshotStore:
@@ -42,20 +44,9 @@ class SnapshotStore:
         return self._Path(f"{self.root}/{table}/{POINTER}{number:06d}")
 
     def current(self, table: str) -> str | None:
-        """Folder of the published snapshot of ``table``, or None."""
+        """Folder of the published snapshot of ``table``, or None; a table of several folders has a line for each."""
         numbers = self._pointers(table)
-        if not numbers:
-            return None
-        p = self._pointer(table, numbers[-1])
-        stream = self._fs.open(p)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            line = reader.readLine()
-        finally:
-            stream.close()
-        return line.strip() if line else None
+        return self._read_text(self._pointer(table, numbers[-1])) if numbers else None
 
     def publish(self, table: str, path: str) -> None:
         """Point ``table`` at ``path``: a complete pointer file gets the next number by a rename."""
@@ -97,6 +88,15 @@ class SnapshotStore:
             self.publish(table, path)
         return path
 
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to ``table`` by a new folder beside those it has; once there are ``MAX_FOLDERS``, they become one."""
+        folders = (self.current(table) or "").splitlines()
+        if len(folders) >= MAX_FOLDERS:
+            stored = self.read(table)
+            self.write(table, stored.unionByName(df.select(stored.columns)))
+        else:
+            self.publish(table, "\n".join([*folders, self.write(table, df, publish=False)]))
+
     def _write_text(self, path, text: str) -> None:
         out = self._fs.create(path, True)
         try:
@@ -133,9 +133,9 @@ class SnapshotStore:
 
     def read(self, table: str) -> DataFrame | None:
         """The published snapshot; an empty typed frame for a created table without one; else None."""
-        path = self.current(table)
-        if path:
-            return self.spark.read.parquet(path)
+        folders = self.current(table)
+        if folders:
+            return self.spark.read.parquet(*folders.splitlines())
         declared = self._read_text(self._Path(f"{self.root}/{table}/{SCHEMA}"))
         if declared:
             return self.spark.createDataFrame([], StructType.fromJson(json.loads(declared)))

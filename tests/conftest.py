@@ -12,7 +12,7 @@ import pytest
 
 TABLES = (
     "senior_account_managers", "account_managers", "sellers", "credits", "leads", "invoices", "invoice_items",
-    "wallet_transactions", "credit_histories", "credit_chat", "exchange_rates", "credit_updates",
+    "wallet_transactions", "credit_histories", "credit_chat", "exchange_rates", "credit_updates", "wallet_requests",
 )
 
 
