@@ -2,17 +2,18 @@
 
 Each rule returns issue rows ``(entity, issue, id, severity, detail)`` plus
 the ``seller_id`` the flagged row belongs to, which the per-seller profile
-uses and the published ledger drops.  Rules are lazy branches of one union;
-a validation run materialises the ledger once and derives the scorecard and
-summaries from the stored result.
+uses and the published ledger drops.  Rules that look at one row at a time are
+``RowRule`` values: a validation run applies all rules of a table in one pass over it.
+It stores the ledger once and derives the scorecard and summaries from the stored result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions.columns import (
@@ -60,7 +61,31 @@ def _issues(df: DataFrame, entity: str, issue: str, id_col: str, severity: str,
 
 def empty_issues(spark) -> DataFrame:
     """An empty issue frame, for rules that are skipped."""
-    return spark.createDataFrame([], "entity string, issue string, id string, severity string, detail string, seller_id bigint")
+    return spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+@dataclass(frozen=True)
+class RowRule:
+    """A rule that a row breaks or keeps by its own values."""
+
+    issue: str
+    severity: str
+    broken: Column
+    detail: Column
+
+
+def broken_rules(rows: DataFrame, entity: str, id_col: str, rules: list[RowRule], seller_col: str = "seller_id") -> DataFrame:
+    """An issue row for every rule that a row breaks, from one pass over ``rows``."""
+    if len(rules) == 1:
+        [rule] = rules
+        return _issues(rows.where(rule.broken), entity, rule.issue, id_col, rule.severity, rule.detail, seller_col)
+    found = [
+        F.when(r.broken, F.struct(F.lit(r.issue).alias("issue"), F.lit(r.severity).alias("severity"), r.detail.cast("string").alias("detail")))
+        for r in rules
+    ]
+    listed = rows.select(F.col(id_col).cast("string").alias("id"), F.col(seller_col).cast("long").alias("seller_id"), F.array_compact(F.array(*found)).alias("broken"))
+    each = listed.select("id", "seller_id", F.explode("broken").alias("rule"))
+    return each.select(F.lit(entity).alias("entity"), "rule.issue", "id", "rule.severity", "rule.detail", "seller_id")
 
 
 def public(issues: DataFrame) -> DataFrame:
@@ -72,54 +97,60 @@ def public(issues: DataFrame) -> DataFrame:
 # Referential rules
 # --------------------------------------------------------------------------
 
-def _orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """Child rows whose key is NULL or matches no parent row."""
-    p = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    return child.join(p, child[child_key] == p["_pk"], "left_anti")
+def _with_parent(child: DataFrame, parent: DataFrame, key: str, known: str, *columns: str) -> DataFrame:
+    """Child rows with ``known`` (NULL for a NULL or unknown key) and ``columns`` of the parent."""
+    one = parent.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(known), *[F.min(c).alias(c) for c in columns])
+    return child.join(one, key, "left")
+
+
+def _unknown(issue: str, severity: str, key: str, known: str, parent: str) -> RowRule:
+    return RowRule(issue, severity, F.col(known).isNull(), F.concat(F.lit(f"{key} "), text_or_null(key), F.lit(f" not found in {parent}")))
+
 
+def manager_rule() -> RowRule:
+    return _unknown("invalid_am_id", "Warning", "am_id", "_manager", "account_managers")
 
-def orphan_seller_manager(sellers: DataFrame, managers: DataFrame, check_empty: bool = True) -> DataFrame:
+
+def senior_rule() -> RowRule:
+    return _unknown("invalid_sam_id", "Warning", "sam_id", "_senior", "senior_account_managers")
+
+
+def seller_rule(severity: str) -> RowRule:
+    return _unknown("invalid_seller_id", severity, "seller_id", "_seller", "sellers")
+
+
+def orphan_seller_manager(sellers: DataFrame, managers: DataFrame) -> DataFrame:
     """Sellers whose account manager is NULL or unknown (skipped when there are no managers)."""
-    if check_empty and managers.isEmpty():
+    if managers.isEmpty():
         return empty_issues(sellers.sparkSession)
-    rows = _orphans(sellers, managers, "am_id", "am_id")
-    return _issues(rows, "sellers", "invalid_am_id", "seller_id", "Warning",
-                   F.concat(F.lit("am_id "), text_or_null("am_id"), F.lit(" not found in account_managers")), "seller_id")
+    return broken_rules(_with_parent(sellers, managers, "am_id", "_manager"), "sellers", "seller_id", [manager_rule()])
 
 
-def orphan_seller_senior(sellers: DataFrame, seniors: DataFrame, check_empty: bool = True) -> DataFrame:
+def orphan_seller_senior(sellers: DataFrame, seniors: DataFrame) -> DataFrame:
     """Sellers whose senior account manager is NULL or unknown (skipped when there are no seniors)."""
-    if check_empty and seniors.isEmpty():
+    if seniors.isEmpty():
         return empty_issues(sellers.sparkSession)
-    rows = _orphans(sellers, seniors, "sam_id", "sam_id")
-    return _issues(rows, "sellers", "invalid_sam_id", "seller_id", "Warning",
-                   F.concat(F.lit("sam_id "), text_or_null("sam_id"), F.lit(" not found in senior_account_managers")), "seller_id")
-
-
-def _orphan_facts(facts: DataFrame, sellers: DataFrame, entity: str, key: str, severity: str) -> DataFrame:
-    rows = _orphans(facts, sellers, "seller_id", "seller_id")
-    return _issues(rows, entity, "invalid_seller_id", key, severity,
-                   F.concat(F.lit("seller_id "), text_or_null("seller_id"), F.lit(" not found in sellers")), "seller_id")
+    return broken_rules(_with_parent(sellers, seniors, "sam_id", "_senior"), "sellers", "seller_id", [senior_rule()])
 
 
 def orphan_credits(credits: DataFrame, sellers: DataFrame) -> DataFrame:
     """Credits whose seller is NULL or unknown (Critical)."""
-    return _orphan_facts(credits, sellers, "credits", "credit_id", "Critical")
+    return broken_rules(_with_parent(credits, sellers, "seller_id", "_seller"), "credits", "credit_id", [seller_rule("Critical")])
 
 
 def orphan_invoices(invoices: DataFrame, sellers: DataFrame) -> DataFrame:
     """Invoices whose seller is NULL or unknown (Critical)."""
-    return _orphan_facts(invoices, sellers, "invoices", "invoice_id", "Critical")
+    return broken_rules(_with_parent(invoices, sellers, "seller_id", "_seller"), "invoices", "invoice_id", [seller_rule("Critical")])
 
 
 def orphan_leads(leads: DataFrame, sellers: DataFrame) -> DataFrame:
     """Leads whose seller is NULL or unknown (Critical)."""
-    return _orphan_facts(leads, sellers, "leads", "lead_id", "Critical")
+    return broken_rules(_with_parent(leads, sellers, "seller_id", "_seller"), "leads", "lead_id", [seller_rule("Critical")])
 
 
 def orphan_wallet(wallet: DataFrame, sellers: DataFrame) -> DataFrame:
     """Wallet transactions whose seller is NULL or unknown (Warning)."""
-    return _orphan_facts(wallet, sellers, "wallet", "transaction_id", "Warning")
+    return broken_rules(_with_parent(wallet, sellers, "seller_id", "_seller"), "wallet", "transaction_id", [seller_rule("Warning")])
 
 
 # --------------------------------------------------------------------------
@@ -146,106 +177,128 @@ def invoice_totals(invoices: DataFrame, items: DataFrame | None) -> DataFrame:
     return with_invoice_total(invoices, items).select("invoice_id", "seller_id", "period_start", "invoice_total")
 
 
+def arithmetic_rule(columns: list[str]) -> RowRule | None:
+    """The total (column ``invoice_total``) differs from sales - fees - credits_due - |from_balance|, where a NULL term
+    makes the expected total 0; None if one of these columns is absent."""
+    names = [first_present(columns, aliases) for aliases in (SALES_ALIASES, FEES_ALIASES, CREDITS_DUE_ALIASES, CARRIED_BALANCE_ALIASES)]
+    if None in names:
+        return None
+    sales, fees, due, carried = (F.col(c).try_cast("decimal(18,2)") for c in names)
+    expected = F.coalesce(sales - fees - due - F.abs(carried), F.lit(0)).cast("decimal(22,2)")
+    return RowRule("arithmetic_error", "Critical", F.round(F.col("invoice_total") - expected, 2) != 0,
+                   F.concat(F.lit("total "), F.col("invoice_total").cast("string"), F.lit(" expected "), expected.cast("string")))
+
+
+def fee_ratio_rule(low: float = 0.05, high: float = 0.40) -> RowRule:
+    """Fees are below ``low`` or above ``high`` of sales; zero sales never flag."""
+    ratio = F.try_divide("fees", "sales_amount")
+    broken = (ratio < F.lit(str(low)).cast("decimal(10,4)")) | (ratio > F.lit(str(high)).cast("decimal(10,4)"))
+    return RowRule("fee_ratio_outlier", "Info", broken,
+                   F.concat(F.lit("fees "), F.col("fees").cast("string"), F.lit(" of sales "), F.col("sales_amount").cast("string")))
+
+
 def invoice_arithmetic_errors(invoices: DataFrame, items: DataFrame | None) -> DataFrame:
     """Invoices whose settled total differs from sales - fees - credits_due - |from_balance|.
 
     expected is 0 when any term is NULL; an invoice without a derivable total is skipped.
     """
-    cols = invoices.columns
-    sales = first_present(cols, SALES_ALIASES)
-    fees = first_present(cols, FEES_ALIASES)
-    due = first_present(cols, CREDITS_DUE_ALIASES)
-    carried = first_present(cols, CARRIED_BALANCE_ALIASES)
-    if None in (sales, fees, due, carried):
+    rule = arithmetic_rule(invoices.columns)
+    if rule is None:
         return empty_issues(invoices.sparkSession)
-    terms = [F.col(c).try_cast("decimal(18,2)") for c in (sales, fees, due, carried)]
-    any_null = terms[0].isNull() | terms[1].isNull() | terms[2].isNull() | terms[3].isNull()
-    expected = F.when(any_null, F.lit(0)).otherwise(terms[0] - terms[1] - terms[2] - F.abs(terms[3])).cast("decimal(22,2)")
-    rows = with_invoice_total(invoices, items).withColumn("_exp", expected)
-    diff = F.round(F.col("invoice_total") - F.col("_exp"), 2)
-    flagged = rows.where(F.col("invoice_total").isNotNull() & (diff != 0))
-    return _issues(flagged, "invoices", "arithmetic_error", "invoice_id", "Critical",
-                   F.concat(F.lit("total "), F.col("invoice_total").cast("string"), F.lit(" expected "), F.col("_exp").cast("string")),
-                   "seller_id")
+    return broken_rules(with_invoice_total(invoices, items), "invoices", "invoice_id", [rule])
 
 
 def fee_ratio_outliers(invoices: DataFrame, low: float = 0.05, high: float = 0.40) -> DataFrame:
     """Invoices whose fees are below ``low`` or above ``high`` of sales; zero sales never flag."""
-    ratio = F.col("fees") / F.col("sales_amount")
-    ok = F.col("fees").isNotNull() & F.col("sales_amount").isNotNull() & (F.col("sales_amount") != 0)
-    rows = invoices.where(ok).withColumn("_ratio", ratio).where(
-        (F.col("_ratio") < F.lit(str(low)).cast("decimal(10,4)")) | (F.col("_ratio") > F.lit(str(high)).cast("decimal(10,4)"))
-    )
-    return _issues(rows, "invoices", "fee_ratio_outlier", "invoice_id", "Info",
-                   F.concat(F.lit("fees "), F.col("fees").cast("string"), F.lit(" of sales "), F.col("sales_amount").cast("string")),
-                   "seller_id")
+    return broken_rules(invoices, "invoices", "invoice_id", [fee_ratio_rule(low, high)])
 
 
 # --------------------------------------------------------------------------
 # Seller-level rules
 # --------------------------------------------------------------------------
 
+def _credit_figures(credits: DataFrame) -> DataFrame:
+    active = F.count_if(norm_lower("status").isin(*ACTIVE_STATUSES))
+    return credits.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.sum("amount").alias("_total"), active.alias("_active"))
+
+
+def _lead_figures(leads: DataFrame) -> DataFrame:
+    confirmed = F.count_if(norm_lower("status") == "confirmed")
+    return leads.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.count("*").alias("_n"), confirmed.alias("_k"))
+
+
+def limit_rule() -> RowRule:
+    return RowRule("credit_limit_exceeded", "Critical", F.col("_total") > F.col("credit_limit"),
+                   F.concat(F.lit("credit "), F.col("_total").cast("string"), F.lit(" over limit "), F.col("credit_limit").cast("string")))
+
+
+def no_leads_rule() -> RowRule:
+    return RowRule("active_credit_no_leads", "Warning", F.col("_seller").isNotNull() & (F.col("_active") > 0) & F.col("_n").isNull(),
+                   F.lit("active credit but no leads"))
+
+
+def conversion_rule(min_leads: int = 10, low: float = 0.10, high: float = 0.90) -> RowRule:
+    lo, hi = F.lit(str(low)).cast("decimal(10,4)"), F.lit(str(high)).cast("decimal(10,4)")
+    n, k = F.col("_n").cast("decimal(20,0)"), F.col("_k").cast("decimal(20,0)")
+    return RowRule("conversion_extreme", "Info", (F.col("_n") >= min_leads) & ((k < lo * n) | (k > hi * n)),
+                   F.concat(F.col("_k").cast("string"), F.lit(" of "), F.col("_n").cast("string"), F.lit(" leads confirmed")))
+
+
+def seller_figure_issues(sellers: DataFrame, credits: DataFrame, leads: DataFrame) -> DataFrame:
+    """The three rules on a seller's credits and leads together: limit exceeded, active credit without leads, extreme conversion."""
+    known = sellers.where(F.col("seller_id").isNotNull()).select("seller_id", "credit_limit", F.lit(1).alias("_seller"))
+    figures = known.join(_credit_figures(credits), "seller_id", "left").join(_lead_figures(leads), "seller_id", "full")
+    return broken_rules(figures, "sellers", "seller_id", [limit_rule(), no_leads_rule(), conversion_rule()])
+
+
 def credit_limit_exceeded(sellers: DataFrame, credits: DataFrame) -> DataFrame:
     """Sellers whose lifetime credit of every status is strictly above their limit."""
-    sums = credits.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.sum("amount").alias("_total"))
-    rows = sellers.where(F.col("credit_limit").isNotNull()).join(sums, "seller_id").where(F.col("_total") > F.col("credit_limit"))
-    return _issues(rows, "sellers", "credit_limit_exceeded", "seller_id", "Critical",
-                   F.concat(F.lit("credit "), F.col("_total").cast("string"), F.lit(" over limit "), F.col("credit_limit").cast("string")),
-                   "seller_id")
+    return broken_rules(sellers.join(_credit_figures(credits), "seller_id"), "sellers", "seller_id", [limit_rule()])
 
 
 def active_credit_without_leads(sellers: DataFrame, credits: DataFrame, leads: DataFrame) -> DataFrame:
     """Sellers with an approved or deposit credit and no leads of any status."""
-    active = credits.where(norm_lower("status").isin(*ACTIVE_STATUSES)).select("seller_id")
-    with_leads = leads.select("seller_id").where(F.col("seller_id").isNotNull())
-    rows = sellers.join(active, "seller_id", "left_semi").join(with_leads, "seller_id", "left_anti")
-    return _issues(rows, "sellers", "active_credit_no_leads", "seller_id", "Warning",
-                   F.lit("active credit but no leads"), "seller_id")
+    figures = sellers.withColumn("_seller", F.lit(1)).join(_credit_figures(credits), "seller_id").join(_lead_figures(leads), "seller_id", "left")
+    return broken_rules(figures, "sellers", "seller_id", [no_leads_rule()])
 
 
 def conversion_extremes(leads: DataFrame, min_leads: int = 10, low: float = 0.10, high: float = 0.90) -> DataFrame:
     """Seller ids with at least ``min_leads`` leads and a confirmation rate below ``low`` or above ``high``."""
-    per = leads.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(norm_lower("status") == "confirmed").alias("_k")
-    )
-    lo, hi = F.lit(str(low)).cast("decimal(10,4)"), F.lit(str(high)).cast("decimal(10,4)")
-    n, k = F.col("_n").cast("decimal(20,0)"), F.col("_k").cast("decimal(20,0)")
-    rows = per.where((F.col("_n") >= min_leads) & ((k < lo * n) | (k > hi * n)))
-    return _issues(rows, "sellers", "conversion_extreme", "seller_id", "Info",
-                   F.concat(F.col("_k").cast("string"), F.lit(" of "), F.col("_n").cast("string"), F.lit(" leads confirmed")),
-                   "seller_id")
+    return broken_rules(_lead_figures(leads), "sellers", "seller_id", [conversion_rule(min_leads, low, high)])
 
 
 # --------------------------------------------------------------------------
 # Date rules
 # --------------------------------------------------------------------------
 
+def lead_signup_rule() -> RowRule:
+    return RowRule("lead_before_signup", "Warning", F.col("created_at") < F.col("signup_date").cast("timestamp_ntz"),
+                   F.concat(F.lit("created "), F.date_format("created_at", "yyyy-MM-dd HH:mm:ss"), F.lit(" before signup "), F.col("signup_date").cast("string")))
+
+
+def credit_signup_rule() -> RowRule:
+    return RowRule("credit_before_signup", "Warning", F.col("issue_date") < F.col("signup_date"),
+                   F.concat(F.lit("issued "), F.col("issue_date").cast("string"), F.lit(" before signup "), F.col("signup_date").cast("string")))
+
+
+def due_date_rule() -> RowRule:
+    return RowRule("due_before_issue", "Warning", F.col("due_date") < F.col("issue_date"),
+                   F.concat(F.lit("due "), F.col("due_date").cast("string"), F.lit(" before issue "), F.col("issue_date").cast("string")))
+
+
 def lead_before_signup(leads: DataFrame, sellers: DataFrame) -> DataFrame:
     """Leads created before their (known) seller's signup day."""
-    s = sellers.select("seller_id", "signup_date").where(F.col("signup_date").isNotNull())
-    rows = leads.where(F.col("created_at").isNotNull()).join(s, "seller_id").where(
-        F.col("created_at") < F.col("signup_date").cast("timestamp_ntz")
-    )
-    return _issues(rows, "leads", "lead_before_signup", "lead_id", "Warning",
-                   F.concat(F.lit("created "), F.date_format("created_at", "yyyy-MM-dd HH:mm:ss"), F.lit(" before signup "), F.col("signup_date").cast("string")),
-                   "seller_id")
+    return broken_rules(_with_parent(leads, sellers, "seller_id", "_seller", "signup_date"), "leads", "lead_id", [lead_signup_rule()])
 
 
 def credit_before_signup(credits: DataFrame, sellers: DataFrame) -> DataFrame:
     """Credits issued before their (known) seller's signup day."""
-    s = sellers.select("seller_id", "signup_date").where(F.col("signup_date").isNotNull())
-    rows = credits.where(F.col("issue_date").isNotNull()).join(s, "seller_id").where(F.col("issue_date") < F.col("signup_date"))
-    return _issues(rows, "credits", "credit_before_signup", "credit_id", "Warning",
-                   F.concat(F.lit("issued "), F.col("issue_date").cast("string"), F.lit(" before signup "), F.col("signup_date").cast("string")),
-                   "seller_id")
+    return broken_rules(_with_parent(credits, sellers, "seller_id", "_seller", "signup_date"), "credits", "credit_id", [credit_signup_rule()])
 
 
 def due_before_issue(credits: DataFrame) -> DataFrame:
     """Credits due before they were issued, unknown sellers included."""
-    rows = credits.where(F.col("due_date") < F.col("issue_date"))
-    return _issues(rows, "credits", "due_before_issue", "credit_id", "Warning",
-                   F.concat(F.lit("due "), F.col("due_date").cast("string"), F.lit(" before issue "), F.col("issue_date").cast("string")),
-                   "seller_id")
+    return broken_rules(credits, "credits", "credit_id", [due_date_rule()])
 
 
 # --------------------------------------------------------------------------
@@ -287,10 +340,20 @@ def wallet_invoice_reconciliation(
                    "seller_id")
 
 
+def amount_outlier_rule(fences: DataFrame) -> RowRule:
+    """The amount lies strictly outside ``fences``, one row with _lo and _hi."""
+    amount, bounds = F.col("amount").cast("double"), fences.select(F.struct("_lo", "_hi")).scalar()
+    return RowRule("amount_outlier", "Info", (amount < bounds.getField("_lo")) | (amount > bounds.getField("_hi")),
+                   F.concat(F.lit("amount "), F.col("amount").cast("string"), F.lit(" outside the percentile fences")))
+
+
+def _exact_fences(credits: DataFrame, low: float = 0.01, high: float = 0.99) -> DataFrame:
+    return exact_percentiles(credits, "amount", [low, high]).select(F.col("p0").alias("_lo"), F.col("p1").alias("_hi"))
+
+
 def credit_amount_outliers(credits: DataFrame, low: float = 0.01, high: float = 0.99) -> DataFrame:
     """Credits whose amount lies strictly outside the exact interpolated [low, high] percentiles."""
-    fences = exact_percentiles(credits, "amount", [low, high]).select(F.col("p0").alias("_lo"), F.col("p1").alias("_hi"))
-    return _outliers(credits, fences)
+    return broken_rules(credits, "credits", "credit_id", [amount_outlier_rule(_exact_fences(credits, low, high))])
 
 
 def credit_amount_outliers_approx(credits: DataFrame, low: float = 0.01, high: float = 0.99, accuracy: int = 100000) -> DataFrame:
@@ -307,16 +370,8 @@ def credit_amount_outliers_approx(credits: DataFrame, low: float = 0.01, high: f
     ranks = [min(int(place) + k, n - 1) for place in places for k in (0, 1)]
     near = amounts.agg(F.percentile_approx("a", [(rank + 0.5) / n for rank in ranks], accuracy).alias("v"))
     between = lambda i: F.col("v")[2 * i] + (F.col("v")[2 * i + 1] - F.col("v")[2 * i]) * F.lit(places[i] % 1)
-    return _outliers(credits, near.select(between(0).alias("_lo"), between(1).alias("_hi")))
-
-
-def _outliers(credits: DataFrame, fences: DataFrame) -> DataFrame:
-    amt = F.col("amount").cast("double")
-    bounds = fences.select(F.struct("_lo", "_hi")).scalar()
-    rows = credits.where(F.col("amount").isNotNull()).where((amt < bounds.getField("_lo")) | (amt > bounds.getField("_hi")))
-    return _issues(rows, "credits", "amount_outlier", "credit_id", "Info",
-                   F.concat(F.lit("amount "), F.col("amount").cast("string"), F.lit(" outside the percentile fences")),
-                   "seller_id")
+    fences = near.select(between(0).alias("_lo"), between(1).alias("_hi"))
+    return broken_rules(credits, "credits", "credit_id", [amount_outlier_rule(fences)])
 
 
 # --------------------------------------------------------------------------
@@ -445,8 +500,9 @@ def issue_ledger(
 
     ``sellers``, ``credits``, ``leads`` and ``invoices`` are required; a rule
     whose optional table is missing or empty contributes nothing.  ``filled``
-    may pass the already known non-empty tables.  With ``store_dir`` every
-    rule runs at once as its own job and stores its rows there (a shared
+    may pass the already known non-empty tables.  All rules on single rows of a
+    table share one pass over it.  With ``store_dir`` the
+    groups of rules run at once, each as its own job, and store their rows there (a shared
     folder); the ledger returned reads the stored rows, so its consumers do
     not run the rules again.  Without it the ledger is one lazy plan.
     """
@@ -459,39 +515,41 @@ def issue_ledger(
     items, wallet = optional("invoice_items"), optional("wallet_transactions")
     managers, seniors = optional("account_managers"), optional("senior_account_managers")
     histories = optional("credit_histories")
-    builders = []
-    if managers is not None:
-        builders.append(lambda: orphan_seller_manager(sellers, managers, check_empty=False))
-    if seniors is not None:
-        builders.append(lambda: orphan_seller_senior(sellers, seniors, check_empty=False))
-    builders += [
-        lambda: orphan_credits(credits, sellers),
-        lambda: orphan_invoices(invoices, sellers),
-        lambda: orphan_leads(leads, sellers),
-    ]
-    if wallet is not None:
-        builders.append(lambda: orphan_wallet(wallet, sellers))
-    builders += [
-        lambda: credit_limit_exceeded(sellers, credits),
-        lambda: invoice_arithmetic_errors(invoices, items),
-        lambda: lead_before_signup(leads, sellers),
-        lambda: credit_before_signup(credits, sellers),
-        lambda: due_before_issue(credits),
-    ]
-    if wallet is not None:
-        builders.append(lambda: wallet_invoice_reconciliation(wallet, invoices, items))
-    builders += [
-        lambda: credit_amount_outliers(credits),
-        lambda: active_credit_without_leads(sellers, credits, leads),
-        lambda: fee_ratio_outliers(invoices),
-        lambda: conversion_extremes(leads),
+
+    def of_sellers() -> DataFrame:
+        rows, rules = sellers, []
+        if managers is not None:
+            rows, rules = _with_parent(rows, managers, "am_id", "_manager"), [*rules, manager_rule()]
+        if seniors is not None:
+            rows, rules = _with_parent(rows, seniors, "sam_id", "_senior"), [*rules, senior_rule()]
+        return broken_rules(rows, "sellers", "seller_id", rules) if rules else empty_issues(sellers.sparkSession)
+
+    def of_credits() -> DataFrame:
+        rows = _with_parent(credits, sellers, "seller_id", "_seller", "signup_date")
+        rules = [seller_rule("Critical"), credit_signup_rule(), due_date_rule(), amount_outlier_rule(_exact_fences(credits))]
+        return broken_rules(rows, "credits", "credit_id", rules)
+
+    def of_leads() -> DataFrame:
+        rows = _with_parent(leads, sellers, "seller_id", "_seller", "signup_date")
+        return broken_rules(rows, "leads", "lead_id", [seller_rule("Critical"), lead_signup_rule()])
+
+    def of_invoices() -> DataFrame:
+        rows = _with_parent(with_invoice_total(invoices, items), sellers, "seller_id", "_seller")
+        rules = [seller_rule("Critical"), arithmetic_rule(invoices.columns), fee_ratio_rule()]
+        return broken_rules(rows, "invoices", "invoice_id", [r for r in rules if r is not None])
+
+    builders = [
+        of_sellers, of_credits, of_leads, of_invoices,
+        lambda: seller_figure_issues(sellers, credits, leads),
         lambda: credit_status_mismatch(credits, invoices, items, histories, as_of),
     ]
-    # The rules are independent plans; building them concurrently overlaps their analysis.
+    if wallet is not None:
+        builders += [lambda: orphan_wallet(wallet, sellers), lambda: wallet_invoice_reconciliation(wallet, invoices, items)]
+    # The groups of rules are independent plans; building them concurrently overlaps their analysis.
     with ThreadPoolExecutor(max_workers=8) as pool:
         parts = list(pool.map(lambda build: build(), builders))
     if store_dir is not None:
-        # One job per rule, run concurrently, each result stored; the ledger is their union.
+        # One job per group of rules, run concurrently, each result stored; the ledger is their union.
         def materialise(indexed):
             i, part = indexed
             path = f"{store_dir.rstrip('/')}/rule-{i:02d}"

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from credence.functions.columns import DEFAULT_AS_OF
 from credence.operators import quality as Q
-from credence.session import work_dir
-from credence.sources.tables import Dataset, read_table, require_tables
+from credence.session import RECOMMENDED_CONF, work_dir
+from credence.sources.tables import Dataset, export_table, read_table, require_tables
 
 
 def _t(spark: SparkSession, folder: str):
@@ -151,9 +152,11 @@ def _ledger(spark: SparkSession, folder: str, min_severity: str = "Info", as_of=
 
 
 def quality_validation_run(spark: SparkSession, folder: str, min_severity: str = "Info", as_of=DEFAULT_AS_OF) -> DataFrame:
-    """All seventeen rules as one issue ledger at or above ``min_severity``."""
-    _, ledger = _ledger(spark, folder, min_severity, as_of)
-    return Q.public(ledger)
+    """All seventeen rules as one issue ledger at or above ``min_severity``.
+
+    The ledger, the scorecard and the issue summary are also written as CSV under the work folder.
+    """
+    return _validate(spark, folder, work_dir(spark, "quality_validation_run"), min_severity, as_of)[1]
 
 
 def quality_scorecard(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -187,6 +190,17 @@ def seller_issue_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     return Q.seller_issue_profile(ledger, tables["sellers"])
 
 
+def _validate(spark: SparkSession, folder: str, out_dir: str, min_severity: str, as_of) -> tuple[dict[str, str], DataFrame]:
+    """Run the rules once, write the three outputs, and return their paths and the filtered ledger."""
+    tables, full = _ledger(spark, folder, "Info", as_of)
+    filtered = full.where(Q.severity_rank("severity") >= Q.SEVERITY_ORDER.index(min_severity))
+    outputs = {"issues": Q.public(filtered), "scorecard": Q.quality_scorecard(tables, full), "summary": Q.issue_summary(filtered)}
+    paths = {name: os.path.join(out_dir, f"{name}_csv") for name in outputs}
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        list(pool.map(lambda name: export_table(outputs[name], paths[name]), outputs))
+    return paths, Q.public(filtered)
+
+
 def run_validation(
     spark: SparkSession, folder: str, out_dir: str, min_severity: str = "Info", as_of=DEFAULT_AS_OF
 ) -> dict[str, str]:
@@ -195,33 +209,20 @@ def run_validation(
 
     Returns the output paths.
     """
-    tables, full = _ledger(spark, folder, "Info", as_of)
-    threshold = Q.SEVERITY_ORDER.index(min_severity)
-    filtered = full.where(Q.severity_rank("severity") >= threshold)
-    paths = {
-        "issues": os.path.join(out_dir, "issues_csv"),
-        "scorecard": os.path.join(out_dir, "scorecard_csv"),
-        "summary": os.path.join(out_dir, "summary_csv"),
-    }
-    Q.public(filtered).write.mode("overwrite").option("header", True).csv(paths["issues"])
-    Q.quality_scorecard(tables, full).write.mode("overwrite").option("header", True).csv(paths["scorecard"])
-    Q.issue_summary(filtered).write.mode("overwrite").option("header", True).csv(paths["summary"])
-    return paths
+    return _validate(spark, folder, out_dir, min_severity, as_of)[0]
 
 
 def main(argv: list[str] | None = None) -> None:
     """Command line: data folder, output folder and minimum severity."""
     import argparse
 
-    from credence.session import build_session
-
     parser = argparse.ArgumentParser(description="Run the data-quality rules over a data folder.")
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
     parser.add_argument("--min-severity", default="Info", choices=list(Q.SEVERITY_ORDER))
     parser.add_argument("--as-of", default=DEFAULT_AS_OF)
     args = parser.parse_args(argv)
-    spark = build_session()
+    spark = SparkSession.builder.config(map=RECOMMENDED_CONF).getOrCreate()
     paths = run_validation(spark, args.data_dir, args.out_dir, args.min_severity, args.as_of)
     for name, path in paths.items():
         print(f"{name}: {path}")

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 import shutil
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
+from credence.operators.quality import issue_ledger
 from credence.plans import validation
+from credence.session import work_dir
+from credence.sources.tables import Dataset
 from tests.conftest import data_root
 
 
@@ -51,3 +57,21 @@ def test_empty_optional_table_skips_its_rules(spark, tmp_path):
             shutil.copyfile(path, target)
     issues = {r.issue for r in validation.quality_validation_run(spark, str(folder)).select("issue").distinct().collect()}
     assert "invalid_am_id" not in issues and "invalid_sam_id" in issues
+
+
+def test_each_table_is_read_once_for_its_row_rules(spark):
+    tables = Dataset(spark, str(data_root() / "sf0.001"))
+    plan = issue_ledger(tables)._jdf.queryExecution().optimizedPlan().toString()
+    reads = Counter(re.findall(r"Relation \[(\w+)#", plan))
+    # Leads and sellers also count per seller; credits also have their fences and the status rule, with its windows.
+    assert reads["lead_id"] == 2
+    assert reads["transaction_id"] == 2
+
+
+def test_the_job_leaves_its_three_outputs(spark):
+    folder = str(data_root() / "sf0.001")
+    ledger = validation.quality_validation_run(spark, folder, "Critical")
+    newest = max(Path(work_dir(spark, "x")).parents[1].glob("quality_validation_run/*"), key=os.path.getmtime)
+    assert sorted(p.name for p in newest.iterdir()) == ["issues_csv", "scorecard_csv", "summary_csv"]
+    written = spark.read.option("header", True).csv(str(newest / "issues_csv"))
+    assert written.count() == ledger.count() > 0 and written.columns == ledger.columns
