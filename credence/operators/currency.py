@@ -79,6 +79,13 @@ def _rates_for_join(rates: DataFrame, as_of) -> DataFrame:
     return broadcast_if_bounded(latest, RATE_BROADCAST_MAX_ROWS)
 
 
+def with_base_rate(df: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF, currency: str = "currency") -> DataFrame:
+    """``df`` with ``base_rate``: the latest rate from each row's currency to the base currency, 1 when there is none."""
+    to_base = _rates_for_join(rates, as_of).where(F.col("_to") == BASE_CURRENCY).select("_from", "_rate")
+    joined = df.join(to_base, norm_currency(currency) == F.col("_from"), "left")
+    return joined.select(*df.columns, F.coalesce("_rate", F.lit(1)).cast("decimal(12,6)").alias("base_rate"))
+
+
 def converted_credit_amounts(credits: DataFrame, sellers: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each credit of a known seller in every currency its own converts to (2 dp, halves up)."""
     c = credits.select("credit_id", "seller_id", "amount", norm_currency("currency").alias("currency"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from credence.functions.columns import DEFAULT_AS_OF
 from credence.operators import analytics as A
+from credence.operators import lifecycle
 from credence.sources.tables import read_table
 
 
@@ -174,3 +175,14 @@ def credit_chat_activity(spark: SparkSession, folder: str) -> DataFrame:
     from credence.operators.conversations import credit_chat_activity as activity
 
     return activity(read_table(spark, folder, "credit_chat"))
+
+
+def credit_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status each credit went through and the time it spent there."""
+    return lifecycle.credit_status_timeline(read_table(spark, folder, "credit_histories"))
+
+
+def credit_repayment_aging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What is repaid, owed and overdue of every granted credit, settled oldest first with the repayments on invoices."""
+    t = _reader(spark, folder)
+    return lifecycle.credit_repayment_aging(t("credits"), t("invoices"), t("exchange_rates"), as_of)
