@@ -12,7 +12,7 @@ from credence.llm.near_duplicates import near_duplicates
 from credence.llm.near_vectors import near_duplicate_vectors
 from credence.llm.personal_data import FIXED, find_personal_data
 from credence.llm.quality_rules import MAX_FITTING_ROWS, judge_quality
-from credence.llm.resampling import resample
+from credence.llm.resampling import MAX_TARGET_ROWS, resample
 from credence.llm.sharding import assign_shards
 from credence.llm.tokens import encode_texts, read_model
 from credence.llm.toxicity import MAX_TRAINING_ROWS, judge_toxicity
@@ -23,7 +23,7 @@ def labelled_texts(spark: SparkSession, folder: str, label: str, rows: int, cond
     """(text, label) of ``rows`` labelled documents at most, chosen by a hash of their id."""
     labels = read_table(spark, folder, "labels").where(condition).where(f"{label} is not null").select("doc_id", label)
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", label).limit(rows)
-    return read_table(spark, folder, "documents").join(F.broadcast(chosen), "doc_id").select("text", label)
+    return read_table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", label)
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,10 +47,9 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Importance resampling towards the documents labelled as good, drawing the share of them among the labels."""
-    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    share = labels.agg(F.avg("quality")).first()[0] or 0.0
-    docs = read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
-    return resample(docs, "quality = 1", share).withColumnRenamed("id", "doc_id")
+    share = read_table(spark, folder, "labels").agg(F.avg("quality")).first()[0] or 0.0
+    good = labelled_texts(spark, folder, "quality", MAX_TARGET_ROWS, "quality = 1")
+    return resample(read_table(spark, folder, "documents"), good, share).withColumnRenamed("id", "doc_id")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,8 @@ from credence.llm.storage import stored
 from credence.llm.words import Texts, mix, pieces
 
 BUCKETS = 10_000
+# Target texts that its model is estimated from, at most.
+MAX_TARGET_ROWS = 20_000
 
 # Letters and digits of ASCII, and every byte of a longer UTF-8 character.
 _WORD_BYTES = np.array([chr(b).isalnum() and b < 128 or b >= 128 for b in range(256)])
@@ -39,16 +41,21 @@ def ngram_buckets(batch: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per task, how often each bucket occurs in all texts and in the target's texts."""
-    counts = np.zeros((2, BUCKETS), np.int64)
+    """Per task, how often each bucket occurs in all texts."""
+    counts = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for first, texts in pieces(batch.column("text")):
-            text, bucket = ngram_buckets(Texts.of(texts))
-            target = batch.column("target").slice(first, len(texts)).to_numpy(zero_copy_only=False).astype(bool)
-            counts[0] += np.bincount(bucket, minlength=BUCKETS)
-            counts[1] += np.bincount(bucket[target[text]], minlength=BUCKETS)
-    seen = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])], ["bucket", "raw", "target"])
+        for _, texts in pieces(batch.column("text")):
+            counts += np.bincount(ngram_buckets(Texts.of(texts))[1], minlength=BUCKETS)
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["bucket", "n"])
+
+
+def count_ngrams(texts: DataFrame) -> np.ndarray:
+    """Occurrences of each bucket in the column ``text``."""
+    counted = texts.select("text").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    return counts
 
 
 def _weigh(log_ratio: np.ndarray):
@@ -86,9 +93,9 @@ def kth_largest(keys: DataFrame, k: int, bins: int = 1024) -> float | None:
 
 
 def resample(
-    docs: DataFrame, is_target: str, share: float, seed: int = 0, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, target: DataFrame, share: float, seed: int = 0, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Draw documents that resemble those for which the SQL condition ``is_target`` holds.
+    """Draw documents that resemble the texts of ``target`` (column text).
 
     Returns one row per input row: ``id``, ``log_weight`` (log-probability under
     the target's model minus that under the model of all texts), ``key``
@@ -97,18 +104,13 @@ def resample(
     have equal keys and stay or go together. Null and empty texts have a
     log-weight of 0. Without target texts every document weighs the same.
     """
-    rows = docs.select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(F.expr(is_target), F.lit(False)).alias("target"),
-        F.xxhash64(F.lit(seed), id_column, text_column).alias("draw"),
-    )
-    counts = rows.select("text", "target").mapInArrow(_count, "bucket long, raw long, target long")
-    counts = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(F.lit(seed), id_column, text_column).alias("draw"))
+    raw, wanted = count_ngrams(rows), count_ngrams(target)
     log_ratio = np.zeros(BUCKETS)
-    raw, target = counts["raw"].to_numpy(), counts["target"].to_numpy()
-    if target.sum():
-        log_ratio[counts["bucket"].to_numpy()] = np.log((target + 1) / (target.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
+    if wanted.any():
+        log_ratio = np.where(raw > 0, np.log((wanted + 1) / (wanted.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS)), 0.0)
     id_type = rows.schema["id"].dataType.simpleString()
-    weighed = rows.select("id", "text", "draw").mapInArrow(_weigh(log_ratio), f"id {id_type}, draw long, log_weight double")
+    weighed = rows.mapInArrow(_weigh(log_ratio), f"id {id_type}, draw long, log_weight double")
     uniform = (F.shiftrightunsigned("draw", 11) + 0.5) / float(1 << 53)
     weighed = stored(weighed.select("id", "log_weight", (F.col("log_weight") - F.log(-F.log(uniform))).alias("key")), "weighed-documents")
     least = kth_largest(weighed, round(share * weighed.count()))
