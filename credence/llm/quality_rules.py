@@ -22,6 +22,8 @@ FEATURES = 1 << 16
 GRAM_SIZES = (3, 5)
 # Labelled rows that take part in fitting, at most.
 MAX_FITTING_ROWS = 2000
+# Text that is taken apart at once; its features need about 150 times as much memory.
+PIECE_BYTES = 1 << 18
 
 _SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 
@@ -72,25 +74,23 @@ def fit_quality_model(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, ste
     Both classes weigh the same while fitting. With only one class present every
     text gets that class's probability.
     """
-    row, feature, value = [], [], []
-    for first, part in pieces(texts):
+    found = []
+    for first, part in pieces(texts, PIECE_BYTES):
         for text, slot in features(Texts.of(part)):
             pair, count = np.unique(text * FEATURES + slot, return_counts=True)
             size = np.bincount(text, minlength=len(part))
-            row.append((pair // FEATURES + first).astype(np.int32))
-            feature.append((pair % FEATURES).astype(np.int32))
-            value.append((count / size[pair // FEATURES]).astype(np.float32))
+            found.append(((pair // FEATURES + first).astype(np.int32), (pair % FEATURES).astype(np.int32), (count / size[pair // FEATURES]).astype(np.float32)))
     labels = np.asarray(labels, float)
     if len(np.unique(labels)) < 2:
         return QualityModel(np.zeros(FEATURES), 0.0, 8.0 if labels.sum() or not len(labels) else -8.0)
-    row, feature, value = map(np.concatenate, (row, feature, value))
     held = np.arange(len(labels)) % 5 == 0
     importance = np.where(labels == 1, 0.5 / max(1, labels[~held].sum()), 0.5 / max(1, (1 - labels[~held]).sum())) * ~held
     weights, mean, spread = np.zeros(FEATURES), np.zeros(FEATURES), np.zeros(FEATURES)
-    score = lambda: np.bincount(row, weights[feature] * value, len(labels))
+    # Part by part, so that no step needs another copy of all features.
+    score = lambda: sum(np.bincount(row, weights[feature] * value, len(labels)) for row, feature, value in found)
     for step in range(1, steps + 1):
         miss = (sigmoid(score()) - labels) * importance
-        slope = np.bincount(feature, miss[row] * value, FEATURES) + 1e-7 * weights
+        slope = sum(np.bincount(feature, miss[row] * value, FEATURES) for row, feature, value in found) + 1e-7 * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         weights -= 0.5 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
     return QualityModel(weights, *_calibrate(score()[held], labels[held]))
@@ -167,7 +167,7 @@ def judge_quality(
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in pieces(batch.column(text_column)):
+            for first, texts in pieces(batch.column(text_column), PIECE_BYTES):
                 parsed = Texts.of(texts)
                 found = text_statistics(parsed)
                 failed = (found["n_words"] < min_words) | (100 * found["n_repeat_words"] > max_repeated_percent * found["n_words"])

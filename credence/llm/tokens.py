@@ -13,16 +13,20 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from credence.llm.words import pieces
+
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, UNKNOWN, BYTE = 1, 4, 2, 6
-# Texts that a worker encodes at once, and words that it remembers.
-BATCH_CHARS = 1 << 20
+# Text that a worker encodes at once, words that the library encodes at once, and words that a worker remembers.
+BATCH_BYTES = 1 << 18
+NEW_WORDS = 10_000
 KNOWN_WORDS = 200_000
 
 _WORD = re.compile(" *[^ ]+| +")
@@ -39,15 +43,15 @@ def build_tokenizer(model: bytes) -> Tokenizer:
     """The tokenizers-library twin of a serialised SentencePiece model (unigram or BPE)."""
     proto = sentencepiece_model_pb2.ModelProto()
     proto.ParseFromString(model)
-    pieces, trainer, rules = list(proto.pieces), proto.trainer_spec, proto.normalizer_spec
-    unknown = next(i for i, p in enumerate(pieces) if p.type == UNKNOWN)
+    vocabulary, trainer, rules = list(proto.pieces), proto.trainer_spec, proto.normalizer_spec
+    unknown = next(i for i, p in enumerate(vocabulary) if p.type == UNKNOWN)
     if trainer.model_type == UNIGRAM:
         # The library finds every piece in a text, so those that stand for no text get names that texts do not have.
-        named = [(p.piece if p.type in (NORMAL, USER_DEFINED, BYTE) else f"\x00{i}\x00", p.score) for i, p in enumerate(pieces)]
+        named = [(p.piece if p.type in (NORMAL, USER_DEFINED, BYTE) else f"\x00{i}\x00", p.score) for i, p in enumerate(vocabulary)]
         core = models.Unigram(named, unk_id=unknown, byte_fallback=trainer.byte_fallback)
     elif trainer.model_type == BPE:
-        vocabulary = {p.piece: i for i, p in enumerate(pieces)}
-        core = models.BPE(vocabulary, _merges(pieces), unk_token=pieces[unknown].piece, fuse_unk=True, byte_fallback=trainer.byte_fallback)
+        numbers = {p.piece: i for i, p in enumerate(vocabulary)}
+        core = models.BPE(numbers, _merges(vocabulary), unk_token=vocabulary[unknown].piece, fuse_unk=True, byte_fallback=trainer.byte_fallback)
     else:
         raise ValueError(f"neither a unigram nor a BPE model: type {trainer.model_type}")
     tokenizer = Tokenizer(core)
@@ -59,7 +63,7 @@ def build_tokenizer(model: bytes) -> Tokenizer:
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
     # A text that spells the name of a byte piece is cut, so that the piece is not found there.
     splits = [pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "isolated")] if trainer.model_type == UNIGRAM else []
-    if not any(MARKER in p.piece.lstrip(MARKER) for p in pieces):
+    if not any(MARKER in p.piece.lstrip(MARKER) for p in vocabulary):
         # No piece crosses from a word to the next marker, so words can be encoded, and remembered, one by one.
         splits.append(pre_tokenizers.Split(Regex(f"{MARKER}*[^{MARKER}]+|{MARKER}+"), "isolated"))
     if splits:
@@ -72,12 +76,12 @@ def build_tokenizer(model: bytes) -> Tokenizer:
 def verify_parity(model: bytes) -> None:
     """Encode and decode lines made of the whole vocabulary, and some unusual texts, with both libraries."""
     processor, tokenizer, encoder = SentencePieceProcessor(model_proto=model), build_tokenizer(model), Encoder(model)
-    pieces = [processor.id_to_piece(i).replace(MARKER, " ") for i in range(processor.get_piece_size())]
-    lines = ["".join(pieces[i : i + 50]) for i in range(0, len(pieces), 50)]
+    names = [processor.id_to_piece(i).replace(MARKER, " ") for i in range(processor.get_piece_size())]
+    lines = ["".join(names[i : i + 50]) for i in range(0, len(names), 50)]
     lines += ["", " ", "  two  spaces ", "tab\tand\nline", "\N{SNOWMAN}\N{GRINNING FACE} e\N{COMBINING ACUTE ACCENT}", "<s> </s> <unk> <0x0A>", "aaaaaaaa" * 9]
     for line, expected in zip(lines, processor.encode(lines, num_threads=1)):
         got = tokenizer.encode(line, add_special_tokens=False)
-        if expected != got.ids or expected != encoder.encode([line])[0][0]:
+        if expected != got.ids or expected != encoder.encode([line])[0][0].as_py():
             raise ValueError(f"the rebuilt tokenizer encodes {line[:80]!r} differently")
         if processor.decode(expected) != tokenizer.decode(got.ids, skip_special_tokens=False):
             raise ValueError(f"the rebuilt tokenizer decodes {line[:80]!r} differently")
@@ -102,23 +106,41 @@ class Encoder:
         self.words = build_tokenizer(model)
         self.words.normalizer = normalizers.Replace(" ", MARKER)
         self.words.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()])
-        self.ids: dict[str, list[int]] = {}
-        self.changed: set[str] = set()
-
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words by number; the ids of word i are ids[ends[i - 1] : ends[i]]."""
+        self.known: dict[str, int] = {}
+        self.ids, self.ends, self.changed = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, bool)
+
+    def _learn(self, words: list[str]) -> None:
+        encoded = [e.ids for e in self.words.encode_batch_fast(words, add_special_tokens=False)]
+        changed = [a != b for a, b in zip(words, self.words.decode_batch(encoded, skip_special_tokens=False))]
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(encoded), np.int32)]
+        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in encoded])]
+        self.changed = np.r_[self.changed, np.array(changed, bool)]
+
+    def encode(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
+        """Token ids of each text, and whether they decode to it."""
         if not self.by_word or any(MARKER in t for t in texts):
             ids = [e.ids for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
-            return ids, [a == b for a, b in zip(texts, self.whole.decode_batch(ids, skip_special_tokens=False))]
+            same = [a == b for a, b in zip(texts, self.whole.decode_batch(ids, skip_special_tokens=False))]
+            return pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())
         split = [_WORD.findall(self.prefix + t) if t else [] for t in texts]
-        words = set(chain.from_iterable(split))
-        if len(self.ids) > KNOWN_WORDS:
-            self.ids, self.changed = {}, set()
-        new = list(words - self.ids.keys())
-        ids = [e.ids for e in self.words.encode_batch_fast(new, add_special_tokens=False)]
-        self.ids.update(zip(new, ids))
-        self.changed.update(a for a, b in zip(new, self.words.decode_batch(ids, skip_special_tokens=False)) if a != b)
-        known = self.ids.__getitem__
-        return [list(chain.from_iterable(map(known, s))) for s in split], [self.changed.isdisjoint(s) for s in split]
+        words = list(chain.from_iterable(split))
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        new = list(set(words) - self.known.keys())
+        for start in range(0, len(new), NEW_WORDS):
+            self._learn(new[start : start + NEW_WORDS])
+        number = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        sizes = self.ends[number + 1] - self.ends[number]
+        before = np.r_[0, np.cumsum(sizes)]
+        ids = self.ids[np.repeat(self.ends[number] - before[:-1], sizes) + np.arange(before[-1])]
+        upto = np.r_[0, np.cumsum([len(s) for s in split], dtype=np.int64)]
+        changed = np.r_[0, np.cumsum(self.changed[number])][upto]
+        return pa.ListArray.from_arrays(pa.array(before[upto], pa.int32()), pa.array(ids)), pa.array(changed[1:] == changed[:-1])
 
 
 @lru_cache(maxsize=2)
@@ -127,16 +149,6 @@ def _worker_encoder(model: bytes, threads: int) -> Encoder:
     return Encoder(model)
 
 
-def _parts(sizes: list[int]) -> Iterator[slice]:
-    start = total = 0
-    for i, size in enumerate(sizes):
-        if total + size > BATCH_CHARS and i > start:
-            yield slice(start, i)
-            start, total = i, 0
-        total += size
-    yield slice(start, len(sizes))
-
-
 def task_cores(spark: SparkSession) -> int:
     """Cores that each task of the session may use."""
     return int(spark.conf.get("spark.task.cpus", "1"))
@@ -157,11 +169,9 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", threa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(model, threads)
         for batch in batches:
-            texts = [t or "" for t in batch.column(text_column).to_pylist()]
-            for part in _parts([len(t) for t in texts]):
-                ids, same = encoder.encode(texts[part])
-                rows = batch.slice(part.start, len(ids))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(same)], [*batch.schema.names, "tokens", "lossless"])
+            for first, texts in pieces(batch.column(text_column), BATCH_BYTES):
+                rows = batch.slice(first, len(texts))
+                yield pa.RecordBatch.from_arrays([*rows.columns, *encoder.encode(texts.to_pylist())], [*batch.schema.names, "tokens", "lossless"])
 
     columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
     return docs.mapInArrow(run, f"{columns}tokens array<int>, lossless boolean")
