@@ -207,7 +207,8 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     dropped = found.join(first, "group").where("not kept or text_key <> first").select("id", "text_key").distinct()
     repeated = found.where("kept").groupBy("id", "text_key").agg(F.count("*").alias("n")).where("n > 1").select("id", "text_key")
     same = lambda other: docs[id_column].eqNullSafe(other["id"]) & (F.xxhash64(docs[text_column]) == other["text_key"])
-    dropped, repeated = stored(dropped, "dropped-documents"), stored(repeated, "repeated-rows")
+    # Texts stay where they are as long as the keys may be sent to them.
+    dropped, repeated = (broadcast_if_bounded(stored(keys, name), MAX_BROADCAST_KEYS) for keys, name in ((dropped, "dropped-documents"), (repeated, "repeated-rows")))
     kept = docs.join(dropped, same(dropped), "left_anti")
     if repeated.isEmpty():
         return kept
