@@ -1,5 +1,7 @@
 """Main text of pages that a test builds from a known text."""
 
+import time
+
 from credence.llm.html_text import Page, extract_main_text
 
 
@@ -52,3 +54,35 @@ def test_parts_of_the_article_named_like_clutter():
     source = f"""<body><article><p>{long}</p><section id="discussion"><h2 id="search">Search</h2><p>{long}</p></section><div class="form-validation">{long}</div>
     <div class="share">Share this</div><div class="related">{f'<a href="/">{long}</a>'}</div></article><div class="sidebar">{long}</div></body>"""
     assert Page(source).text([]) == f"{long} Search {long} {long}"
+
+
+def test_clutter_inside_the_article():
+    long, other = ("running text " * 40).strip(), "Something else is said here. " * 30
+    clutter = [f'<div id="comments"><p>{other}</p></div>', f'<div class="cookie-notice">{other}</div>', f'<section class="advert">{other}</section>', f'<div class="sidebar">{other}</div>']
+    for block in [*clutter, "".join(clutter)]:
+        for source in (f"<article><p>{long}</p>{block}<p>End.</p></article>", f"<main><div>{long}{block}End.</div></main>", f"<body><p>{long}</p>{block}<p>End.</p></body>"):
+            assert Page(source).text([]) == f"{long} End.", source
+    assert Page(f'<body><div class="has-sidebar"><h1>Head</h1><p>{long}</p>{clutter[0]}</div></body>').text([]) == f"Head {long}"
+    assert Page(f'<body><div class="comment-body"><p>{long}</p></div>Today</body>').text([]) == long
+    assert Page(f'<article>{long}<div class="section" id="comments"><p>{long}</p></div></article>').text([]) == f"{long} {long}"
+
+
+def test_text_repeated_on_the_pages_of_a_host_is_a_notice(spark):
+    notice, part = "Our terms have changed, please read them. " * 10, "What follows from the results is open. " * 10
+    rows = [(i, "https://a.example/", f'<article>{f"story {i} " * 40}<div class="notice">{notice}</div><div class="discussion">{i} {part}</div></article>') for i in range(4)]
+    rows += [(9, "https://b.example/", rows[0][2])] * 4
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 8
+    for r in found:
+        assert (notice.strip() in r.text) == (r.id == 9) and part.strip() in r.text
+
+
+def test_badly_nested_pages_take_linear_time():
+    for source in ("<div><b>" * 50_000 + "</i></p>" * 100_000, "<div>" * 100_000 + "text" + "</span>" * 100_000, "<a <a " * 200_000, "<p>" + "<i>" * 100_000 + "</b>" * 100_000):
+        start = time.process_time()
+        Page(source).text([])
+        assert time.process_time() - start < 5
+
+
+def test_cells_of_nested_tables():
+    assert Page("<table><tr><td>a<table><tr><td>b<td>c</table>d<td>e</table>").text([]) == "a b c d e"
