@@ -107,7 +107,7 @@ def _sums_by_currency(df: DataFrame, keys: Sequence[str], amount: str, currency:
     return (
         df.where(F.col(amount).isNotNull())
         .groupBy(*keys, norm_currency(currency).alias("currency"))
-        .agg(F.sum(amount).cast("decimal(20,2)").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(amount).cast("decimal(25,2)").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     )
 
 
@@ -115,7 +115,7 @@ def _convert(sums: DataFrame, r: DataFrame, target) -> DataFrame:
     """Attach the rate from ``currency`` to ``target`` (a column), 1 when missing, and the converted sum."""
     j = sums.join(r, (sums["currency"] == r["_from"]) & (target == r["_to"]), "left")
     return j.withColumn("_fallback", F.col("_rate").isNull()).withColumn(
-        "_conv", (F.col("_sum") * F.coalesce(F.col("_rate"), F.lit(1).cast("decimal(12,6)"))).cast("decimal(33,8)")
+        "_conv", F.col("_sum") * F.coalesce(F.col("_rate"), F.lit(1).cast("decimal(12,6)"))
     )
 
 
@@ -177,7 +177,7 @@ def _seller_conversions(credits: DataFrame, sellers: DataFrame, rates: DataFrame
     sums = (
         credits.where(F.col("seller_id").isNotNull())
         .groupBy("seller_id", norm_currency("currency").alias("currency"))
-        .agg(F.sum("amount").cast("decimal(20,2)").alias("_sum"), F.count("amount").alias("_n"))
+        .agg(F.sum("amount").cast("decimal(25,2)").alias("_sum"), F.count("amount").alias("_n"))
     )
     return _convert(sums.join(s, "seller_id"), r, F.col("preferred_currency"))
 

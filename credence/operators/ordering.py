@@ -5,132 +5,71 @@ a window without ``partitionBy`` pulls all rows into one task.  Both stop
 scaling once the input outgrows one executor.  The helpers here keep the
 work distributed:
 
-* ``exact_percentiles`` reduces the column to (value, count) pairs with a
-  partial aggregate, range-partitions those pairs, numbers them inside each
-  range and adds per-range offsets computed from a tiny per-partition count.
-* ``dense_row_ids`` numbers rows 1..n from per-input-split counts and offsets,
-  with no shuffle of the rows at all.
+* ``exact_percentiles`` counts values in ranges and narrows the ranges that hold
+  the wanted positions, so nothing is sorted.
+* ``stored_row_ids`` numbers rows by file and place in the file.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Parts into which a range of values is divided at a time.
+RANGE_PARTS = 4096
+# Larger values do not count: the width of their range would not be finite.
+LARGEST_VALUE = 1e300
 
-def _partition_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-# Up to this many distinct values, one task may hold the (value, count) histogram.
-LOCAL_HISTOGRAM_MAX_VALUES = 1_000_000
-
-
-def _distributed_spans(spark, hist: DataFrame) -> DataFrame:
-    """(v, first_pos, last_pos) of every distinct value without a single-partition step."""
-    ranged = hist.repartitionByRange(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))), "v").withColumn(
-        "pid", F.spark_partition_id()
-    )
-    # Offsets and in-range positions must see the same range partitioning.  Within one
-    # query Spark reuses that exchange; a session that turns reuse off gets the ranged
-    # histogram materialised once in the checkpoint folder instead.
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        from credence.session import ensure_checkpoint_dir
-
-        ensure_checkpoint_dir(spark)
-        ranged = ranged.checkpoint()
-    in_part = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("cum_in", F.sum("cnt").over(in_part))
-    # Offsets: one row per range partition, so the window below is tiny.
-    part_sizes = ranged.groupBy("pid").agg(F.sum("cnt").alias("size"))
-    offsets = part_sizes.withColumn(
-        "offset", F.coalesce(F.sum("size").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("pid", "offset")
-    # Each distinct value covers sorted positions [end - cnt, end - 1].
-    return ranged.join(F.broadcast(offsets), "pid").select(
-        "v",
-        (F.col("offset") + F.col("cum_in") - F.col("cnt")).alias("first_pos"),
-        (F.col("offset") + F.col("cum_in") - 1).alias("last_pos"),
-    )
-
-
-def exact_percentiles(
-    df: DataFrame, column: str, probabilities: Sequence[float], local_max_values: int = LOCAL_HISTOGRAM_MAX_VALUES
-) -> DataFrame:
+
+def exact_percentiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> DataFrame:
     """One row with ``p0, p1, ...``: linearly interpolated percentiles of ``column``.
 
-    Position ``p x (n - 1)`` of the sorted non-NULL values, counting from 0,
-    interpolated between its two neighbours.  All columns are DOUBLE; with no
-    values they are NULL.
+    Position ``p x (n - 1)`` of the sorted values, counting from 0, interpolated
+    between its two neighbours.  NULL, NaN and infinite values do not count.  All
+    columns are DOUBLE; with no values they are NULL.
 
-    The column is first reduced to (value, count) pairs.  When a bounded count
-    proves there are at most ``local_max_values`` distinct values, one ordered
-    window over those pairs gives every value's sorted positions; otherwise the
-    pairs are range-partitioned and numbered per range plus per-range offsets
-    (``_distributed_spans``).  Both paths interpolate the same way.
+    ``df`` is read once for its bounds and once for each narrowing (two or three for amounts
+    of money, six at most for doubles of any kind), so a costly frame should be materialised before.
     """
-    spark = df.sparkSession
-    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
-    total = hist.agg(F.sum("cnt").alias("n"))
-    if hist.limit(local_max_values + 1).count() <= local_max_values:
-        # Proven small: one ordered pass over the (value, count) pairs gives each value's positions.
-        running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ends = hist.withColumn("_end", F.sum("cnt").over(running))
-        spans = ends.select("v", (F.col("_end") - F.col("cnt")).alias("first_pos"), (F.col("_end") - 1).alias("last_pos"))
-    else:
-        spans = _distributed_spans(spark, hist)
-    wanted_rows = [(i, float(p)) for i, p in enumerate(probabilities)]
-    wanted = spark.createDataFrame(wanted_rows, "i int, p double").select(
-        "i",
-        (F.col("p") * (total.scalar() - 1)).alias("pos"),
-    ).select(
-        "i",
-        F.floor("pos").cast("long").alias("lo_pos"),
-        F.ceil("pos").cast("long").alias("hi_pos"),
-        (F.col("pos") - F.floor("pos")).alias("frac"),
-    )
-    lo = spans.alias("s").join(
-        F.broadcast(wanted.alias("w")),
-        (F.col("w.lo_pos") >= F.col("s.first_pos")) & (F.col("w.lo_pos") <= F.col("s.last_pos")),
-    ).select(F.col("w.i").alias("i"), F.col("s.v").cast("double").alias("lo_v"))
-    hi = spans.alias("s").join(
-        F.broadcast(wanted.alias("w")),
-        (F.col("w.hi_pos") >= F.col("s.first_pos")) & (F.col("w.hi_pos") <= F.col("s.last_pos")),
-    ).select(F.col("w.i").alias("i"), F.col("s.v").cast("double").alias("hi_v"))
-    picked = (
-        wanted.join(lo, "i", "left")
-        .join(hi, "i", "left")
-        .select("i", (F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac")).alias("q"))
-    )
-    row = picked.groupBy().agg(
-        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"p{i}") for i in range(len(probabilities))]
-    )
-    return row
-
-
-def dense_row_ids(df: DataFrame, id_col: str = "row_id") -> DataFrame:
-    """Add ``id_col`` numbering the rows 1..n, each once.
-
-    Each input split is counted, the per-split counts get running offsets (one
-    row per split), and a row's id is its split offset plus its place in the
-    split.  The rows never move, and rereading the same stored files yields
-    the same ids.
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.abs("v") <= LARGEST_VALUE)
+    count, least, most = values.agg(F.count("v"), F.min("v"), F.max("v")).first()
+    places = [p * (count - 1) for p in probabilities] if count else []
+    at = values_at(values, {f(place) for place in places for f in (math.floor, math.ceil)}, least, most)
+    row = [at[math.floor(x)] + (at[math.ceil(x)] - at[math.floor(x)]) * (x - math.floor(x)) for x in places]
+    schema = ", ".join(f"p{i} double" for i in range(len(probabilities)))
+    return df.sparkSession.createDataFrame([tuple(row or [None] * len(probabilities))], schema)
+
+
+def values_at(values: DataFrame, positions: set[int], least: float, most: float) -> dict[int, float]:
+    """The values at ``positions`` of the sorted column ``v``, which lies between ``least`` and ``most``.
+
+    Each pass counts the values in equal parts of every range that holds a wanted position and goes on
+    with the parts that hold one, until a part has a single value, however many rows share it.
     """
-    tagged = df.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
-    offsets = counts.select(
-        "_pid",
-        "_base",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-    )
-    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
-        id_col, (F.col("_offset") + (F.col("_mid") - F.col("_base")) + 1).cast("long")
-    )
-    return out.select(id_col, *df.columns)
+    found: dict[int, float] = {}
+    ranges = [(least, most, 0, positions)] if positions else []  # bounds, position of the first value, wanted positions
+    while ranges:
+        found |= {position: low for low, high, _, wanted in ranges if low == high for position in wanted}
+        ranges = [r for r in ranges if r[0] < r[1]]
+        if not ranges:
+            break
+        part = F.lit(None).cast("int")
+        for i, (low, high, _, _) in enumerate(ranges):
+            inside = F.least(F.floor((F.col("v") - low) / (high - low) * RANGE_PARTS), F.lit(RANGE_PARTS - 1))
+            part = F.when(F.col("v").between(low, high), inside.cast("int") + i * RANGE_PARTS).otherwise(part)
+        counted = values.select("v", part.alias("part")).where("part is not null").groupBy("part")
+        parts = sorted(counted.agg(F.count("v").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect())
+        narrower = []
+        for i, (_, _, first, wanted) in enumerate(ranges):
+            for _, n, low, high in (p for p in parts if p.part // RANGE_PARTS == i):
+                if here := {position for position in wanted if first <= position < first + n}:
+                    narrower.append((low, high, first, here))
+                first += n
+        ranges = narrower
+    return found
 
 
 def stored_row_ids(df: DataFrame, id_col: str = "row_id") -> DataFrame:
@@ -144,11 +83,3 @@ def stored_row_ids(df: DataFrame, id_col: str = "row_id") -> DataFrame:
     offsets = offsets.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = placed.join(offsets, "_file").withColumn(id_col, (F.col("_offset") + F.col("_place") + 1).cast("long"))
     return numbered.select(id_col, *df.columns)
-
-
-def assign_surrogate_key(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Give a keyless table a surrogate key: its own ``id`` column when the source has one,
-    otherwise dense row ids.  The key identifies rows; it is never used to merge batches."""
-    if "id" in df.columns and name not in df.columns:
-        return df.withColumnRenamed("id", name).select(name, *[c for c in df.columns if c != "id"])
-    return dense_row_ids(df, name)

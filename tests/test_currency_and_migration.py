@@ -186,3 +186,12 @@ def test_generic_totals_on_invoice_sales(spark):
     assert row.total == Decimal("31.65") and row.rows == 2 and row.fallback_rows == 0
     got = {r.currency: (r.total_in_currency, r.total_in_base) for r in X.totals_by_currency(inv, _rates(spark), amount="sales_amount").collect()}
     assert got == {"SAR": (Decimal("100.00"), Decimal("26.65")), "USD": (Decimal("5.00"), Decimal("5.00"))}
+
+
+def test_totals_beyond_eighteen_digits(spark):
+    credits = spark.range(300).selectExpr("id as credit_id", "1L as seller_id", "cast('9000000000000000.01' as decimal(18,2)) as amount", "'EUR' as currency")
+    rates = spark.sql("select 1L as rate_id, 'EUR' as from_currency, 'USD' as to_currency, cast(1.5 as decimal(12,6)) as rate, date'2023-01-01' as effective_date, timestamp_ntz'2023-01-01' as created_at")
+    total = Decimal("9000000000000000.01") * 300
+    assert X.total_credits_in_usd(credits, rates).first().total_usd == total * Decimal("1.5")
+    found = X.credit_totals_by_currency(credits, rates).first()
+    assert (found.total_in_currency, found.total_in_usd) == (total, total * Decimal("1.5"))
