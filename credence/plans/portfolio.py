@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from credence.functions.columns import DEFAULT_AS_OF
 from credence.operators import analytics as A
-from credence.operators import lifecycle
+from credence.operators import lifecycle, repayment_risk
 from credence.sources.tables import read_table
 
 
@@ -186,3 +186,11 @@ def credit_repayment_aging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     """What is repaid, owed and overdue of every granted credit, settled oldest first with the repayments on invoices."""
     t = _reader(spark, folder)
     return lifecycle.credit_repayment_aging(t("credits"), t("invoices"), t("exchange_rates"), as_of)
+
+
+def late_repayment_model(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The risk of late repayment for every open credit, learned from the credits that were due before."""
+    t = _reader(spark, folder)
+    return repayment_risk.open_credit_risk(
+        t("credits"), t("sellers"), t("leads"), t("invoices"), t("wallet_transactions"), t("exchange_rates"), as_of
+    )
