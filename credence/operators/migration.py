@@ -2,9 +2,8 @@
 
 The migration gives five tables a filled currency column.  It writes the
 migrated tables as unpublished snapshots, verifies row counts and defaults
-against them, and switches the published pointers only when every check
-passes; otherwise the pre-migration snapshots stay (or become again) the
-published tables.
+against them, and switches all tables at once only when every check
+passes; otherwise the pre-migration snapshots stay the published tables.
 """
 
 from __future__ import annotations
@@ -185,8 +184,9 @@ REPORT_DDL = (
 
 
 def migrate_currency(spark: SparkSession, tables: Mapping[str, DataFrame], store_root: str, default: str = BASE_CURRENCY) -> DataFrame:
-    """Snapshot, migrate, verify and publish the five tables; restore the snapshots on failure.
+    """Snapshot, migrate and verify the five tables, then publish all of them in one step.
 
+    If a check fails or the run stops before that step, all five stay as they were.
     Returns one report row per table.  The published tables are read with
     ``SnapshotStore(spark, store_root).read(name)``.
     """
@@ -208,9 +208,8 @@ def migrate_currency(spark: SparkSession, tables: Mapping[str, DataFrame], store
         ).collect()[0]
         stats.append((n, int(before), int(after_stats["rows"]), int(after_stats["nulls"])))
     ok = all(b == a and nulls == 0 for _, b, a, nulls in stats)
-    for n in MIGRATED_TABLES:
-        # Publish the migrated snapshot, or keep (restore) the pre-migration one.
-        store.publish(n, after_paths[n] if ok else before_paths[n])
+    if ok:
+        store.publish_together(after_paths)
     rows = [(n, b, a, "PASS" if b == a else "FAIL", nulls, ok) for n, b, a, nulls in stats]
     return spark.createDataFrame(rows, REPORT_DDL)
 

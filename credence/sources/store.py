@@ -4,7 +4,8 @@ Each table of a store lives under ``<root>/<table>/``.  Every write goes to
 a new ``snapshot-<n>`` folder; only after Spark committed it does a new small
 ``_CURRENT-<n>`` file name it, or several folders of which the table consists.  Readers follow the highest of these files and
 none is ever deleted, so a write or a switch that stops at any point leaves the
-table as it was, and the previous snapshot stays available for restore.  File operations go through Hadoop's FileSystem API
+table as it was, and the previous snapshot stays available for restore.  Tables that must
+change together are named by one ``_TABLES-<n>`` file of the store instead.  File operations go through Hadoop's FileSystem API
 and work on any storage Spark can write to.
 """
 
@@ -12,11 +13,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 POINTER = "_CURRENT-"
+TOGETHER = "_TABLES-"
 SCHEMA = "_SCHEMA"
 # Folders that one table may consist of before they are merged.
 MAX_FOLDERS = 50
@@ -32,29 +35,44 @@ class SnapshotStore:
         self._fs = self._Path(self.root).getFileSystem(self._conf)
 
     # -- pointer files -------------------------------------------------------
-    def _pointers(self, table: str) -> list[int]:
-        """Numbers of the table's pointer files, ascending."""
-        base = self._Path(f"{self.root}/{table}")
+    def _last(self, folder: str, prefix: str) -> int:
+        """The highest number of the files in ``folder`` that are named by ``prefix`` and a number; -1 without any."""
+        base = self._Path(folder)
         if not self._fs.exists(base):
-            return []
+            return -1
         names = [status.getPath().getName() for status in self._fs.listStatus(base)]
-        return sorted(int(n[len(POINTER):]) for n in names if n.startswith(POINTER) and n[len(POINTER):].isdigit())
+        return max((int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()), default=-1)
+
+    def _together(self) -> dict[str, list]:
+        """Number and folders of each table as of the last switch of several tables."""
+        last = self._last(self.root, TOGETHER)
+        return json.loads(self._read_text(self._Path(f"{self.root}/{TOGETHER}{last:06d}"))) if last >= 0 else {}
 
-    def _pointer(self, table: str, number: int):
-        return self._Path(f"{self.root}/{table}/{POINTER}{number:06d}")
+    def _newest(self, table: str) -> tuple[int, str | None]:
+        """Number and folders of what was published last, by the table's own files or with other tables."""
+        own = self._last(f"{self.root}/{table}", POINTER)
+        number, path = self._together().get(table, (-1, None))
+        return (own, self._read_text(self._Path(f"{self.root}/{table}/{POINTER}{own:06d}"))) if own > number else (number, path)
 
     def current(self, table: str) -> str | None:
         """Folder of the published snapshot of ``table``, or None; a table of several folders has a line for each."""
-        numbers = self._pointers(table)
-        return self._read_text(self._pointer(table, numbers[-1])) if numbers else None
+        return self._newest(table)[1]
 
     def publish(self, table: str, path: str) -> None:
         """Point ``table`` at ``path``: a complete pointer file gets the next number by a rename."""
-        target = self._pointer(table, max(self._pointers(table), default=-1) + 1)
-        written = self._Path(f"{self.root}/{table}/_{uuid.uuid4().hex}.tmp")
-        self._write_text(written, path)
-        if not self._fs.rename(written, target):
-            raise RuntimeError(f"another writer published {table} at the same time")
+        self._put(f"{self.root}/{table}", f"{POINTER}{self._newest(table)[0] + 1:06d}", path)
+
+    def publish_together(self, paths: Mapping[str, str]) -> None:
+        """Point every table of ``paths`` at its folder in one step: readers find all of them switched or none."""
+        switched = {table: [self._newest(table)[0] + 1, path] for table, path in paths.items()}
+        self._put(self.root, f"{TOGETHER}{self._last(self.root, TOGETHER) + 1:06d}", json.dumps(self._together() | switched))
+
+    def _put(self, folder: str, name: str, text: str) -> None:
+        """A new file that is complete as soon as it has its name."""
+        written = self._Path(f"{folder}/_{uuid.uuid4().hex}.tmp")
+        self._write_text(written, text)
+        if not self._fs.rename(written, self._Path(f"{folder}/{name}")):
+            raise RuntimeError(f"another writer published {folder}/{name} at the same time")
 
     # -- snapshots -----------------------------------------------------------
     def _next_snapshot(self, table: str) -> str:

@@ -1,11 +1,11 @@
 """Streaming form of the credit batch merge.
 
-Landing files are read as a file stream, one file per micro-batch.  Each
-micro-batch is merged into the current credits state with the batch-merge
-rules and the result is written as a new snapshot; the snapshot pointer only
-moves after the write committed.  The state keeps, per credit, the version
-``(arrived_at, source_file, line_no)`` of the landing row that last set it,
-and a batch row is applied only when its version is newer.  Redelivering a
+Landing files are read as a file stream, one file per micro-batch.  The rows
+of a micro-batch that win by the batch-merge rules are appended to a table of
+changes, so what is written follows the file and not the size of credits.  Each
+change has the version ``(arrived_at, source_file, line_no)`` of its landing row.
+Readers apply the newest change of each credit to the stored credits; once the
+changes have grown to a share of these, they are merged into them.  Redelivering a
 file, replaying a micro-batch after a crash or applying files out of order
 therefore never changes the final table, which equals the batch merge over
 all files.
@@ -22,10 +22,13 @@ from pyspark.sql.types import StructType
 from credence.functions.joins import broadcast_if_bounded
 from credence.operators import incremental as E
 from credence.sources.schemas import CREDIT_UPDATES_DDL
-from credence.sources.store import SnapshotStore
+from credence.sources.store import MAX_FOLDERS, SnapshotStore
 
 VERSION_COLUMNS = ("_arrived_at", "_source_file", "_line_no")
 STATE_TABLE = "credits"
+CHANGES_TABLE = "credit-changes"
+# Changes are merged into the credits when they have this share of their rows, looked at whenever the folders are full.
+MERGE_SHARE = 0.25
 
 
 def _version(prefix: str = "") -> "F.Column":
@@ -42,18 +45,20 @@ def initial_state(credits: DataFrame) -> DataFrame:
     )
 
 
-# A landing file's winning rows up to this size are broadcast against the state.
+# Changed credits up to this number are broadcast against the state.
 INCOMING_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def apply_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """The state after one landing batch: newer winning rows replace the six values of their key.
+def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """The state with the six values of each credit's newest change, where that is newer than the stored row.
 
-    The batch is small next to the state: it is broadcast (after a size check),
-    the state is scanned for the keys it shares with the batch, and keys new
-    to the state are appended, so the state itself is never shuffled.
+    The changes are few next to the state: they are broadcast (after a size check),
+    the state is scanned for the keys it shares with them, and keys new
+    to the state are appended, so the state itself is never shuffled.  Applying
+    changes that the state has already alters nothing.
     """
-    winners = E.winning_credit_rows(batch)
+    newest = changes.groupBy("credit_id").agg(F.max(F.struct(*VERSION_COLUMNS, *E.CREDIT_VALUE_COLUMNS)).alias("_newest"))
+    winners = newest.select("credit_id", "_newest.*")
     incoming = broadcast_if_bounded(
         winners.select(
             "credit_id", F.lit(True).alias("_in"), *[F.col(c).alias(f"n_{c}") for c in E.CREDIT_VALUE_COLUMNS],
@@ -82,14 +87,24 @@ def _process(spark: SparkSession, state_root: str, credits_path: str):
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         if store.current(STATE_TABLE) is None:
             store.write(STATE_TABLE, initial_state(spark.read.parquet(credits_path)))
-        state = store.read(STATE_TABLE)
         quarantine = os.path.join(state_root, "quarantine", f"batch-{batch_id:06d}")
         E.quarantine_credit_updates(batch_df).write.mode("overwrite").parquet(quarantine)
-        store.write(STATE_TABLE, apply_batch(state, batch_df), sort_within=["credit_id"])
+        winners = E.winning_credit_rows(batch_df).select("credit_id", *E.CREDIT_VALUE_COLUMNS, *VERSION_COLUMNS)
+        folders = (store.current(CHANGES_TABLE) or "").splitlines()
+        if len(folders) >= MAX_FOLDERS and store.read(CHANGES_TABLE).count() >= MERGE_SHARE * store.read(STATE_TABLE).count():
+            merged = store.write(STATE_TABLE, _current_state(store), publish=False, sort_within=["credit_id"])
+            store.publish_together({STATE_TABLE: merged, CHANGES_TABLE: store.write(CHANGES_TABLE, winners, publish=False)})
+        else:
+            store.append(CHANGES_TABLE, winners)
 
     return handle
 
 
+def _current_state(store: SnapshotStore) -> DataFrame:
+    state, changes = store.read(STATE_TABLE), store.read(CHANGES_TABLE)
+    return state if changes is None else apply_changes(state, changes)
+
+
 def run_credit_upsert_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -123,5 +138,4 @@ def run_credit_upsert_stream(
 
 def current_credits(spark: SparkSession, state_root: str) -> DataFrame:
     """The credits table as the stream left it."""
-    state = SnapshotStore(spark, state_root).read(STATE_TABLE)
-    return state.select(*E.CREDIT_COLUMNS)
+    return _current_state(SnapshotStore(spark, state_root)).select(*E.CREDIT_COLUMNS)

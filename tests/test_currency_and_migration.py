@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from credence.operators import currency as X
@@ -195,3 +196,23 @@ def test_totals_beyond_eighteen_digits(spark):
     assert X.total_credits_in_usd(credits, rates).first().total_usd == total * Decimal("1.5")
     found = X.credit_totals_by_currency(credits, rates).first()
     assert (found.total_in_currency, found.total_in_usd) == (total, total * Decimal("1.5"))
+
+
+def test_tables_switch_together_or_not_at_all(spark, tmp_path, monkeypatch):
+    store = SnapshotStore(spark, str(tmp_path / "s"))
+    seen = lambda: [store.read(n).first()[0] for n in ("a", "b", "c")]
+    version = lambda n: spark.range(n, n + 1)
+    for n in ("a", "b", "c"):
+        store.write(n, version(1))
+    new = {n: store.write(n, version(2), publish=False) for n in ("a", "b")}
+    write = store._write_text
+    monkeypatch.setattr(store, "_write_text", lambda path, text: write(path, text[:10]) or 1 / 0)  # stops within the file
+    with pytest.raises(ZeroDivisionError):
+        store.publish_together(new)
+    assert seen() == [1, 1, 1]
+    monkeypatch.undo()
+    store.publish_together(new)
+    assert seen() == [2, 2, 1]
+    store.write("a", version(3))
+    store.publish_together({"c": store.write("c", version(4), publish=False)})
+    assert seen() == [3, 2, 4]

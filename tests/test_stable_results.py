@@ -10,7 +10,7 @@ from credence.operators.quality import credit_amount_outliers_approx
 from credence.sources.store import SnapshotStore
 
 
-@pytest.mark.parametrize("step", ["_write_text", "_pointer"])
+@pytest.mark.parametrize("step", ["_write_text", "_put"])
 def test_interrupted_publish_keeps_the_table(spark, tmp_path, monkeypatch, step):
     store = SnapshotStore(spark, str(tmp_path / "store"))
     store.write("t", spark.range(3))

@@ -57,6 +57,21 @@ def test_upsert_stream_equals_batch_merge(spark, tmp_path):
     _same(streamed, batch.select(*E.CREDIT_COLUMNS))
 
 
+def test_upsert_stream_writes_changes_and_merges_them_in_time(spark, tmp_path, monkeypatch):
+    updates = spark.read.parquet(os.path.join(FOLDER, "credit_updates.parquet")).distinct()
+    files = _files(updates, ["line_no", "source_file"], 6, str(tmp_path / "staged"))
+    credits_path = os.path.join(FOLDER, "credits.parquet")
+    batch = loading.apply_credit_batch(spark, updates, spark.read.parquet(credits_path), str(tmp_path / "batch")).select(*E.CREDIT_COLUMNS)
+    monkeypatch.setattr(credit_upsert, "MERGE_SHARE", 0.0)
+    for most, snapshots in ((50, 1), (2, 3)):
+        monkeypatch.setattr(credit_upsert, "MAX_FOLDERS", most)
+        landing, state, ckpt = (str(tmp_path / f"{d}{most}") for d in ("landing", "state", "ckpt"))
+        _deliver(files, landing, 0)
+        credit_upsert.run_credit_upsert_stream(spark, landing, credits_path, state, ckpt)
+        assert len(glob.glob(os.path.join(state, "credits", "snapshot-*"))) == snapshots
+        _same(credit_upsert.current_credits(spark, state), batch)
+
+
 def test_currency_mix_stream_equals_batch_counts(spark, tmp_path):
     credits = spark.read.parquet(os.path.join(FOLDER, "credits.parquet"))
     files = _files(credits, ["credit_id"], 3, str(tmp_path / "staged"))
