@@ -1,14 +1,15 @@
-"""Requested wallet transactions: which are accepted, and booking each of them once."""
+"""Wallet transactions: which requested ones are accepted, booking each once, and payouts held against invoices."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from credence.functions.columns import BASE_CURRENCY, CURRENCIES, empty_to_null
+from credence.functions.columns import BASE_CURRENCY, CURRENCIES, DEFAULT_AS_OF, date_literal, empty_to_null, norm_lower
 from credence.operators.incremental import parse_amount, parse_int
+from credence.operators.quality import with_invoice_total
 from credence.sources.store import SnapshotStore
 
 WALLET_COLUMNS = ("transaction_id", "seller_id", "type", "amount", "created_at", "currency")
@@ -64,3 +65,31 @@ def book_wallet_requests(store: SnapshotStore, requests: DataFrame, sellers: Dat
     if not accepted.isEmpty():
         store.append("wallet_transactions", accepted)
     return decisions
+
+
+def payout_gap_periods(wallet: DataFrame, invoices: DataFrame, items: DataFrame | None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """For each seller the unbroken runs of weeks in which its payouts disagreed with its invoices.
+
+    Weeks begin on Sunday; those that ended before ``as_of`` count. At the end of a week all payouts so far are held
+    against all invoices whose period ended before the week. The ``gap`` is open if it is more than 0.01 and more than half
+    a percent of what was due. It only changes in weeks with a movement, so one row per such week describes the
+    weeks up to the next one too, and no calendar of weeks is built. Rows without seller or date are left out, missing amounts count 0.
+    """
+    sunday = lambda day: F.date_sub(day, F.dayofweek(day) - 1)
+    end = F.col("period_end").cast("date")
+    due = with_invoice_total(invoices, items).select("seller_id", F.date_add(sunday(end), 7).alias("week"), F.col("invoice_total").alias("due"))
+    paid = wallet.where(norm_lower("type") == "invoice_payout").select("seller_id", sunday(F.col("created_at").cast("date")).alias("week"), F.col("amount").alias("paid"))
+    over = sunday(date_literal(as_of))  # the first week that does not count
+    moved = due.unionByName(paid, allowMissingColumns=True).where(F.col("seller_id").isNotNull() & (F.col("week") < over))
+    weekly = moved.groupBy("seller_id", "week").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in ("due", "paid")])
+
+    in_time = Window.partitionBy("seller_id").orderBy("week")
+    so_far = weekly.select("seller_id", "week", F.coalesce(F.lead("week").over(in_time), over).alias("next"), *[F.sum(c).over(in_time).cast("decimal(28,2)").alias(c) for c in ("due", "paid")])
+    gaps = so_far.withColumn("gap", (F.col("paid") - F.col("due")).cast("decimal(28,2)"))
+    gaps = gaps.withColumn("open", (F.col("due") > 0) & (F.abs("gap") > F.expr("0.01")) & (F.abs("gap") * 200 > F.col("due")))
+    begins = F.col("open") & ~F.coalesce(F.lag("open").over(in_time), F.lit(False))
+    runs = gaps.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(in_time)).where("open").groupBy("seller_id", "run").agg(
+        F.min("week").alias("first_week"), F.date_sub(F.max("next"), 7).alias("last_week"), F.min_by("gap", "week").alias("first_gap"), F.max_by("gap", "week").alias("last_gap"),
+    )
+    weeks = (F.date_diff("last_week", "first_week") / 7 + 1).cast("long")
+    return runs.select("seller_id", "first_week", "last_week", weeks.alias("weeks"), "first_gap", "last_gap", (F.col("last_week") == F.date_sub(over, 7)).alias("ongoing"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from credence.functions.columns import DEFAULT_AS_OF
 from credence.operators import quality as Q
+from credence.operators import wallet
 from credence.session import RECOMMENDED_CONF, work_dir
 from credence.sources.tables import Dataset, export_table, read_table, require_tables
 
@@ -95,6 +96,12 @@ def wallet_invoice_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     return Q.public(Q.wallet_invoice_reconciliation(t("wallet_transactions"), t("invoices"), t("invoice_items")))
 
 
+def payout_gap_periods(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Since when, and for how many weeks, each seller's payouts have disagreed with its invoices."""
+    t = _t(spark, folder)
+    return wallet.payout_gap_periods(t("wallet_transactions"), t("invoices"), t("invoice_items"), as_of)
+
+
 def credit_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Issue rows for credits outside the exact 1st-99th percentile of amounts."""
     return Q.public(Q.credit_amount_outliers(read_table(spark, folder, "credits")))

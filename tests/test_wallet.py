@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from credence.operators.wallet import book_wallet_requests, wallet_intake
+from credence.operators.wallet import book_wallet_requests, payout_gap_periods, wallet_intake
 from credence.sources.store import MAX_FOLDERS, SnapshotStore
 
 REQUESTS = "transaction_id string, seller_id string, type string, amount string, currency string, source_file string, line_no bigint, arrived_at timestamp_ntz"
@@ -62,3 +62,17 @@ def test_appended_folders_are_merged(spark, tmp_path):
     assert len(store.current("t").splitlines()) == MAX_FOLDERS
     store.append("t", one)
     assert len(store.current("t").splitlines()) == 1 and store.read("t").count() == MAX_FOLDERS + 1
+
+
+def test_gap_opens_closes_and_lasts_without_movement(spark):
+    day = lambda month, n: dt.date(2025, month, n)
+    # Sundays: 5, 12, 19 and 26 January, 2 February. An invoice is due from the Sunday after its period.
+    invoices = [(1, day(1, 4), 100), (1, day(1, 18), 100), (2, day(1, 4), 100), (3, day(1, 4), -5), (None, day(1, 4), 9), (4, None, 9), (4, day(2, 8), 9)]
+    paid = [(1, day(1, 11), 100, " Invoice_Payout"), (1, day(2, 2), 100, "invoice_payout"), (2, day(1, 12), 99, "invoice_payout"), (2, day(1, 12), 1, "topup"), (2, day(1, 20), None, "invoice_payout")]
+    invoices = spark.createDataFrame([(s, d, Decimal(x)) for s, d, x in invoices], "seller_id long, period_end date, total decimal(18,2)")
+    wallet = spark.createDataFrame([(s, d, x and Decimal(x), t) for s, d, x, t in paid], "seller_id long, created_at date, amount decimal(18,2), type string")
+    found = payout_gap_periods(wallet, invoices, None, day(2, 9))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, day(1, 19), day(1, 26), 2, -100, -100, False), (2, day(1, 5), day(2, 2), 5, -100, -1, True),
+    ]
+    assert payout_gap_periods(wallet.limit(0), invoices.limit(0), None).count() == 0
