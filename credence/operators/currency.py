@@ -370,14 +370,15 @@ def parse_request_amount(c) -> "F.Column":
     return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$"), text.cast("decimal(18,2)"))
 
 
-def credit_intake(requests: DataFrame, credits: DataFrame, sellers: DataFrame, mode: str = "default") -> DataFrame:
-    """Accept or reject new credit requests from the landing batch.
+def judged_requests(requests: DataFrame, credits: DataFrame, sellers: DataFrame, mode: str = "default") -> DataFrame:
+    """The new credit requests of the landing batch as typed rows, with the check that each fails, if any.
 
     A request is a batch line whose integer credit_id is not stored yet.  A
     missing currency takes the seller's preferred currency (``default``),
     is rejected (``strict``) or becomes USD (``legacy``).  The first failing
     check names the rejection: bad_request, unknown_seller,
-    missing_currency, unknown_currency.
+    missing_currency, unknown_currency.  ``_chosen`` is the request's currency,
+    ``_pref`` its seller's.
     """
     if mode not in ("default", "strict", "legacy"):
         raise ValueError(f"unknown intake mode {mode}")
@@ -391,6 +392,7 @@ def credit_intake(requests: DataFrame, credits: DataFrame, sellers: DataFrame, m
         F.when(cid_text.rlike(r"^-?[0-9]+$"), cid_text.try_cast("long")).alias("_cid"),
         F.when(sid_text.rlike(r"^-?[0-9]+$"), sid_text.try_cast("long")).alias("_sid"),
         parse_request_amount("amount").alias("_amount"),
+        empty_to_null("due_date").alias("_due"),
         F.upper(empty_to_null("currency")).alias("_cur"),
     ).where(F.col("_cid").isNotNull())
     fresh = parsed.join(credits.select(F.col("credit_id").alias("_cid")), "_cid", "left_anti")
@@ -408,7 +410,12 @@ def credit_intake(requests: DataFrame, credits: DataFrame, sellers: DataFrame, m
         .when(chosen.isNull(), "missing_currency")
         .when(~chosen.isin(*CURRENCIES), "unknown_currency")
     )
-    j = j.withColumn("reject_reason", reason).withColumn("_chosen", chosen)
+    return j.withColumn("reject_reason", reason).withColumn("_chosen", chosen)
+
+
+def credit_intake(requests: DataFrame, credits: DataFrame, sellers: DataFrame, mode: str = "default") -> DataFrame:
+    """Accept or reject each new credit request of the landing batch, as ``judged_requests`` finds."""
+    j = judged_requests(requests, credits, sellers, mode)
     accepted = F.col("reject_reason").isNull()
     return j.select(
         "source_file",
@@ -422,6 +429,11 @@ def credit_intake(requests: DataFrame, credits: DataFrame, sellers: DataFrame, m
     )
 
 
+def in_preferred_currency(df: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``df`` with ``amount_in_preferred``: amount converted from currency to preferred_currency (a missing rate as 1)."""
+    converted = _convert(df.withColumn("_sum", F.col("amount")), _rates_for_join(rates, as_of), F.col("preferred_currency"))
+    return converted.select(*df.columns, F.col("_conv").cast(CONVERTED).alias("amount_in_preferred"))
+
 
 def seller_open_exposure(credits: DataFrame, sellers: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per seller with open credit: approved and deposit credit in the preferred currency against the limit.

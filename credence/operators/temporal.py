@@ -19,6 +19,8 @@ composite (entity, day) key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,12 +65,14 @@ def prefix_sums_before(
 
     Returns (key, day, sum_before) with 0 where no event precedes the day.
     """
-    per_day = events.where(F.col(day).isNotNull()).groupBy(key, day).agg(F.sum(amount).alias("_amt"))
-    amt_type = per_day.schema["_amt"].dataType
+    return prefix_totals_before(probes, events, key, day, [amount]).withColumnRenamed(amount, "sum_before")
+
+
+def prefix_totals_before(probes: DataFrame, events: DataFrame, key: str, day: str, amounts: Sequence[str]) -> DataFrame:
+    """As ``prefix_sums_before`` for several amounts at once; each sum is returned under its amount's name."""
+    per_day = events.where(F.col(day).isNotNull()).groupBy(key, day).agg(*[F.sum(a).alias(a) for a in amounts])
     probe_days = probes.select(key, day).where(F.col(key).isNotNull() & F.col(day).isNotNull()).distinct()
-    both = per_day.select(key, day, F.lit(1).alias("_kind"), "_amt").unionByName(
-        probe_days.select(key, day, F.lit(0).alias("_kind"), F.lit(None).cast(amt_type).alias("_amt"))
-    )
+    both = per_day.withColumn("_kind", F.lit(1)).unionByName(probe_days.withColumn("_kind", F.lit(0)), allowMissingColumns=True)
     # Walking days upwards, a probe sorts before events on its own day, so its
     # running sum holds only strictly earlier days.
     w = (
@@ -76,7 +80,6 @@ def prefix_sums_before(
         .orderBy(F.col(day).asc(), F.col("_kind").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    walked = both.withColumn("_run", F.sum("_amt").over(w))
-    return walked.where(F.col("_kind") == 0).select(
-        key, day, F.coalesce(F.col("_run"), F.lit(0).cast(amt_type)).alias("sum_before")
-    )
+    walked = both.select(key, day, "_kind", *[F.sum(a).over(w).alias(a) for a in amounts])
+    totals = [F.coalesce(F.col(a), F.lit(0)).cast(per_day.schema[a].dataType).alias(a) for a in amounts]
+    return walked.where(F.col("_kind") == 0).select(key, day, *totals)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.operators import incremental as E
+from credence.operators.credit_limits import issue_within_limits
 from credence.operators.ordering import stored_row_ids
 from credence.operators.wallet import book_wallet_requests
 from credence.plans.table_loads import load_tables
@@ -93,6 +94,17 @@ def wallet_intake(spark: SparkSession, folder: str) -> DataFrame:
     return book_wallet_requests(store, t("wallet_requests"), t("sellers"))
 
 
+def credit_limit_approval(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide the new credit requests of ``folder`` within the sellers' limits, and issue the approved ones in a store of their own.
+
+    The store starts with the credits table where it lies; only new credits are written.
+    """
+    t = _t(spark, folder)
+    store = SnapshotStore(spark, work_dir(spark, "credit_limit_approval"))
+    store.publish("credits", table_path(folder, "credits"))
+    return issue_within_limits(store, t("credit_updates"), t("sellers"), t("exchange_rates"))
+
+
 # --------------------------------------------------------------------------
 # Warnings, keyless tables, surrogate ids, conformance, layout
 # --------------------------------------------------------------------------

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from credence.functions.columns import DEFAULT_AS_OF
 from credence.operators import analytics as A
-from credence.operators import lifecycle, repayment_risk
+from credence.operators import lifecycle, market_history, repayment_risk
+from credence.session import work_dir
+from credence.sources.store import SnapshotStore
 from credence.sources.tables import read_table
 
 
@@ -158,8 +160,6 @@ def portfolio_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole analysis run written as one JSON-lines report under the work folder, returned as stored."""
     import os
 
-    from credence.session import work_dir
-
     path = write_portfolio_report(spark, folder, os.path.join(work_dir(spark, "portfolio_analysis_report"), "report"))
     return spark.read.schema(REPORT_DDL).json(path)
 
@@ -194,3 +194,21 @@ def late_repayment_model(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     return repayment_risk.open_credit_risk(
         t("credits"), t("sellers"), t("leads"), t("invoices"), t("wallet_transactions"), t("exchange_rates"), as_of
     )
+
+
+def repayment_curves(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The share of credit repaid after each month, per market and month of issue."""
+    t = _reader(spark, folder)
+    return lifecycle.repayment_curves(t("credits"), t("sellers"), t("credit_histories"), t("exchange_rates"), as_of)
+
+
+def credit_lead_uplift(spark: SparkSession, folder: str, days: int = 30, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Confirmed leads in the ``days`` before and after each granted credit, per market."""
+    t = _reader(spark, folder)
+    return lifecycle.credit_lead_uplift(t("credits"), t("leads"), t("sellers"), days, as_of)
+
+
+def market_daily_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily activity of every market, written as a table for dashboards and returned as stored."""
+    tables = {name: read_table(spark, folder, name) for name in (*market_history.FACT_DAYS, "sellers", "exchange_rates")}
+    return market_history.refresh_market_history(SnapshotStore(spark, work_dir(spark, "market_daily_history")), tables)

@@ -1,11 +1,11 @@
-"""Status periods and repayment of credits, by hand and against a plain loop."""
+"""Status periods, repayment and leads of credits, by hand and against a plain loop."""
 
 import datetime as dt
 import random
 from collections import defaultdict
 from decimal import Decimal
 
-from credence.operators.lifecycle import credit_repayment_aging, credit_status_timeline
+from credence.operators.lifecycle import credit_lead_uplift, credit_repayment_aging, credit_status_timeline, repayment_curves
 
 CREDITS = "credit_id bigint, seller_id bigint, amount decimal(18,2), issue_date date, due_date date, status string, currency string"
 INVOICES = "seller_id bigint, period_end date, credits_due decimal(18,2), currency string"
@@ -56,3 +56,38 @@ def test_repayments_settle_the_oldest_credit_first(spark):
     found = credit_repayment_aging(spark.createDataFrame(credits, CREDITS), spark.createDataFrame(invoices, INVOICES), spark.createDataFrame(rates, RATES))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert {t for _, t in found.dtypes if t.startswith("decimal")} == {"decimal(38,8)"}
+
+
+SELLERS = "seller_id bigint, market string, signup_date date"
+
+
+def test_curve_runs_through_months_without_repayment(spark):
+    issued = lambda month: dt.date(2025, month, 31 if month in (8, 10) else 1)
+    credits = [
+        (1, 1, Decimal(10), issued(8), None, "paid", "EUR"), (2, 1, Decimal(30), issued(8), None, "approved", None), (3, 1, Decimal(7), issued(8), None, "paid", None),
+        (4, 9, Decimal(7), issued(10), None, "paid", None), (5, 1, Decimal(7), issued(12), None, "deposit", None), (6, 1, Decimal(0), issued(9), None, "paid", None),
+        (7, 1, Decimal(10), issued(8), None, "deposit", None),
+    ]
+    events = [(1, " Paid", dt.datetime(2025, 10, 31, 23)), (1, "paid", dt.datetime(2025, 11, 2)), (2, "new", at(1)), (7, "paid", at(1)), (3, "paid", None)]
+    frame = spark.createDataFrame
+    found = repayment_curves(
+        frame(credits, CREDITS), frame([(1, " ksa", None)], SELLERS), frame(events + events, "credit_id bigint, status string, changed_at timestamp_ntz"),
+        frame([("EUR", "USD", Decimal(2), dt.date(2025, 1, 1))], RATES),
+    )
+    august, october = dt.date(2025, 8, 1), dt.date(2025, 10, 1)
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[1:3]) == [
+        ("KSA", august, 0, 3, 60, 1, 10, 10 / 60, 1), ("KSA", august, 1, 3, 60, 1, 10, 10 / 60, 1), ("KSA", august, 2, 3, 60, 2, 30, 0.5, 1),
+        ("KSA", august, 3, 3, 60, 2, 30, 0.5, 1), (None, october, 0, 0, 0, 0, 0, None, 1), (None, october, 1, 0, 0, 0, 0, None, 1),
+    ]
+
+
+def test_leads_before_and_after_each_credit(spark):
+    frame, day = spark.createDataFrame, lambda n: dt.date(2025, 3, n)
+    # With periods of two days: sellers 1 and 2 sell in one market, seller 3 signed up too late.
+    credits = [(1, 1, None, day(5), None, "paid", None), (2, 1, None, day(5), None, "deposit", None), (3, 2, None, day(8), None, "paid", None), (4, 2, None, day(9), None, "paid", None),
+               (5, 3, None, day(5), None, "paid", None), (6, 1, None, None, None, "paid", None), (7, 4, None, day(5), None, "paid", None), (8, 1, None, day(5), None, "new", None)]
+    sellers = [(1, "ksa", day(3)), (2, "KSA ", day(1)), (3, "KSA", day(4)), (4, None, day(1))]
+    leads = [(1, at(2, 59), "confirmed", 9), (1, at(3), " Confirmed", 1), (1, at(5), "confirmed", 2), (1, at(6), "confirmed", None), (1, at(7), "confirmed", 9), (1, at(6), "new", 9), (2, at(7), "confirmed", 4)]
+    leads = frame([(s, t, st, None if a is None else Decimal(a)) for s, t, st, a in leads], "seller_id bigint, created_at timestamp_ntz, status string, amount decimal(18,2)")
+    found = credit_lead_uplift(frame(credits, CREDITS), leads, frame(sellers, SELLERS), days=2, as_of=day(10))
+    assert sorted(map(tuple, found.collect()), key=str) == [("KSA", 3, 3, 4, 6, 4, 2, 4 / 3 - 1), (None, 1, 0, 0, 0, 0, 0, None)]
