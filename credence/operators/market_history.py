@@ -49,11 +49,11 @@ def market_daily_history(tables: Mapping[str, DataFrame], days: DataFrame | None
     seller, day and currency before they meet sellers and rates. With ``days`` (a column day) only those are computed.
     """
     parts = None
+    # The outer bounds reach the scans, so files and row groups of other times are not read.
+    first, last = (None, None) if days is None else days.agg(F.min("day"), F.max("day")).first()
     for table, date in FACT_DAYS.items():
         facts = tables[table].where(F.col(date).isNotNull())
         if days is not None:
-            # The outer bounds reach the scan, so files and row groups of other times are not read.
-            first, last = days.agg(F.min("day"), F.max("day")).first()
             facts = facts.where((F.col(date) >= F.lit(first)) & (F.col(date) < F.date_add(F.lit(last), 1)))
         measures = _measures(table)
         rows = facts.select("seller_id", F.col(date).cast("date").alias("day"), norm_currency("currency").alias("currency"), *[c.alias(n) for n, c in measures.items()])
@@ -95,8 +95,7 @@ def refresh_market_history(store: SnapshotStore, tables: Mapping[str, DataFrame]
     if stored is None or changed is None or "sellers" in changed:
         store.write(HISTORY, market_daily_history(tables))
         return store.read(HISTORY)
-    path = f"{store.write(HISTORY + '_days', changed_days(changed, stored))}"
-    days = store.read_path(path)
+    days = store.read_path(store.write(f"{HISTORY}_days", changed_days(changed, stored)))
     if not days.isEmpty():
         kept = stored.join(days, "day", "left_anti").select(*COLUMNS)
         store.write(HISTORY, kept.unionByName(market_daily_history(tables, days)))

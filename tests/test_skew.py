@@ -38,7 +38,7 @@ def skewed_folder(spark, tmp_path_factory):
     portfolio.first_lead_after_credit, portfolio.seller_health, portfolio.market_dashboard,
     validation.credit_window_totals, validation.credit_status_mismatch, validation.lead_before_signup,
     validation.wallet_invoice_reconciliation, validation.conversion_extremes, portfolio.seller_wallet_balance_daily,
-    currency_reports.seller_open_exposure,
+    currency_reports.seller_open_exposure, portfolio.market_daily_history, portfolio.repayment_curves, portfolio.credit_lead_uplift,
 ], ids=lambda j: j.__name__)
 def test_skewed_seller_matches_sql(spark, skewed_folder, job):
     df = job(spark, str(skewed_folder))
