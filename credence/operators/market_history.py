@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions.columns import BASE_CURRENCY, norm_currency, norm_lower, norm_upper
-from credence.operators.currency import CONVERTED
+from credence.functions.joins import broadcast_if_bounded
+from credence.operators.currency import CONVERTED, RATE_BROADCAST_MAX_ROWS
 from credence.sources.store import SnapshotStore
 
 HISTORY = "market_daily_history"
@@ -32,14 +33,11 @@ def _measures(table: str) -> dict:
     return {table: F.lit(1), {"credits": "credits_usd", "wallet_transactions": "wallet_usd"}[table]: F.col("amount")}
 
 
-def rates_by_day(asked: DataFrame, rates: DataFrame) -> DataFrame:
-    """For each (currency, day) of ``asked`` the latest rate to US dollars by that day, 1 before the first one."""
-    known = rates.where(F.col("to_currency") == BASE_CURRENCY).select(F.col("from_currency").alias("currency"), F.col("effective_date").alias("day"), "rate")
-    both = known.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-    days = both.groupBy("currency", "day").agg(F.max("rate").alias("rate"), F.max("asked").alias("asked"))
-    latest = F.last("rate", ignorenulls=True).over(Window.partitionBy("currency").orderBy("day"))
-    rate = F.coalesce(latest, F.lit(1)).cast("decimal(12,6)")
-    return days.select("currency", "day", rate.alias("rate"), "asked").where("asked").drop("asked")
+def rate_periods(rates: DataFrame) -> DataFrame:
+    """The rates to US dollars with the days in which each is the latest: from ``since`` up to, not including, ``until``."""
+    to_base = rates.where(F.col("to_currency") == BASE_CURRENCY)
+    dated = to_base.groupBy(F.col("from_currency").alias("currency"), F.col("effective_date").alias("since")).agg(F.max("rate").alias("rate"))
+    return dated.withColumn("until", F.lead("since").over(Window.partitionBy("currency").orderBy("since")))
 
 
 def market_daily_history(tables: Mapping[str, DataFrame], days: DataFrame | None = None) -> DataFrame:
@@ -65,7 +63,9 @@ def market_daily_history(tables: Mapping[str, DataFrame], days: DataFrame | None
     markets = tables["sellers"].select("seller_id", norm_upper("market").alias("market"))
     sums = [F.sum(n).alias(n) for n in COUNTS] + [F.sum(n).cast("decimal(25,2)").alias(n) for n in SUMS]
     by_market = parts.join(markets, "seller_id", "left").groupBy("market", "day", "currency").agg(*sums)
-    priced = by_market.join(rates_by_day(by_market.select("currency", "day").distinct(), tables["exchange_rates"]), ["currency", "day"])
+    periods = broadcast_if_bounded(rate_periods(tables["exchange_rates"]).withColumnRenamed("currency", "from"), RATE_BROADCAST_MAX_ROWS)
+    valid = (F.col("currency") == F.col("from")) & (F.col("day") >= F.col("since")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
+    priced = by_market.join(periods, valid, "left").withColumn("rate", F.coalesce("rate", F.lit(1)).cast("decimal(12,6)"))
     total = lambda value, kind, name: F.coalesce(F.sum(value), F.lit(0)).cast(kind).alias(name)
     counts = [total(F.col(n), "long", n) for n in COUNTS]
     money = [total(F.col(n) * F.col("rate"), CONVERTED, n) for n in SUMS]
