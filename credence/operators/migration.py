@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.functions.columns import BASE_CURRENCY, CURRENCIES, DEFAULT_AS_OF, rounded_ratio, ts_literal
@@ -118,6 +118,16 @@ def _duplicate_flag(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.join(counts, cols, "left").withColumn("_dup", F.coalesce(F.col("_dup"), F.lit(False)))
 
 
+def _violations_by_key(df: DataFrame, table: str, checks: dict[str, Column]) -> DataFrame:
+    """One row per key of ``df``, its first column, and violation: repeated keys, and what any row of the key violates.
+
+    A single aggregate finds both, so the table is neither joined nor sorted. NULL keys do not count as repeats.
+    """
+    key = df.columns[0]
+    found = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"), *[F.bool_or(cond).alias(f"_{name}") for name, cond in checks.items()])
+    return _violations(found, table, [("duplicate_key", F.col(key).isNotNull() & (F.col("_copies") > 1)), *[(name, F.col(f"_{name}")) for name in checks]], key)
+
+
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows breaking the migrated schema's constraints, one row per (table, row key, violation)."""
     parts = []
@@ -125,16 +135,12 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         if n not in tables:
             continue
         df = tables[n]
-        key = df.columns[0]
         col = CURRENCY_COLUMNS[n]
-        d = _duplicate_flag(df, [key])
-        checks = [("duplicate_key", F.col("_dup"))]
-        if col in df.columns:
-            checks += [
-                ("currency_domain", F.col(col).isNotNull() & ~F.col(col).isin(*CURRENCIES)),
-                ("currency_missing", F.col(col).isNull()),
-            ]
-        parts.append(_violations(d, n, checks, key))
+        checks = {
+            "currency_domain": F.col(col).isNotNull() & ~F.col(col).isin(*CURRENCIES),
+            "currency_missing": F.col(col).isNull(),
+        }
+        parts.append(_violations_by_key(df, n, checks if col in df.columns else {}))
     if "exchange_rates" in tables:
         r = tables["exchange_rates"]
         d = _duplicate_flag(_duplicate_flag(r, ["rate_id"]).withColumnRenamed("_dup", "_dup_key"),
@@ -150,11 +156,11 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             ("duplicate_pair_date", F.col("_dup") & F.col("from_currency").isNotNull() & F.col("to_currency").isNotNull() & F.col("effective_date").isNotNull()),
             ("duplicate_key", F.col("_dup_key") & F.col("rate_id").isNotNull()),
         ]
-        parts.append(_violations(d, "exchange_rates", checks, r.columns[0]))
+        parts.append(_violations(d, "exchange_rates", checks, r.columns[0]).distinct())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return out
 
 
 def currency_distribution(credits: DataFrame) -> DataFrame:

@@ -170,6 +170,16 @@ def test_constraint_violations(spark):
         ("2", "required_missing"), ("2", "duplicate_key")}
 
 
+def test_constraints_are_checked_in_one_aggregate_per_table(spark):
+    """Repeated and NULL keys are judged without joining a table with its own keys, which would sort all of it."""
+    rows = [(1, "USD"), (2, "USD"), (2, None), (3, "usd"), (3, "usd"), (None, None), (None, None)]
+    found = M.constraint_violations({"credits": spark.createDataFrame(rows, "credit_id bigint, currency string")})
+    assert sorted((r.row_key or "", r.violation) for r in found.collect()) == [
+        ("", "currency_missing"), ("2", "currency_missing"), ("2", "duplicate_key"), ("3", "currency_domain"), ("3", "duplicate_key"),
+    ]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lookup_records_by_list_or_frame(spark):
     leads = spark.createDataFrame([(1, " eur"), (2, None), (3, "SAR")], "lead_id bigint, currency string")
     got = {r.lead_id: r.currency for r in X.lookup_records(leads, "lead_id", [2, 2, 3, 99]).collect()}
