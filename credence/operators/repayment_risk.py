@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions.columns import ACTIVE_STATUSES, APPROVED_STATUSES, DEFAULT_AS_OF, date_literal, norm_lower
@@ -21,7 +21,10 @@ FEATURES = ["amount", "term", "owed", "limit_share", "seller_days", "recent_lead
 
 
 def seller_days(credits: DataFrame, leads: DataFrame, invoices: DataFrame, wallet: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """What happened to each seller on each day, in US dollars: granted, repaid, sales, wallet, and the number of confirmed leads."""
+    """What happened to each seller on each day, in US dollars: granted, repaid, sales, wallet, and the number of confirmed leads.
+
+    A day has a row for each table and currency, with NULL for what the table does not tell.
+    """
     granted = credits.where(norm_lower("status").isin(*APPROVED_STATUSES) & (F.col("amount") > 0))
     confirmed = leads.where(norm_lower("status") == "confirmed")
     daily = []
@@ -35,8 +38,7 @@ def seller_days(credits: DataFrame, leads: DataFrame, invoices: DataFrame, walle
     events = daily[0]
     for other in daily[1:]:
         events = events.unionByName(other, allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(c), F.lit(0)).cast(CONVERTED).alias(c) for c in MONEY]
-    return events.where("seller_id is not null and day is not null").groupBy("seller_id", "day").agg(*sums, F.coalesce(F.sum("leads"), F.lit(0)).alias("leads"))
+    return events.where("seller_id is not null and day is not null").select("seller_id", "day", *[F.col(c).cast(CONVERTED).alias(c) for c in MONEY], "leads")
 
 
 def credit_outcomes(
@@ -53,15 +55,20 @@ def credit_outcomes(
         F.greatest(F.coalesce(F.col("amount"), F.lit(0)) * F.col("base_rate"), F.lit(0)).cast(CONVERTED).alias("amount"),
     )
     days = seller_days(credits, leads, invoices, wallet, rates, as_of)
-    # The days that are asked about join the sellers' own: one window answers them all, over as many rows as a seller has days.
+    # The days that are asked about join the sellers' own: one window answers them all, and only the answers are joined.
     asked = granted.select("seller_id", F.explode(F.array("issue_date", "due_date")).alias("day")).where("seller_id is not null and day is not null").distinct()
-    line = days.unionByName(asked, allowMissingColumns=True).groupBy("seller_id", "day").agg(*[F.sum(c).alias(c) for c in [*MONEY, "leads"]])
+    line = days.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
     in_time = Window.partitionBy("seller_id").orderBy(F.unix_date("day"))
-    before, through, recent = (in_time.rangeBetween(*bounds) for bounds in ((Window.unboundedPreceding, -1), (Window.unboundedPreceding, 0), (-RECENT_DAYS, -1)))
+
+    def until(column: str, days_later: int) -> Column:
+        return F.coalesce(F.sum(column).over(in_time.rangeBetween(Window.unboundedPreceding, days_later)), F.lit(0))
+
+    # Running totals need one addition a row, a sum over the recent days alone would add them up anew for each day.
+    recent = {c: [until(c, end) if c == "leads" else until(c, end).cast("decimal(37,8)") for end in (-1, -RECENT_DAYS - 1)] for c in ("leads", "sales", "repaid")}
     known = line.select(
-        "seller_id", "day", F.sum("repaid").over(through).alias("repaid_through"), *[F.sum(c).over(before).alias(f"{c}_before") for c in ("granted", "repaid", "wallet")],
-        *[F.sum(c).over(recent).alias(f"recent_{c}") for c in ("leads", "sales", "repaid")],
-    )
+        "seller_id", "day", "asked", until("repaid", 0).alias("repaid_through"), *[until(c, -1).alias(f"{c}_before") for c in ("granted", "repaid", "wallet")],
+        *[(now - earlier).alias(f"recent_{c}") for c, (now, earlier) in recent.items()],
+    ).where("asked").drop("asked")
     at_issue = known.drop("repaid_through").withColumnRenamed("day", "issue_date")
     at_due = known.select("seller_id", F.col("day").alias("due_date"), "repaid_through")
     same_day = Window.partitionBy("seller_id", "issue_date").orderBy("credit_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -39,6 +39,21 @@ def test_outcomes_by_hand(spark, tables):
     assert R.open_credit_risk(credits, sellers, leads, invoices, wallet, rates, dt.date(2020, 1, 1)).where("late_risk is not null").count() == 0
 
 
+def test_recent_business_is_summed_over_its_days(spark, tables):
+    """Leads and sales of the 90 days before the issue count, in any currency; days are not grouped a second time for it."""
+    credits, sellers, leads, invoices, wallet, rates = (t.limit(0) for t in tables("sf0.001"))
+    issued = dt.date(2025, 6, 30)
+    ago = lambda days: issued - dt.timedelta(days)
+    credits = spark.createDataFrame([(1, 5, Decimal(10), issued, None, "paid", None)], credits.schema)
+    leads = spark.createDataFrame([(5, ago(d), "confirmed") for d in (0, 1, 1, 90, 91)], "seller_id long, created_at date, status string")
+    invoices = spark.createDataFrame([(5, ago(d), Decimal(d + 1), c) for d in (0, 1, 90, 91) for c in ("USD", None)], "seller_id long, period_end date, sales_amount decimal(18,2), currency string")
+    outcomes = R.credit_outcomes(credits, sellers, leads, invoices.selectExpr("*", "sales_amount as credits_due"), wallet, rates)
+    found = outcomes.first()
+    assert [found.recent_leads, found.recent_sales, found.recent_repaid] == pytest.approx([math.log1p(x) for x in (3, 186, 186)])
+    days = R.seller_days(credits, leads, invoices.selectExpr("*", "sales_amount as credits_due"), wallet, rates)
+    assert days._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [seller_id") == 3
+
+
 def test_risk_of_later_credits(tables):
     """Learned from credits due before July 2025; those issued later are told apart and the risks beat the base rate."""
     day = dt.date(2025, 7, 1)
