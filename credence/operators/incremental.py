@@ -9,7 +9,7 @@ changes nothing writes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -315,23 +315,32 @@ def keyless_duplicate_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 # Keyed load of one table
 # --------------------------------------------------------------------------
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a whole row. Hashing passes over NULL, so which values are NULL is hashed as well."""
+    return F.xxhash64(*columns, F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in columns]))
+
+
 def classify_keys(rows: DataFrame, stored: DataFrame | None, schema: TableSchema) -> DataFrame:
-    """One row for each key of ``rows`` with its ``kind``: insert, update or skip against the stored table, or conflict.
+    """Each key of ``rows`` with its ``kind``: insert, update or skip against the stored table, or conflict; the other stored keys are of kind keep.
 
-    Exact repeats of a row count once; a key that differing rows carry is a conflict. The least and the greatest
-    whole row of a key tell both apart, and a hot key is combined before the shuffle. NULL equals only NULL.
+    ``repeated`` marks keys of several rows. Exact repeats of a row count once; a key that differing rows carry is a
+    conflict. NULL equals only NULL. Rows are compared by their hashes, so only these and the keys are shuffled, and a hot
+    key is combined before that.
     """
-    key, row = list(schema.key), F.struct(*schema.columns)
-    keys = rows.groupBy(*key).agg(F.min(row).alias("row"), F.max(row).alias("last"))
+    key, row = list(schema.key), row_hash(schema.columns)
+    keys = rows.select(*key, row.alias("row")).groupBy(*key).agg(F.min("row").alias("row"), F.max("row").alias("last"), (F.count("*") > 1).alias("repeated"))
     kind = F.when(F.col("row") != F.col("last"), "conflict")
     if stored is None:
-        return keys.select("row.*", kind.otherwise("insert").alias("kind"))
-    joined = keys.join(stored.select(*key, row.alias("was")), key, "left")
-    kind = kind.when(F.col("was").isNull(), "insert").when(F.col("was").eqNullSafe(F.col("row")), "skip").otherwise("update")
-    return joined.select("row.*", kind.alias("kind"))
-
-
-def merge_table(stored: DataFrame, changed: DataFrame, schema: TableSchema) -> DataFrame:
-    """Stored rows whose key did not change, plus the inserted and updated rows."""
-    kept = stored.join(changed.select(*schema.key), list(schema.key), "left_anti")
-    return kept.select(*schema.columns).unionByName(changed.select(*schema.columns))
+        return keys.select(*key, kind.otherwise("insert").alias("kind"), "repeated")
+    joined = keys.join(stored.select(*key, row.alias("was")), key, "full")
+    kind = kind.when(F.col("row").isNull(), "keep").when(F.col("was").isNull(), "insert").when(F.col("was") == F.col("row"), "skip").otherwise("update")
+    return joined.select(*key, kind.alias("kind"), F.coalesce("repeated", F.lit(False)).alias("repeated"))
+
+
+def one_row_per_key(rows: DataFrame, repeated: DataFrame, conflicts: DataFrame | None, schema: TableSchema) -> DataFrame:
+    """``rows`` with exact repeats once and without the keys of ``conflicts``; ``repeated`` has every key of several rows."""
+    key = list(schema.key)
+    copies = rows.join(repeated, key, "left_semi")
+    if conflicts is not None:
+        copies = copies.join(conflicts, key, "left_anti")
+    return rows.join(repeated, key, "left_anti").select(*schema.columns).unionByName(copies.select(*schema.columns).dropDuplicates(key))

@@ -3,7 +3,7 @@
 What a load finds is written beside the table before anything is published:
 
     <store>/<table>/load-<run>/source        the rows of a CSV source, typed and checked
-    <store>/<table>/load-<run>/keys          one row per key, by kind: insert, update, skip, conflict
+    <store>/<table>/load-<run>/keys          every key, by kind: insert, update, skip, conflict, or keep if only the store has it
     <store>/<table>/load-<run>/quarantined   rows that cannot be loaded, as they came, with reasons
     <store>/<table>/load-<run>/rejected      rows whose key is carried by differing rows
 
@@ -22,7 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credence.operators.incremental import classify_keys, merge_table
+from credence.operators.incremental import classify_keys, one_row_per_key
 from credence.sources.conform import check_rows, normalize_header, resolve_columns
 from credence.sources.csv_files import read_csv_source
 from credence.sources.schemas import TABLE_SCHEMAS
@@ -36,6 +36,8 @@ REPORT_DDL = (
     "rejected bigint, unknown_sellers bigint, error string, loaded_at_utc string"
 )
 
+KINDS = ("insert", "update", "skip", "conflict", "keep")
+
 
 class TableLoad:
     """The load of one table in its steps. After a step has failed, ``error`` says why and no further step runs."""
@@ -45,6 +47,7 @@ class TableLoad:
         self.folder = f"{store.root}/{name}/load-{run}"
         self.rows: DataFrame | None = None
         self.counts: dict[str, int | None] = {}
+        self.kinds: dict[tuple[str, bool], int] = {}
         self.error: str | None = None
 
     def attempt(self, step: Callable[[], None]) -> None:
@@ -80,30 +83,45 @@ class TableLoad:
 
         stored = self.store.read(self.name) if self.store.current(self.name) else None
         keys = classify_keys(self.rows.where(fine), stored, self.schema)
-        keys.sortWithinPartitions("kind", *self.schema.key).write.partitionBy("kind").parquet(f"{self.folder}/keys")
-        self.kinds = {r.kind: r["count"] for r in self._keys().groupBy("kind").count().collect()} if counts["records"] > counts["quarantined"] else {}
+        keys.write.partitionBy("kind", "repeated").parquet(f"{self.folder}/keys")
+        if counts["records"] > counts["quarantined"]:
+            found = self.store.spark.read.schema(keys.schema).parquet(f"{self.folder}/keys").groupBy("kind", "repeated").count().collect()
+            self.kinds = {(r.kind, r.repeated): r["count"] for r in found}
         counts["rejected"] = 0
-        if "conflict" in self.kinds:
-            conflicts = self._keys().where("kind = 'conflict'").select(*self.schema.key)
-            counts["rejected"] = self._stored(self.rows.where(fine).join(conflicts, list(self.schema.key), "left_semi").select(*self.schema.columns), "rejected").count()
-        self.counts = counts | {"inserted": self.kinds.get("insert", 0), "updated": self.kinds.get("update", 0), "skipped": self.kinds.get("skip", 0)}
+        if self._number("conflict"):
+            rejected = self.rows.where(fine).join(self._keys("conflict"), list(self.schema.key), "left_semi")
+            counts["rejected"] = self._stored(rejected.select(*self.schema.columns), "rejected").count()
+        self.counts = counts | {"inserted": self._number("insert"), "updated": self._number("update"), "skipped": self._number("skip")}
 
     def publish(self) -> None:
-        """Make the changed rows part of the table; a load without changes leaves it untouched."""
-        if not {"insert", "update"} & self.kinds.keys():
+        """Make the changed rows part of the table; a load without changes leaves it untouched.
+
+        The source has the rows of all keys that are new, changed or alike, so only the others come from the store.
+        """
+        if not self._number("insert", "update"):
             return
-        if self.store.current(self.name) is None:
-            self.store.publish(self.name, f"{self.folder}/keys/kind=insert")
-        else:
-            changed = self._keys().where("kind in ('insert', 'update')")
-            self.store.write(self.name, merge_table(self.store.read(self.name), changed, self.schema), sort_within=list(self.schema.key))
+        rows, key = self.rows.where(F.size("reasons") == 0).select(*self.schema.columns), list(self.schema.key)
+        if any(repeated for _, repeated in self.kinds):
+            conflicts = self._keys("conflict") if self._number("conflict") else None
+            rows = one_row_per_key(rows, self._keys(*KINDS, repeated=(True,)), conflicts, self.schema)
+        if self.store.current(self.name) and self._number("keep", "conflict"):
+            stored, loaded, others = self.store.read(self.name), ("insert", "update", "skip"), ("keep", "conflict")
+            few = self._number(*others) < self._number(*loaded)  # the fewer keys are the cheaper side of a join
+            kept = stored.join(self._keys(*others), key, "left_semi") if few else stored.join(self._keys(*loaded), key, "left_anti")
+            rows = rows.unionByName(kept.select(*self.schema.columns))
+        self.store.write(self.name, rows)
 
     def report(self, loaded_at: str) -> tuple:
         columns = ("records", "quarantined", "inserted", "updated", "skipped", "rejected", "unknown_sellers")
         return (self.name, *(None if self.error else self.counts.get(c) for c in columns), self.error, loaded_at)
 
-    def _keys(self) -> DataFrame:
-        return self.store.spark.read.schema(self.schema.struct.add("kind", "string")).parquet(f"{self.folder}/keys")
+    def _number(self, *kinds: str) -> int:
+        return sum(n for (kind, _), n in self.kinds.items() if kind in kinds)
+
+    def _keys(self, *kinds: str, repeated: tuple[bool, ...] = (True, False)) -> DataFrame:
+        """The keys of some kinds, read from their folders alone, so that Spark knows how few they are."""
+        folders = [f"{self.folder}/keys/kind={k}/repeated={str(r).lower()}" for k, r in self.kinds if k in kinds and r in repeated]
+        return self.store.spark.read.parquet(*folders).select(*self.schema.key)
 
     def _stored(self, df: DataFrame, part: str) -> DataFrame:
         df.write.parquet(f"{self.folder}/{part}")

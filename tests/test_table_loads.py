@@ -84,6 +84,36 @@ def test_rows_kept_back_and_failed_tables(spark, tmp_path):
     assert SnapshotStore(spark, target).read("sellers").count() == 1
 
 
+def test_loads_keep_what_the_source_lacks_or_contradicts(spark, tmp_path):
+    def credit(key: int, amount: str, issued: str = "", due: str = "") -> tuple:
+        return (key, 7, amount, issued, due, "", "")
+
+    def load(*credits: tuple) -> tuple:
+        write_tables(tmp_path, {"credits": list(credits)})
+        return load_csv_folder(spark, str(tmp_path), target).where("table_name = 'credits'").first()[1:]
+
+    target = str(tmp_path / "store")
+    assert load(*[credit(i, "1", issued="2025-01-02") for i in range(1, 7)]) == (6, 0, 0, 6, 0, 0, None)
+    # Key 1 comes twice alike, key 2 with two amounts, and the date of key 3 moves to the next column.
+    changes = [credit(1, "5"), credit(1, "5"), credit(2, "5"), credit(2, "6"), credit(3, "1", due="2025-01-02")]
+    assert load(*changes) == (5, 0, 2, 0, 2, 0, None)
+    assert load(*[credit(i, "9") for i in range(1, 6)], credit(7, "8"), credit(7, "9")) == (7, 0, 2, 0, 5, 0, None)
+    assert load(*changes[:4]) == (4, 0, 2, 0, 1, 0, None)
+    stored = {r.credit_id: (int(r.amount), r.issue_date is None) for r in SnapshotStore(spark, target).read("credits").collect()}
+    assert stored == {1: (5, True), 2: (9, True), 3: (9, True), 4: (9, True), 5: (9, True), 6: (1, False)}
+
+
+def test_rows_are_written_once_and_only_their_keys_beside_the_table(spark, tmp_path):
+    # Messages made up for the test: random digits, which do not compress well.
+    rng = random.Random(1)
+    chat = [(i, 1, "seller", "2025-01-01 00:00:00", str(rng.getrandbits(8000))) for i in range(200)]
+    for messages in (chat[:100], chat):
+        write_tables(tmp_path, {"credit_chat": messages})
+        load_csv_folder(spark, str(tmp_path), str(tmp_path / "store"))
+    keys, table = (sum(p.stat().st_size for p in (tmp_path / "store/credit_chat").glob(f"{part}/**/*.parquet")) for part in ("load-*/keys", "snapshot-*"))
+    assert 0 < keys < table / 5
+
+
 def test_every_row_read_is_stored_or_kept_with_its_reason(spark, tmp_path):
     folder, target = str(data_root() / "odd"), str(tmp_path / "store")
     report = load_tables(spark, folder, target).collect()
